@@ -29,3 +29,17 @@ def garage_model_quality(spark: SparkSession, root: str) -> DataFrame:
 def quality_report(spark: SparkSession, root: str) -> DataFrame:
     """Every rule of the running and garage models, graded in one report."""
     return running_model_quality(spark, root).unionByName(garage_model_quality(spark, root))
+
+
+# Reference SQL (DuckDB dialect) over the landed tables.
+
+LAKE_NULLS_SQL = " UNION ALL ".join(
+    f"SELECT '{c}' AS \"column\", count(*) FILTER (WHERE \"{c}\" IS NULL) AS null_rows, count(*) AS rows "
+    f"FROM running_counts"
+    for c in ["line_name", "line_number", "qtd_running_buses", "timestamp", "year", "month", "day", "hour"])
+
+UNKNOWN_COLORS_SQL = """
+SELECT region_color AS value, count(*) AS failing_rows FROM fleet_regions
+WHERE region_color IS NOT NULL
+  AND region_color NOT IN ('green', 'dark-blue', 'yellow', 'red', 'light-blue', 'brown', 'orange', 'gray')
+GROUP BY 1"""

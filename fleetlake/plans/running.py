@@ -88,3 +88,102 @@ def hour_partition_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def running_count_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return lake_stats.running_count_quantiles(t.running_counts(spark, root))
+
+
+# Reference SQL (DuckDB dialect) stating each result straight from the landed tables.
+
+_MODEL_JOIN = """
+FROM running_counts r
+JOIN line_catalog c ON c.line_sign_name = r.line_name AND c.line_number = r.line_number
+JOIN fleet_regions g ON g.region_id = c.region_id"""
+
+LATEST_MODEL_SQL = f"""
+SELECT r.line_name, r.line_number, c.company_name, c.region_id, g.region_name, g.region_color,
+       r.qtd_running_buses, r.timestamp {_MODEL_JOIN}
+WHERE r.timestamp = (SELECT max(timestamp) FROM running_counts)"""
+
+ENRICHED_HISTORY_SQL = f"""
+SELECT r.line_name, r.line_number, c.company_name, c.region_id, g.region_name, g.region_color,
+       r.qtd_running_buses, r.timestamp {_MODEL_JOIN}"""
+
+REGION_TOTALS_SQL = f"""
+SELECT r.timestamp, c.region_id, g.region_name,
+       count(DISTINCT r.line_name || chr(1) || CAST(r.line_number AS VARCHAR)) AS lines,
+       sum(r.qtd_running_buses) AS buses {_MODEL_JOIN}
+GROUP BY 1, 2, 3"""
+
+COMPANY_TOTALS_SQL = f"""
+SELECT c.company_name,
+       count(DISTINCT r.line_name || chr(1) || CAST(r.line_number AS VARCHAR)) AS lines,
+       sum(r.qtd_running_buses) AS buses {_MODEL_JOIN}
+WHERE r.timestamp = (SELECT max(timestamp) FROM running_counts)
+GROUP BY 1"""
+
+DROPPED_LATEST_LINES_SQL = """
+WITH latest AS (
+  SELECT line_name, line_number, sum(qtd_running_buses) AS buses FROM running_counts
+  WHERE timestamp = (SELECT max(timestamp) FROM running_counts)
+    AND line_name IS NOT NULL AND line_number IS NOT NULL
+  GROUP BY 1, 2),
+cat AS (
+  SELECT c.line_sign_name, c.line_number, bool_or(g.region_id IS NOT NULL) AS has_region
+  FROM line_catalog c LEFT JOIN fleet_regions g ON g.region_id = c.region_id GROUP BY 1, 2)
+SELECT l.line_name, l.line_number,
+       CASE WHEN cat.line_sign_name IS NULL THEN 'not_in_catalog' ELSE 'no_region' END AS reason, l.buses
+FROM latest l LEFT JOIN cat ON cat.line_sign_name = l.line_name AND cat.line_number = l.line_number
+WHERE cat.line_sign_name IS NULL OR NOT cat.has_region"""
+
+LATEST_TIME_SQL = "SELECT max(timestamp) AS latest_timestamp FROM running_counts"
+
+LATEST_ROWS_SQL = """
+SELECT * FROM running_counts WHERE timestamp = (SELECT max(timestamp) FROM running_counts)"""
+
+MODEL_COLUMNS_SQL = "SELECT line_name, line_number, qtd_running_buses, timestamp FROM running_counts"
+
+CATALOG_PAIRS_SQL = """
+SELECT r.line_name, r.line_number, r.qtd_running_buses, r.timestamp, c.company_name, c.region_id
+FROM running_counts r
+JOIN line_catalog c ON c.line_sign_name = r.line_name AND c.line_number = r.line_number"""
+
+CATALOG_REGIONS_SQL = """
+SELECT c.line_sign_name, c.line_number, c.company_name, c.region_id, g.region_name, g.region_color
+FROM line_catalog c JOIN fleet_regions g ON g.region_id = c.region_id"""
+
+HOURLY_ACTIVITY_SQL = """
+SELECT line_name, line_number, date_trunc('hour', timestamp) AS hour_start,
+       count(DISTINCT timestamp) AS snapshots, count(*) AS rows,
+       max(qtd_running_buses) AS buses_max, avg(qtd_running_buses) AS buses_avg
+FROM running_counts WHERE line_name IS NOT NULL AND line_number IS NOT NULL
+GROUP BY 1, 2, 3"""
+
+LAST_SEEN_SQL = """
+WITH r AS (SELECT * FROM running_counts WHERE line_name IS NOT NULL AND line_number IS NOT NULL),
+last AS (SELECT line_name, line_number, max(timestamp) AS last_timestamp,
+                count(DISTINCT timestamp) AS snapshots FROM r GROUP BY 1, 2)
+SELECT l.line_name, l.line_number, l.last_timestamp,
+       (SELECT max(r.qtd_running_buses) FROM r WHERE r.line_name = l.line_name
+          AND r.line_number = l.line_number AND r.timestamp = l.last_timestamp) AS last_qtd,
+       l.snapshots
+FROM last l"""
+
+SNAPSHOT_GAPS_SQL = """
+WITH t AS (SELECT DISTINCT timestamp FROM running_counts WHERE timestamp IS NOT NULL),
+p AS (SELECT lag(timestamp) OVER (ORDER BY timestamp) AS gap_start, timestamp AS gap_end FROM t)
+SELECT gap_start, gap_end, date_diff('microsecond', gap_start, gap_end) / 1000000.0 AS gap_seconds
+FROM p WHERE gap_start IS NOT NULL AND date_diff('microsecond', gap_start, gap_end) > 300000000"""
+
+DUPLICATE_ROWS_SQL = """
+WITH g AS (SELECT line_name, line_number, qtd_running_buses, timestamp, year, month, day, hour,
+                  count(*) AS n FROM running_counts GROUP BY ALL)
+SELECT timestamp, sum(n) AS rows, count(*) AS distinct_rows, sum(n) - count(*) AS duplicate_rows
+FROM g GROUP BY timestamp HAVING sum(n) > count(*)"""
+
+MISFILED_ROWS_SQL = """
+SELECT timestamp, year, month, day, hour, count(*) AS rows FROM running_counts
+WHERE year IS DISTINCT FROM strftime(timestamp, '%Y') OR month IS DISTINCT FROM strftime(timestamp, '%m')
+   OR day IS DISTINCT FROM strftime(timestamp, '%d') OR hour IS DISTINCT FROM strftime(timestamp, '%H')
+GROUP BY ALL"""
+
+HOUR_FOLDERS_SQL = """
+SELECT DISTINCT timestamp, strftime(timestamp, '%Y') AS year, strftime(timestamp, '%m') AS month,
+       strftime(timestamp, '%d') AS day, strftime(timestamp, '%H') AS hour FROM running_counts"""

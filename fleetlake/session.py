@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,12 @@ def shared_dir(spark: SparkSession) -> str:
     base = spark.conf.get("spark.checkpoint.dir", None)
     if not base:
         base = spark.sparkContext.getCheckpointDir()
+    if not base and spark.sparkContext.master.startswith("local"):
+        # A single-machine session has no shared storage to name; a fresh
+        # folder of its own is the shared folder then.
+        base = tempfile.mkdtemp(prefix="fleetlake-")
+        spark.sparkContext.setCheckpointDir(base)
+        base = spark.sparkContext.getCheckpointDir()
     if not base:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
