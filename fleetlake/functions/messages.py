@@ -38,25 +38,28 @@ def message_payload(value: Column | str) -> Column:
 
     A JSON string literal yields its content; a JSON object or array is kept
     as it is; anything else (null, JSON null, empty, cut off, invalid UTF-8)
-    gives null.
+    gives null.  The text is parsed once here (``get_json_object`` over the
+    whole document); callers that need more should materialise this column
+    first so the parse is not repeated.
     """
     text = utf8_text(value)
-    return (
-        F.when(is_json_string_literal(text), F.get_json_object(text, "$"))
-        .when(is_json_object(text) | F.json_array_length(text).isNotNull(), text)
-    )
+    whole = F.get_json_object(text, "$")
+    head = F.substring(F.ltrim(text), 1, 1)
+    return (F.when(whole.isNull(), F.lit(None).cast("string"))
+            .when(head == '"', whole)
+            .when(head.isin("{", "["), text))
 
 
-def parse_running_message(value: Column | str) -> Column:
-    """Struct ``(c string, cl int, qv int, is_valid boolean)`` of a message value.
+def parse_payload(payload: Column | str) -> Column:
+    """Struct ``(c string, cl int, qv int, is_valid boolean)`` of a decoded payload.
 
     ``is_valid`` is true when the payload is a JSON object, even with fields
     missing or mistyped; fields that do not fit their type are null (a number
     given for ``c`` keeps its digits, text or fractions for ``cl``/``qv`` do not).
     """
-    payload = message_payload(value)
-    valid = is_json_object(payload)
-    parsed = F.from_json(payload, RUNNING_MESSAGE)
+    p = _col(payload)
+    valid = is_json_object(p)
+    parsed = F.from_json(p, RUNNING_MESSAGE)
     return F.struct(
         F.when(valid, parsed["c"]).alias("c"),
         F.when(valid, parsed["cl"]).alias("cl"),
@@ -65,6 +68,17 @@ def parse_running_message(value: Column | str) -> Column:
     )
 
 
+def parse_running_message(value: Column | str) -> Column:
+    """Decode and parse a message value in one expression (see ``parse_payload``)."""
+    return parse_payload(message_payload(value))
+
+
+def with_parsed_message(df, value: str = "value", name: str = "m"):
+    """``df`` with the decoded payload materialised once and parsed into struct ``name``."""
+    decoded = df.withColumn("_payload", message_payload(value))
+    return decoded.withColumn(name, parse_payload("_payload")).drop("_payload")
+
+
 def json_string_literal(text: Column) -> Column:
     """Encode text as a JSON string literal (quotes and escapes included)."""
     wrapped = F.to_json(F.array(text))

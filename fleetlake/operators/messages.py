@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.messages import (
-    encode_running_message, is_json_object, message_payload, parse_running_message, utf8_text,
+    encode_running_message, is_json_object, message_payload, utf8_text, with_parsed_message,
 )
 from fleetlake.functions.time import hour_folders, local_wall_clock
 
@@ -26,9 +26,7 @@ def message_decode(messages: DataFrame) -> DataFrame:
 
 def running_message_parse(messages: DataFrame) -> DataFrame:
     """Typed sign, number and count per message, with a validity flag instead of failures."""
-    m = parse_running_message("value")
-    return messages.select("partition", "offset", m["c"].alias("c"), m["cl"].alias("cl"),
-                           m["qv"].alias("qv"), m["is_valid"].alias("is_valid"))
+    return with_parsed_message(messages).select("partition", "offset", "m.c", "m.cl", "m.qv", "m.is_valid")
 
 
 def local_time_shift(messages: DataFrame, zone: str, session_zone: str) -> DataFrame:
@@ -40,10 +38,9 @@ def local_time_shift(messages: DataFrame, zone: str, session_zone: str) -> DataF
 def message_validity_summary(messages: DataFrame, zone: str, session_zone: str) -> DataFrame:
     """Per local hour: messages, decodable and undecodable ones, null values, single encodings."""
     text = utf8_text("value")
-    m = parse_running_message("value")
-    rows = messages.select(
+    rows = with_parsed_message(messages).select(
         F.date_trunc("hour", local_wall_clock("timestamp", zone, session_zone)).alias("hour_start"),
-        m["is_valid"].alias("_valid"),
+        F.col("m.is_valid").alias("_valid"),
         F.col("value").isNull().alias("_null"),
         F.coalesce(is_json_object(text), F.lit(False)).alias("_once"),
     )
@@ -63,11 +60,10 @@ def messages_to_lake_rows(messages: DataFrame, stamp: Column) -> DataFrame:
     Invalid messages keep a row with null data columns, so a lake always holds
     one row per message.
     """
-    m = parse_running_message("value")
-    rows = messages.select(
-        m["c"].alias("line_name"),
-        m["cl"].cast("long").alias("line_number"),
-        m["qv"].cast("long").alias("qtd_running_buses"),
+    rows = with_parsed_message(messages).select(
+        F.col("m.c").alias("line_name"),
+        F.col("m.cl").cast("long").alias("line_number"),
+        F.col("m.qv").cast("long").alias("qtd_running_buses"),
         stamp.alias("timestamp"),
     )
     return rows.select("*", *hour_folders("timestamp"))

@@ -52,10 +52,10 @@ def hour_partition_scan(spark: SparkSession, root: str, as_of=None, out: str | N
     default the lake's current (greatest) hour.
     """
     lake_root = _out(spark, out, "lake")
-    land_lake(spark, root, lake_root, "csv")
+    land_lake(spark, root, lake_root, "parquet")
     if as_of is None:
         as_of = latest_folder(t.running_counts(spark, root))
-    return files.read_hour_lake(spark, lake_root, fmt="csv", as_of=as_of)
+    return files.read_hour_lake(spark, lake_root, fmt="parquet", as_of=as_of)
 
 
 def external_table_refresh(spark: SparkSession, root: str, table: str = "running_counts_lake",

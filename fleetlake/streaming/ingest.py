@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake import schemas as S
-from fleetlake.functions.messages import parse_running_message
+from fleetlake.functions.messages import with_parsed_message
 from fleetlake.functions.time import local_wall_clock
 from fleetlake.operators.messages import messages_to_lake_rows
 from fleetlake.sinks.files import CSV_OPTIONS
@@ -68,7 +68,6 @@ def start_running_ingest(messages: DataFrame, lake_root: str, checkpoint: str, *
 
 def stamped_messages(messages: DataFrame, zone: str, session_zone: str, clock: str = "processing") -> DataFrame:
     """Parsed messages with their snapshot stamp as an instant (``timestamp`` type)."""
-    m = parse_running_message("value")
     stamp = F.current_timestamp() if clock == "processing" else F.col("timestamp")
-    return messages.select("partition", "offset", m["c"].alias("c"), m["cl"].alias("cl"),
-                           m["qv"].alias("qv"), stamp.alias("timestamp"))
+    return with_parsed_message(messages).select("partition", "offset", "m.c", "m.cl", "m.qv",
+                                                stamp.alias("timestamp"))
