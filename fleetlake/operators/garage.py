@@ -85,7 +85,7 @@ def garage_lines_normalize(garage: DataFrame) -> DataFrame:
 
 def garage_company_attach(garage: DataFrame, companies: DataFrame) -> DataFrame:
     """Pair every distinct response with each directory entry of its operator (one per area)."""
-    responses = distinct_responses(garage).select("response_id", "fetched_at", "company_reference_code")
+    responses = distinct_responses(garage.select("response_id", "fetched_at", "company_reference_code"))
     return responses.join(broadcast_if_small(companies), "company_reference_code", "inner").select(
         "response_id", "fetched_at", *COMPANY_COLUMNS)
 
@@ -104,15 +104,21 @@ def garage_vehicles_flatten(garage: DataFrame, companies: DataFrame) -> DataFram
 
 
 def response_vehicle_counts(garage: DataFrame) -> DataFrame:
-    """Per distinct response: operator code, minute snapshot and its vehicle entries."""
-    parsed = parse_garage_body(distinct_responses(garage))
+    """Per distinct response: operator code, minute snapshot and its vehicle entries.
+
+    Each landed row is reduced to a few numbers first and only then
+    de-duplicated by ``response_id``, so the shuffle never carries bodies.
+    """
+    parsed = parse_garage_body(garage)
     per_line = F.transform(F.col("l"), lambda x: vehicles_listed(x))
     total = F.aggregate(per_line, F.lit(0).cast("long"), lambda acc, n: acc + n)
-    return parsed.select(
+    small = parsed.select(
+        "response_id",
         "company_reference_code",
         snapshot_minute("fetched_at").alias("timestamp"),
         F.coalesce(total, F.lit(0).cast("long")).alias("vehicles"),
     )
+    return distinct_responses(small).drop("response_id")
 
 
 def stopped_bus_count(garage: DataFrame, companies: DataFrame) -> DataFrame:
