@@ -1,4 +1,4 @@
-"""Plain-Python restatements of the garage and catalog rules, used as brute-force references."""
+"""Plain-Python restatements of the garage and catalog rules, used as brute-force checks."""
 
 import csv
 import io

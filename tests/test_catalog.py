@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.operators import catalog as cat
 from fleetlake.sources import tables as t
-from tests import reference_python as ref
+from tests import brute_force as ref
 from tests.conftest import assert_same_rows, data_root
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.text import fold_accents, fold_accents_lower
 from fleetlake.functions.time import hour_folders, local_wall_clock
-from tests import reference_python as ref
+from tests import brute_force as ref
 
 
 def test_fold_examples(spark):

@@ -4,7 +4,7 @@ import pytest
 
 from fleetlake.operators import garage as g
 from fleetlake.sources import tables as t
-from tests import reference_python as ref
+from tests import brute_force as ref
 from tests.conftest import assert_same_rows, data_root
 
 
