@@ -114,3 +114,49 @@ def running_count_quantiles(lake: DataFrame, accuracy: int = 10_000) -> DataFram
     q = F.percentile_approx("qtd_running_buses", [0.5, 0.9], accuracy)
     return rows.groupBy(*KEYS).agg(F.count(F.lit(1)).alias("rows"), q.alias("_q")).select(
         *KEYS, "rows", F.col("_q")[0].cast("long").alias("p50"), F.col("_q")[1].cast("long").alias("p90"))
+
+
+def hourly_snapshot_coverage(lake: DataFrame, cadence_seconds: int = 120) -> DataFrame:
+    """Per local hour: snapshots landed against the number the trigger cadence expects.
+
+    A consumer outage or a stalled trigger shows up as coverage below 1; a
+    backlog batch that took many polls shows up as rows far above normal.
+    Distinct snapshots and distinct lines are counted in separate two-level
+    aggregations (partial per task first), then joined on the hour.
+    """
+    rows = lake.where(F.col("timestamp").isNotNull()).withColumn("hour_start", F.date_trunc("hour", "timestamp"))
+    per_snapshot = (rows.groupBy("hour_start", "timestamp").agg(F.count(F.lit(1)).alias("_n"))
+                    .groupBy("hour_start").agg(F.count(F.lit(1)).alias("snapshots"), F.sum("_n").alias("rows")))
+    per_line = (_with_line(rows).groupBy("hour_start", *KEYS).agg(F.count(F.lit(1)).alias("_n"))
+                .groupBy("hour_start").agg(F.count(F.lit(1)).alias("lines")))
+    expected = 3600 // cadence_seconds
+    out = per_snapshot.join(per_line, "hour_start", "left")
+    return out.select(
+        F.col("hour_start").cast("timestamp_ntz").alias("hour_start"),
+        "snapshots",
+        F.lit(expected).cast("long").alias("expected_snapshots"),
+        (F.col("snapshots") / F.lit(float(expected))).alias("coverage"),
+        "rows",
+        F.coalesce("lines", F.lit(0)).cast("long").alias("lines"),
+    )
+
+
+def line_daily_profile(lake: DataFrame) -> DataFrame:
+    """Per line and local hour of day: days seen, snapshots, mean and peak buses running.
+
+    The typical day of a line, for timetable and fleet planning.  Aggregated
+    first per (line, day, hour, snapshot) so a hot snapshot is pre-combined.
+    """
+    rows = _with_line(lake).withColumn("_day", F.to_date("timestamp")).withColumn("hour_of_day", F.hour("timestamp"))
+    per_snapshot = rows.groupBy(*KEYS, "hour_of_day", "_day", "timestamp").agg(
+        F.sum("qtd_running_buses").alias("_sum"), F.count("qtd_running_buses").alias("_n"),
+        F.max("qtd_running_buses").alias("_max"))
+    per_day = per_snapshot.groupBy(*KEYS, "hour_of_day", "_day").agg(
+        F.count(F.lit(1)).alias("_snapshots"), F.sum("_sum").alias("_sum"), F.sum("_n").alias("_n"),
+        F.max("_max").alias("_max"))
+    return per_day.groupBy(*KEYS, "hour_of_day").agg(
+        F.count(F.lit(1)).alias("days"),
+        F.sum("_snapshots").alias("snapshots"),
+        F.try_divide(F.sum("_sum"), F.sum("_n")).cast("double").alias("buses_avg"),
+        F.max("_max").alias("buses_max"),
+    )

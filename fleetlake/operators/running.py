@@ -129,3 +129,21 @@ def uncatalogued_running_lines(lake: DataFrame, catalog: DataFrame, regions: Dat
               .when(~F.col("_has_region"), F.lit("no_region")))
     return (joined.select("line_name", "line_number", reason.alias("reason"), "buses")
             .where(F.col("reason").isNotNull()))
+
+
+def operator_fleet_status(model: DataFrame, garage_rollup: DataFrame) -> DataFrame:
+    """Per operator: buses running in the latest running snapshot and parked at the latest garage poll.
+
+    The catalog names operators by lower-case short name, the directory by
+    accent-folded name in capitals, so the garage side is matched on its
+    lower-cased name.  A full outer join keeps operators seen on one side only.
+    """
+    running_side = model.groupBy("company_name").agg(
+        F.countDistinct("line_name", "line_number").alias("running_lines"),
+        F.sum("qtd_running_buses").alias("running_buses"),
+        F.max("timestamp").alias("running_at"))
+    parked = garage_rollup.groupBy(F.lower("company_name").alias("company_name")).agg(
+        F.sum("total_stopped_buses").alias("parked_buses"), F.max("timestamp").alias("parked_at"))
+    joined = running_side.join(parked, "company_name", "full_outer")
+    return joined.select("company_name", F.coalesce("running_lines", F.lit(0)).alias("running_lines"),
+                         "running_buses", "running_at", "parked_buses", "parked_at")

@@ -27,6 +27,8 @@ def oracle_queries() -> dict[str, str]:
         "lake_duplicate_rows": running.DUPLICATE_ROWS_SQL,
         "lake_partition_mismatch": running.MISFILED_ROWS_SQL,
         "hour_partition_columns": running.HOUR_FOLDERS_SQL,
+        "hourly_snapshot_coverage": running.SNAPSHOT_COVERAGE_SQL,
+        "line_daily_profile": running.DAILY_PROFILE_SQL,
         "catalog_distinct": catalog.DISTINCT_CATALOG_SQL,
         "catalog_key_conflicts": catalog.KEY_CONFLICTS_SQL,
         "alias_canonicalize": catalog.SHORT_NAMES_SQL,

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators import garage as g
+from fleetlake.operators import running
+from fleetlake.plans.running import running_buses_current
 from fleetlake.sources import tables as t
 
 
@@ -53,3 +55,8 @@ def garage_region_rollup(spark: SparkSession, root: str) -> DataFrame:
 def garage_feed_publish(spark: SparkSession, root: str) -> DataFrame:
     """Garage messages (key and value bytes) carrying their operator entry."""
     return g.garage_feed_publish(t.garage_snapshots(spark, root), _companies(spark, root)).select("key", "value")
+
+
+def operator_fleet_status(spark: SparkSession, root: str) -> DataFrame:
+    """Per operator: buses running now (served model) and parked at the latest garage poll."""
+    return running.operator_fleet_status(running_buses_current(spark, root), garage_region_rollup(spark, root))

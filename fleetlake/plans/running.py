@@ -90,6 +90,16 @@ def running_count_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
     return lake_stats.running_count_quantiles(t.running_counts(spark, root))
 
 
+def hourly_snapshot_coverage(spark: SparkSession, root: str, cadence_seconds: int = 120) -> DataFrame:
+    """Snapshots landed per local hour against the trigger cadence, with rows and lines."""
+    return lake_stats.hourly_snapshot_coverage(t.running_counts(spark, root), cadence_seconds)
+
+
+def line_daily_profile(spark: SparkSession, root: str) -> DataFrame:
+    """The typical day of each line: per hour of day, days seen, snapshots, mean and peak buses."""
+    return lake_stats.line_daily_profile(t.running_counts(spark, root))
+
+
 # Reference SQL (DuckDB dialect) stating each result straight from the landed tables.
 
 _MODEL_JOIN = """
@@ -184,6 +194,21 @@ WHERE year IS DISTINCT FROM strftime(timestamp, '%Y') OR month IS DISTINCT FROM
    OR day IS DISTINCT FROM strftime(timestamp, '%d') OR hour IS DISTINCT FROM strftime(timestamp, '%H')
 GROUP BY ALL"""
 
+SNAPSHOT_COVERAGE_SQL = """
+WITH r AS (SELECT *, date_trunc('hour', timestamp) AS hour_start FROM running_counts WHERE timestamp IS NOT NULL)
+SELECT hour_start, count(DISTINCT timestamp) AS snapshots, 30 AS expected_snapshots,
+       count(DISTINCT timestamp) / 30.0 AS coverage, count(*) AS rows,
+       count(DISTINCT CASE WHEN line_name IS NOT NULL AND line_number IS NOT NULL
+                           THEN line_name || chr(1) || CAST(line_number AS VARCHAR) END) AS lines
+FROM r GROUP BY 1"""
+
+DAILY_PROFILE_SQL = """
+SELECT line_name, line_number, CAST(hour(timestamp) AS INTEGER) AS hour_of_day,
+       count(DISTINCT CAST(timestamp AS DATE)) AS days, count(DISTINCT timestamp) AS snapshots,
+       avg(qtd_running_buses) AS buses_avg, max(qtd_running_buses) AS buses_max
+FROM running_counts WHERE line_name IS NOT NULL AND line_number IS NOT NULL
+GROUP BY 1, 2, 3"""
+
 HOUR_FOLDERS_SQL = """
 SELECT DISTINCT timestamp, strftime(timestamp, '%Y') AS year, strftime(timestamp, '%m') AS month,
        strftime(timestamp, '%d') AS day, strftime(timestamp, '%H') AS hour FROM running_counts"""

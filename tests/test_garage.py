@@ -49,3 +49,19 @@ def test_directory_names_are_folded_keeping_case(spark):
              g.company_directory_flatten(t.operator_directory(spark, data_root("sf0.01"))).collect()]
     assert names and all(n == ref.fold(n) for n in names)
     assert any(n.isupper() for n in names)
+
+
+def test_operator_fleet_status_joins_both_sides(spark):
+    from fleetlake.plans import garage as gp
+    from fleetlake.plans import running as rp
+    root = data_root("sf0.01")
+    status = {r.company_name: r for r in gp.operator_fleet_status(spark, root).collect()}
+    model_totals = {r.company_name: r.buses for r in rp.company_running_totals(spark, root).collect()}
+    for name, buses in model_totals.items():
+        assert status[name].running_buses == buses
+    parked = {}
+    for r in gp.garage_region_rollup(spark, root).collect():
+        parked[r.company_name.lower()] = parked.get(r.company_name.lower(), 0) + r.total_stopped_buses
+    for name, total in parked.items():
+        assert status[name].parked_buses == total
+    assert set(status) == set(model_totals) | set(parked)
