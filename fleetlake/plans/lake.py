@@ -48,14 +48,15 @@ def land_lake(spark: SparkSession, root: str, lake_root: str, fmt: str) -> None:
 def hour_partition_scan(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
     """One local hour of the lake, read from its folder only (the scan prunes all others).
 
-    ``as_of`` is ``(year, month, day, hour)`` as zero-padded strings; by
+    The lake is headerless CSV, so columns are named and typed by position
+    from the lake schema.  ``as_of`` is ``(year, month, day, hour)`` as zero-padded strings; by
     default the lake's current (greatest) hour.
     """
     lake_root = _out(spark, out, "lake")
-    land_lake(spark, root, lake_root, "parquet")
+    land_lake(spark, root, lake_root, "csv")
     if as_of is None:
         as_of = latest_folder(t.running_counts(spark, root))
-    return files.read_hour_lake(spark, lake_root, fmt="parquet", as_of=as_of)
+    return files.read_hour_lake(spark, lake_root, fmt="csv", as_of=as_of)
 
 
 def external_table_refresh(spark: SparkSession, root: str, table: str = "running_counts_lake",

@@ -62,3 +62,29 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     """
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
+
+
+def cluster_conf(input_bytes: int, *, target_partition_bytes: int = 128 * 1024 ** 2,
+                 executor_cores: int = 4, executors: int = 1000) -> dict[str, str]:
+    """Session settings sized for ``input_bytes`` of landed data.
+
+    Shuffle partitions are sized so each holds about ``target_partition_bytes``
+    (never fewer than the cluster's cores), adaptive execution coalesces small
+    partitions and splits skewed ones (a backlog snapshot or an operator with
+    a fifth of all lines), and streaming state lives in RocksDB so large
+    window state does not sit on the JVM heap.  Pass the result to
+    ``SparkSession.builder.config(map=...)``.
+    """
+    cores = executor_cores * executors
+    partitions = max(cores, -(-input_bytes // target_partition_bytes))
+    return {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.enabled": "true",
+        "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(target_partition_bytes),
+        "spark.sql.shuffle.partitions": str(partitions),
+        "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
+        "spark.sql.session.timeZone": "UTC",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }

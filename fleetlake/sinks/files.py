@@ -68,15 +68,23 @@ def read_json_array(spark: SparkSession, path: str, schema: StructType) -> DataF
     return spark.read.schema(schema).option("multiLine", "true").json(path)
 
 
-def write_hour_lake(rows: DataFrame, root: str, fmt: str = "parquet", mode: str = "append") -> None:
+def write_hour_lake(rows: DataFrame, root: str, fmt: str = "parquet", mode: str = "append",
+                    rebalance: bool = True) -> None:
     """Write lake rows into ``year=/month=/day=/hour=`` folders below ``root``.
 
     ``fmt`` is ``parquet`` (columnar, the default) or ``csv`` (headerless,
     the warehouse's external-table layout).  With ``mode="overwrite"`` only
     the hour folders present in ``rows`` are replaced (dynamic partition
     overwrite), so other hours stay untouched and a rerun is idempotent.
+
+    ``rebalance`` clusters rows by hour folder before writing, so each folder
+    gets few files, while adaptive execution splits an oversized hour (such
+    as a backlog batch) over several tasks and merges small ones.
     """
-    w = (rows.select(*S.RUNNING_LAKE.fieldNames()).write.mode(mode)
+    out = rows.select(*S.RUNNING_LAKE.fieldNames())
+    if rebalance:
+        out = out.hint("rebalance", *S.HOUR_FOLDERS)
+    w = (out.write.mode(mode)
          .option("partitionOverwriteMode", "dynamic").partitionBy(*S.HOUR_FOLDERS))
     if fmt == "csv":
         w.options(**CSV_OPTIONS).option("header", "false").csv(root)

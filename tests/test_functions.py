@@ -39,3 +39,12 @@ def test_local_time_keeps_both_instants_of_a_repeated_hour(spark):
 def test_hour_folders_are_zero_padded(spark):
     df = spark.createDataFrame([(datetime(2026, 3, 4, 7, 5, 0, 100000),)], "ts timestamp_ntz")
     assert tuple(df.select(*hour_folders("ts")).first()) == ("2026", "03", "04", "07")
+
+
+def test_cluster_conf_scales_partitions_with_input():
+    from fleetlake.session import cluster_conf
+    small = cluster_conf(10 * 1024 ** 3, executors=2)
+    large = cluster_conf(100 * 1024 ** 4)
+    assert int(small["spark.sql.shuffle.partitions"]) == 80
+    assert int(large["spark.sql.shuffle.partitions"]) == 819200
+    assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
