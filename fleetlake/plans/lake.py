@@ -49,8 +49,8 @@ def hour_partition_scan(spark: SparkSession, root: str, as_of=None, out: str | N
     """One local hour of the lake, read from its folder only (the scan prunes all others).
 
     The lake is headerless CSV, so columns are named and typed by position
-    from the lake schema.  ``as_of`` is ``(year, month, day, hour)`` as zero-padded strings; by
-    default the lake's current (greatest) hour.
+    from the lake schema.  ``as_of`` is ``(year, month, day, hour)`` as
+    zero-padded strings; by default the lake's current (greatest) hour.
     """
     lake_root = _out(spark, out, "lake")
     land_lake(spark, root, lake_root, "csv")

@@ -1,5 +1,6 @@
 """Round trips through files, tables and topics, and streams that must equal their batch form."""
 
+import tempfile
 from collections import Counter
 
 import pytest
@@ -24,8 +25,6 @@ def test_catalog_csv_round_trip_keeps_odd_values(spark, header):
     extra = spark.createDataFrame([("a,b", 1, 'azul, "s.a."', 2), ("c", 2, "", None), (" d ", None, " x ", 3)],
                                   t.line_catalog(spark, root).schema)
     catalog = t.line_catalog(spark, root).unionByName(extra)
-    back = None
-    import tempfile
     path = tempfile.mkdtemp(prefix="run-csv-") + "/catalog"
     files.write_catalog_csv(catalog.where(F.col("line_number") % 2 == 0), path, header=header)
     files.write_catalog_csv(catalog.where(~(F.col("line_number") % 2 == 0) | F.col("line_number").isNull()),
@@ -61,7 +60,6 @@ def test_hour_scan_reads_one_folder_only(spark):
 
 
 def test_backfill_overwrites_only_its_hour(spark):
-    import tempfile
     root = data_root("sf0.01")
     target = tempfile.mkdtemp(prefix="run-backfill-") + "/lake"
     first = lake.lake_hour_backfill(spark, root, as_of=("2026", "03", "10", "05"), lake_root=target)
@@ -73,7 +71,6 @@ def test_backfill_overwrites_only_its_hour(spark):
 
 
 def test_model_materialize_is_idempotent(spark):
-    import tempfile
     root = data_root("sf0.01")
     out = tempfile.mkdtemp(prefix="run-model-")
     a = lake.model_materialize(spark, root, table="model_once", out=out)
