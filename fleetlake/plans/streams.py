@@ -22,7 +22,7 @@ from fleetlake.streaming import garage as gs
 from fleetlake.streaming import ingest
 from fleetlake.streaming.sinks import (
     AVAILABLE_NOW, apply_trigger, batch_folder_writer, console_sink as start_console, latest_per_key,
-    run_to_completion,
+    run_to_completion, start_topic_sink,
 )
 from fleetlake.streaming.windows import window_counts_stream
 
@@ -45,9 +45,7 @@ def message_stream_sink(spark: SparkSession, root: str, topic: str = "fleet.posi
     """Copy the running-bus topic to a second topic unchanged (append mode, own checkpoint)."""
     work = scratch_path(spark, "topic-sink")
     stream = message_stream(spark, path=_topic(root))
-    q = (stream.select("key", "value", F.lit(topic).alias("topic")).writeStream
-         .format("parquet").outputMode("append").option("path", f"{work}/topic")
-         .option("checkpointLocation", f"{work}/checkpoint").trigger(**AVAILABLE_NOW).start())
+    q = start_topic_sink(stream, topic, f"{work}/checkpoint", path=f"{work}/topic", trigger=AVAILABLE_NOW)
     run_to_completion(q)
     return spark.read.parquet(f"{work}/topic").select("key", "value")
 

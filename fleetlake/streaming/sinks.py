@@ -58,3 +58,25 @@ def run_to_completion(query) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+
+
+def start_topic_sink(stream: DataFrame, topic: str, checkpoint: str, *, transport: str = "files",
+                     path: str | None = None, bootstrap_servers: str | None = None,
+                     trigger: dict | None = None):
+    """Write a stream's ``key``/``value`` records to ``topic`` in append mode.
+
+    Each sink has its own checkpoint.  On the file transport the records land
+    as Parquet files with the topic name; on Kafka the broker assigns offsets.
+    """
+    records = stream.select("key", "value")
+    if transport == "kafka":
+        w = (records.writeStream.format("kafka").option("kafka.bootstrap.servers", bootstrap_servers)
+             .option("topic", topic))
+    elif transport == "files":
+        if path is None:
+            raise ValueError("the file transport needs a path")
+        w = records.withColumn("topic", F.lit(topic)).writeStream.format("parquet").option("path", path)
+    else:
+        raise ValueError(f"unknown transport {transport!r}")
+    w = w.outputMode("append").option("checkpointLocation", checkpoint)
+    return apply_trigger(w, trigger).start()
