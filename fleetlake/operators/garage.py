@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.messages import encode_twice
+from fleetlake.functions.messages import json_string_literal
 from fleetlake.functions.text import fold_accents
 from fleetlake.functions.time import snapshot_minute
 from fleetlake.operators.positions import vehicles_listed
@@ -171,37 +171,41 @@ def garage_region_rollup(counts: DataFrame, regions: DataFrame) -> DataFrame:
     )
 
 
+def _folded_variant(v) -> F.Column:
+    """A JSON string value with its accents folded, as VARIANT (JSON null stays null)."""
+    return F.parse_json(json_string_literal(fold_accents(F.variant_get(v, "$", "string"))))
+
+
+def _normalize_line_fields(fields) -> F.Column:
+    """A line's fields with folded terminal names and ``qv`` set to 1; other fields untouched."""
+    kept = F.transform_values(fields, lambda k, v: F.when(k.isin("lt0", "lt1"), _folded_variant(v)).otherwise(v))
+    return F.map_concat(F.map_filter(kept, lambda k, v: k != "qv"),
+                        F.create_map(F.lit("qv"), F.parse_json(F.lit("1"))))
+
+
 def garage_feed_publish(garage: DataFrame, companies: DataFrame) -> DataFrame:
     """Garage messages: each response body, normalised and carrying its operator entry.
 
-    Bodies are read as VARIANT so every field keeps its JSON type; only the
-    terminal names and ``qv`` of each line change, and ``company_data`` holds
-    the directory entry.  One record per (directory entry, response); the
-    key is the response id.
+    Bodies are read as VARIANT maps, so every field keeps its JSON type and
+    unknown fields pass through; only the terminal names and ``qv`` of each
+    line change, and ``company_data`` holds the directory entry.  One record
+    per (directory entry, response); the key is the response id.
     """
     responses = distinct_responses(garage).where(F.json_object_keys("body").isNotNull())
     joined = responses.join(broadcast_if_small(companies), "company_reference_code", "inner")
     doc = F.try_parse_json(F.col("body"))
-    lines = F.variant_get(doc, "$.l", "array<variant>")
-
-    def norm(x):
-        return F.struct(
-            F.variant_get(x, "$.c", "variant").alias("c"),
-            F.variant_get(x, "$.cl", "variant").alias("cl"),
-            F.variant_get(x, "$.sl", "variant").alias("sl"),
-            fold_accents(F.variant_get(x, "$.lt0", "string")).alias("lt0"),
-            fold_accents(F.variant_get(x, "$.lt1", "string")).alias("lt1"),
-            F.lit(1).alias("qv"),
-            F.variant_get(x, "$.vs", "variant").alias("vs"),
-        )
-
-    body = F.struct(
-        F.variant_get(doc, "$.hr", "variant").alias("hr"),
-        F.transform(lines, norm).alias("l"),
-        F.array(F.struct(*[F.col(c) for c in COMPANY_COLUMNS])).alias("company_data"),
+    fields = F.variant_get(doc, "$", "map<string,variant>")
+    lines = F.variant_get(doc, "$.l", "array<map<string,variant>>")
+    company = F.array(F.struct(*[F.col(c) for c in COMPANY_COLUMNS]))
+    kept = F.map_filter(fields, lambda k, v: (k != "company_data") & ((k != "l") | lines.isNull()))
+    new_lines = F.create_map(F.lit("l"), F.parse_json(F.to_json(F.transform(lines, _normalize_line_fields))))
+    body = F.map_concat(
+        kept,
+        F.when(lines.isNotNull(), new_lines).otherwise(F.map_filter(new_lines, lambda k, v: F.lit(False))),
+        F.create_map(F.lit("company_data"), F.parse_json(F.to_json(company))),
     )
     return joined.select(
         F.encode(F.col("response_id").cast("string"), "UTF-8").alias("key"),
-        encode_twice(body).alias("value"),
+        F.encode(json_string_literal(F.to_json(body)), "UTF-8").alias("value"),
         "response_id", "fetched_at", *COMPANY_COLUMNS,
     )

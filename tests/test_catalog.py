@@ -1,7 +1,6 @@
 """Catalog building checked against a brute-force Python build over the raw pages."""
 
 import pytest
-from pyspark.sql import functions as F
 
 from fleetlake.operators import catalog as cat
 from fleetlake.sources import tables as t
@@ -77,7 +76,7 @@ def test_alias_chain_resolve_walks_and_detects_cycles(spark):
 
 def test_page_fallback_statuses(spark):
     root = data_root("sf0.01")
-    signs = cat.requested_lines(t.line_list(spark, root)).select(F.col("line_name").alias("requested_sign")).distinct()
+    signs = cat.requested_signs(t.line_list(spark, root))
     rows = cat.page_lookup_fallback(signs, t.line_pages(spark, root)).collect()
     statuses = {r.status for r in rows}
     assert "direct" in statuses and "fallback" in statuses

@@ -65,3 +65,29 @@ def test_operator_fleet_status_joins_both_sides(spark):
     for name, total in parked.items():
         assert status[name].parked_buses == total
     assert set(status) == set(model_totals) | set(parked)
+
+
+def test_garage_feed_publish_keeps_bodies_but_normalises_lines(spark):
+    import json
+    root = data_root("odd")
+    directory, garage = t.operator_directory(spark, root), t.garage_snapshots(spark, root)
+    entries = ref.latest_directory_entries(_rows(directory))
+    want = []
+    for r in ref.distinct_responses(_rows(garage)):
+        doc = ref.loads_object(r["body"])
+        if doc is None:
+            continue
+        for a, c, n in entries:
+            if c != r["company_reference_code"]:
+                continue
+            out = json.loads(r["body"])
+            for line in out.get("l") or []:
+                for k in ("lt0", "lt1"):
+                    if k in line:
+                        line[k] = ref.fold(line[k])
+                line["qv"] = 1
+            out["company_data"] = [{"code_area_operation": a, "company_reference_code": c, "company_name": n}]
+            want.append(json.dumps(out, sort_keys=True))
+    recs = g.garage_feed_publish(garage, g.latest_directory(directory)).collect()
+    got = [json.dumps(json.loads(json.loads(bytes(r.value).decode())), sort_keys=True) for r in recs]
+    assert sorted(got) == sorted(want)
