@@ -51,14 +51,15 @@ def position_feed_publish(snapshots: DataFrame) -> DataFrame:
     """Keyed running-bus records, one per line element, as the consumer expects them.
 
     ``key`` is the element's position as text and ``value`` the JSON object
-    ``{"c", "cl", "qv"}`` encoded once more as a JSON string, in UTF-8.
+    ``{"c", "cl", "qv"}`` with the element's values as sent (read as VARIANT,
+    so their JSON types are kept; a missing one is null), encoded once more
+    as a JSON string, in UTF-8.
     """
-    lines = position_lines(snapshots)
-    return lines.select(
-        ordinal_key(F.col("pos")).alias("key"),
-        encode_twice(F.struct(F.col("line.c").alias("c"), F.col("line.cl").alias("cl"),
-                              F.col("line.qv").alias("qv"))).alias("value"),
-    )
+    doc = F.try_parse_json(F.col("body"))
+    lines = F.when(F.json_object_keys("body").isNotNull(), F.variant_get(doc, "$.l", "array<variant>"))
+    per_line = snapshots.select(F.posexplode(lines).alias("pos", "x"))
+    record = F.struct(*[F.variant_get(F.col("x"), f"$.{k}", "variant").alias(k) for k in ("c", "cl", "qv")])
+    return per_line.select(ordinal_key(F.col("pos")).alias("key"), encode_twice(record).alias("value"))
 
 
 def position_vehicles_flatten(snapshots: DataFrame) -> DataFrame:

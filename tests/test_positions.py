@@ -81,7 +81,15 @@ def test_feed_publish_round_trips(spark):
     lines = _lines(spark, root)
     recs = p.position_feed_publish(t.position_snapshots(spark, root)).collect()
     got = [(bytes(r.key).decode(), json.loads(json.loads(bytes(r.value).decode()))) for r in recs]
-    want = [(str(i), {"c": _text(x.get("c")), "cl": _int(x.get("cl")), "qv": _int(x.get("qv"))})
-            for _, _, i, x in lines]
+    want = [(str(i), {"c": x.get("c"), "cl": x.get("cl"), "qv": x.get("qv")}) for _, _, i, x in lines]
     key = lambda kv: (kv[0], json.dumps(kv[1], sort_keys=True))
     assert sorted(map(key, got)) == sorted(map(key, want))
+
+
+def test_feed_publish_keeps_raw_json_types(spark):
+    # Made-up position body with a numeric sign, a text number and a missing count.
+    body = '{"hr": "06:00", "l": [{"c": 12, "cl": "3"}, {"c": "1-1", "cl": 5, "qv": 2}]}'
+    df = spark.createDataFrame([(1, body), (2, "<html>error</html>"), (3, None)], "snapshot_id long, body string")
+    got = sorted((bytes(r.key).decode(), json.loads(json.loads(bytes(r.value).decode())))
+                 for r in p.position_feed_publish(df).collect())
+    assert got == [("0", {"c": 12, "cl": "3", "qv": None}), ("1", {"c": "1-1", "cl": 5, "qv": 2})]
