@@ -85,3 +85,17 @@ def test_page_fallback_statuses(spark):
             assert r.resolved_sign == r.requested_sign + "0"
         if r.status == "unresolved":
             assert r.resolved_sign is None and r.company_raw is None
+
+
+def test_merge_and_union_are_idempotent(spark):
+    root = data_root("sf0.01")
+    published = t.line_catalog(spark, root)
+    fresh = cat.line_catalog_build(t.line_list(spark, root), t.line_pages(spark, root), t.company_aliases(spark, root))
+    once = cat.catalog_merge(published, fresh)
+    assert_same_rows(cat.catalog_merge(once, fresh).collect(), once.collect())
+    union = cat.catalog_union(published, fresh)
+    assert_same_rows(cat.catalog_union(union, fresh).collect(), union.collect())
+    keys_fresh = {(x.line_sign_name, x.line_number) for x in fresh.collect()}
+    for x in once.collect():
+        if (x.line_sign_name, x.line_number) in keys_fresh:
+            assert tuple(x) in {tuple(y) for y in fresh.collect()}

@@ -5,6 +5,7 @@ from collections import defaultdict
 from datetime import datetime, timezone
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlake.operators import positions as p
 from fleetlake.sources import tables as t
@@ -93,3 +94,14 @@ def test_feed_publish_keeps_raw_json_types(spark):
     got = sorted((bytes(r.key).decode(), json.loads(json.loads(bytes(r.value).decode())))
                  for r in p.position_feed_publish(df).collect())
     assert got == [("0", {"c": 12, "cl": "3", "qv": None}), ("1", {"c": "1-1", "cl": 5, "qv": 2})]
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.1"])
+def test_flattened_rows_equal_array_sizes(spark, sf):
+    snaps = t.position_snapshots(spark, data_root(sf))
+    sizes = {x.snapshot_id: x.n for x in p.parse_position_body(snaps)
+             .select("snapshot_id", F.coalesce(F.size("l"), F.lit(0)).alias("n")).collect()}
+    rows = {}
+    for x in p.line_counts_flatten(snaps).collect():
+        rows[x.snapshot_id] = rows.get(x.snapshot_id, 0) + 1
+    assert {k: v for k, v in sizes.items() if v > 0} == rows
