@@ -15,22 +15,27 @@ def _companies(spark: SparkSession, root: str) -> DataFrame:
 
 
 def company_directory_flatten(spark: SparkSession, root: str) -> DataFrame:
+    """One row per operator and area of every directory response, names folded."""
     return g.company_directory_flatten(t.operator_directory(spark, root)).drop("fetched_at")
 
 
 def garage_message_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Garage response bodies parsed into nested lines and vehicles."""
     return g.garage_message_parse(t.garage_snapshots(spark, root))
 
 
 def garage_lines_normalize(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of each garage response with folded terminal names and a count of one."""
     return g.garage_lines_normalize(t.garage_snapshots(spark, root))
 
 
 def garage_company_attach(spark: SparkSession, root: str) -> DataFrame:
+    """Every distinct garage response paired with each directory entry of its operator."""
     return g.garage_company_attach(t.garage_snapshots(spark, root), _companies(spark, root))
 
 
 def garage_vehicles_flatten(spark: SparkSession, root: str) -> DataFrame:
+    """One row per parked vehicle entry with its line and operator entry (16 columns)."""
     return g.garage_vehicles_flatten(t.garage_snapshots(spark, root), _companies(spark, root))
 
 
@@ -40,10 +45,12 @@ def stopped_bus_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def company_areas_collect(spark: SparkSession, root: str) -> DataFrame:
+    """Per operator, total and snapshot: the ascending list of its areas."""
     return g.company_areas_collect(stopped_bus_count(spark, root))
 
 
 def area_list_to_text(spark: SparkSession, root: str) -> DataFrame:
+    """Each operator's area list rendered as text such as '[1, 8]' for CSV output."""
     return g.area_list_to_text(company_areas_collect(spark, root))
 
 

@@ -148,6 +148,7 @@ def catalog_merge_publish(spark: SparkSession, root: str, out: str | None = None
 
 
 def payload_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Every landed position, garage and directory response, body as stored."""
     return payloads.payload_scan(spark, root)
 
 

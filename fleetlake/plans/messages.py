@@ -10,20 +10,25 @@ from fleetlake.sources import tables as t
 
 
 def message_decode(spark: SparkSession, root: str) -> DataFrame:
+    """Message keys as text and the JSON payload each value carries."""
     return m.message_decode(t.position_messages(spark, root))
 
 
 def running_message_parse(spark: SparkSession, root: str) -> DataFrame:
+    """Typed sign, number and count per message, with a validity flag."""
     return m.running_message_parse(t.position_messages(spark, root))
 
 
 def local_time_shift(spark: SparkSession, root: str, zone: str = FLEET_ZONE) -> DataFrame:
+    """Each message instant with its wall-clock time in the fleet zone."""
     return m.local_time_shift(t.position_messages(spark, root), zone, session_time_zone(spark))
 
 
 def message_validity_summary(spark: SparkSession, root: str, zone: str = FLEET_ZONE) -> DataFrame:
+    """Per local hour: messages, decodable and undecodable, null and single-encoded."""
     return m.message_validity_summary(t.position_messages(spark, root), zone, session_time_zone(spark))
 
 
 def message_encode(spark: SparkSession, root: str) -> DataFrame:
+    """Lake rows with the message value the producer would send for them."""
     return m.message_encode(t.running_counts(spark, root))

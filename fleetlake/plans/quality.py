@@ -11,18 +11,22 @@ from fleetlake.sources import tables as t
 
 
 def check_not_null(spark: SparkSession, root: str) -> DataFrame:
+    """Null count of every lake column, with the table's row count."""
     return q.check_not_null(t.running_counts(spark, root))
 
 
 def check_accepted_values(spark: SparkSession, root: str) -> DataFrame:
+    """Region colours outside the accepted list, with their row counts."""
     return q.check_accepted_values(t.fleet_regions(spark, root), "region_color", q.ACCEPTED_REGION_COLORS)
 
 
 def running_model_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Column rules of the served running model, graded pass, warn or error."""
     return q.evaluate_rules(running_buses_current(spark, root), q.RUNNING_MODEL_RULES, "running")
 
 
 def garage_model_quality(spark: SparkSession, root: str) -> DataFrame:
+    """Not-null rules of the garage model, graded pass or warn."""
     return q.evaluate_rules(garage_region_rollup(spark, root), q.GARAGE_MODEL_RULES, "garage")
 
 

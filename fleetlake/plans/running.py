@@ -38,14 +38,17 @@ def uncatalogued_running_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def latest_snapshot_time(spark: SparkSession, root: str) -> DataFrame:
+    """The time of the latest snapshot in the lake."""
     return running.latest_snapshot_time(t.running_counts(spark, root))
 
 
 def latest_snapshot_filter(spark: SparkSession, root: str) -> DataFrame:
+    """All lake rows of the latest snapshot, unchanged."""
     return running.latest_snapshot_filter(t.running_counts(spark, root))
 
 
 def typed_projection(spark: SparkSession, root: str) -> DataFrame:
+    """Lake rows projected to the model's columns and 64-bit integer types."""
     return running.typed_projection(t.running_counts(spark, root))
 
 
@@ -63,30 +66,37 @@ def region_join(spark: SparkSession, root: str) -> DataFrame:
 
 
 def line_hourly_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Per line and local hour: snapshots, rows, peak and mean buses running."""
     return lake_stats.line_hourly_activity(t.running_counts(spark, root))
 
 
 def line_last_seen(spark: SparkSession, root: str) -> DataFrame:
+    """Per line ever running: last snapshot seen, its bus count and snapshots seen."""
     return lake_stats.line_last_seen(t.running_counts(spark, root))
 
 
 def snapshot_gaps(spark: SparkSession, root: str, min_gap_seconds: float = 300.0) -> DataFrame:
+    """Holes longer than five minutes in the lake's snapshot series."""
     return lake_stats.snapshot_gaps(t.running_counts(spark, root), min_gap_seconds)
 
 
 def lake_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Per snapshot with whole-row repeats: rows, distinct rows and the surplus."""
     return lake_stats.lake_duplicate_rows(t.running_counts(spark, root))
 
 
 def lake_partition_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Lake rows filed under a folder hour other than their timestamp's hour."""
     return lake_stats.lake_partition_mismatch(t.running_counts(spark, root))
 
 
 def hour_partition_columns(spark: SparkSession, root: str) -> DataFrame:
+    """Each distinct snapshot time with its zero-padded local folder values."""
     return lake_stats.hour_partition_columns(t.running_counts(spark, root))
 
 
 def running_count_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate median and 90th percentile of buses running per line."""
     return lake_stats.running_count_quantiles(t.running_counts(spark, root))
 
 

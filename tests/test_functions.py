@@ -48,3 +48,12 @@ def test_cluster_conf_scales_partitions_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 80
     assert int(large["spark.sql.shuffle.partitions"]) == 819200
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_job_registry_covers_the_plans():
+    from fleetlake.jobs import available_jobs
+    jobs = available_jobs()
+    for name in ["running_buses_current", "stopped_bus_count", "line_catalog_build", "quality_report",
+                 "serving_view_refresh", "running_buses_ingest", "hourly_snapshot_coverage"]:
+        assert name in jobs
+    assert "latest_folder" not in jobs
