@@ -27,3 +27,11 @@ def document_files(spark: SparkSession, path: str) -> DataFrame:
     """Responses stored one per file (for example ``*.json`` below ``path``) as ``file, body`` rows."""
     return spark.read.text(path, wholetext=True).select(
         F.col("_metadata.file_path").alias("file"), F.col("value").alias("body"))
+
+
+def document_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Responses landing one per file below ``path``, as a stream of ``file, body`` rows."""
+    reader = spark.readStream.option("wholetext", "true")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(path).select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("body"))

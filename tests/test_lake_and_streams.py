@@ -1,5 +1,6 @@
 """Round trips through files, tables and topics, and streams that must equal their batch form."""
 
+import os
 import tempfile
 from collections import Counter
 
@@ -11,6 +12,8 @@ from fleetlake.operators import lake_stats
 from fleetlake.plans import lake, streams
 from fleetlake.sinks import files
 from fleetlake.sources import tables as t
+from fleetlake.sources.payloads import document_files, document_stream
+from fleetlake.streaming.sinks import run_to_completion
 from tests.conftest import assert_same_rows, data_root
 
 
@@ -110,3 +113,19 @@ def test_hourly_sink_files_rows_under_their_own_hour(spark):
     assert _bag(landed, ["line_name", "line_number", "qtd_running_buses", "timestamp"]) == \
         _bag(t.running_counts(spark, root), ["line_name", "line_number", "qtd_running_buses", "timestamp"])
     assert lake_stats.lake_partition_mismatch(landed).count() == 0
+
+
+def test_documents_stored_one_per_file_read_back_whole(spark):
+    root = data_root("sf0.01")
+    work = tempfile.mkdtemp(prefix="run-docs-")
+    bodies = [x.body for x in t.garage_snapshots(spark, root).where("body IS NOT NULL").select("body")
+              .distinct().collect()]
+    os.makedirs(f"{work}/docs")
+    for i, body in enumerate(bodies):
+        with open(f"{work}/docs/response-{i}.json", "w", encoding="utf-8") as fh:
+            fh.write(body)
+    assert Counter(x.body for x in document_files(spark, f"{work}/docs").collect()) == Counter(bodies)
+    q = (document_stream(spark, f"{work}/docs").writeStream.format("parquet").option("path", f"{work}/out")
+         .option("checkpointLocation", f"{work}/ck").trigger(availableNow=True).start())
+    run_to_completion(q)
+    assert Counter(x.body for x in spark.read.parquet(f"{work}/out").collect()) == Counter(bodies)
