@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlake import schemas as S
 from fleetlake.operators import garage as g
@@ -22,7 +23,7 @@ from fleetlake.streaming import garage as gs
 from fleetlake.streaming import ingest
 from fleetlake.streaming.sinks import (
     AVAILABLE_NOW, apply_trigger, batch_folder_writer, console_sink as start_console, latest_per_key,
-    run_to_completion, start_topic_sink,
+    read_batch_folders, run_to_completion, start_topic_sink,
 )
 from fleetlake.streaming.windows import window_counts_stream
 
@@ -105,6 +106,23 @@ def _garage_stream(spark: SparkSession, path: str) -> DataFrame:
 
 
 COUNT_VALUES = ["total_stopped_buses"]
+
+ROLLUP = T.StructType([
+    T.StructField("company_reference_code", T.IntegerType()),
+    T.StructField("company_name", T.StringType()),
+    T.StructField("total_stopped_buses", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("areas", T.ArrayType(T.IntegerType())),
+])
+
+WINDOW_COUNT = T.StructType([
+    T.StructField("window_start", T.TimestampNTZType()),
+    T.StructField("window_end", T.TimestampNTZType()),
+    T.StructField("line_name", T.StringType()),
+    T.StructField("line_number", T.LongType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("buses", T.LongType()),
+])
 COUNT_KEYS = ["code_area_operation", "company_reference_code", "company_name", "timestamp"]
 
 
@@ -122,10 +140,6 @@ def _run_count_stream(spark: SparkSession, root: str, work: str, rollup=None, ho
     return sink
 
 
-def _empty_counts(spark: SparkSession) -> DataFrame:
-    return spark.createDataFrame([], S.GARAGE_COUNT)
-
-
 def stream_tumbling_count(spark: SparkSession, root: str) -> DataFrame:
     """Parked vehicle entries per snapshot, area and operator from a stateful update-mode stream."""
     work = scratch_path(spark, "garage-count")
@@ -134,10 +148,7 @@ def stream_tumbling_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _read_counts(spark: SparkSession, sink: str) -> DataFrame:
-    try:
-        out = latest_per_key(spark, sink, COUNT_KEYS, COUNT_VALUES)
-    except Exception:
-        return _empty_counts(spark)
+    out = latest_per_key(spark, sink, COUNT_KEYS, COUNT_VALUES, empty_schema=S.GARAGE_COUNT)
     return out.select(*S.GARAGE_COUNT.fieldNames())
 
 
@@ -158,7 +169,7 @@ def stream_batch_rollup(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_path(spark, "garage-rollup")
     sink = _run_count_stream(spark, root, work, rollup=gs.rollup_batch)
     keys = ["company_reference_code", "company_name", "timestamp"]
-    out = latest_per_key(spark, sink, keys, ["total_stopped_buses", "areas"])
+    out = latest_per_key(spark, sink, keys, ["total_stopped_buses", "areas"], empty_schema=ROLLUP)
     return out.select("company_reference_code", "company_name", "total_stopped_buses", "timestamp", "areas")
 
 
@@ -183,7 +194,8 @@ def stream_window_count(spark: SparkSession, root: str) -> DataFrame:
               .option("checkpointLocation", f"{work}/checkpoint"))
     run_to_completion(apply_trigger(writer, AVAILABLE_NOW).start())
     keys = ["window_start", "line_name", "line_number"]
-    return latest_per_key(spark, f"{work}/out", keys, ["window_end", "rows", "buses"]).select(
+    return latest_per_key(spark, f"{work}/out", keys, ["window_end", "rows", "buses"],
+                          empty_schema=WINDOW_COUNT).select(
         "window_start", "window_end", "line_name", "line_number", "rows", "buses")
 
 
@@ -202,10 +214,7 @@ def stream_output_modes(spark: SparkSession, root: str) -> DataFrame:
                   .foreachBatch(batch_folder_writer(f"{work}/out", []))
                   .option("checkpointLocation", f"{work}/checkpoint"))
         run_to_completion(apply_trigger(writer, AVAILABLE_NOW).start())
-        try:
-            emitted = spark.read.parquet(f"{work}/out")
-        except Exception:
-            emitted = spark.createDataFrame([], "window_start timestamp_ntz, batch_id long")
+        emitted = read_batch_folders(spark, f"{work}/out", WINDOW_COUNT)
         results.append(emitted.agg(F.lit(mode).alias("mode"), F.count(F.lit(1)).alias("rows_emitted"),
                                    F.countDistinct("window_start").alias("windows")))
     out = results[0]

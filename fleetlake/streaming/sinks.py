@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 TWO_MINUTES = {"processingTime": "2 minutes"}
 """The production cadence: one micro-batch every two minutes."""
@@ -32,13 +34,25 @@ def batch_folder_writer(root: str, partition_cols: list[str], rollup=None, fmt:
     return write
 
 
+def read_batch_folders(spark: SparkSession, root: str, empty_schema: StructType | None = None) -> DataFrame:
+    """Every row written by ``batch_folder_writer``, with its ``batch_id``.
+
+    A stream that never emitted a batch leaves no folder; with
+    ``empty_schema`` (the rows' schema, without ``batch_id``) that reads as
+    an empty result instead of an error.
+    """
+    try:
+        return spark.read.parquet(root)
+    except AnalysisException as err:
+        if empty_schema is None or "PATH_NOT_FOUND" not in str(err):
+            raise
+        return spark.createDataFrame([], empty_schema).withColumn("batch_id", F.lit(None).cast("long"))
+
+
 def latest_per_key(spark: SparkSession, root: str, keys: list[str], value_cols: list[str],
-                   schema=None) -> DataFrame:
+                   empty_schema: StructType | None = None) -> DataFrame:
     """Read batch folders back, keeping for each key the row of the latest batch."""
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    df = reader.parquet(root)
+    df = read_batch_folders(spark, root, empty_schema)
     latest = F.max(F.struct("batch_id", *value_cols))
     return df.groupBy(*keys).agg(latest.alias("_l")).select(*keys, *[F.col(f"_l.{c}").alias(c) for c in value_cols])
 

@@ -4,6 +4,7 @@ import os
 import tempfile
 
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fleetlake.plans.streams import ingest_topic
 from fleetlake.sinks.files import read_hour_lake
@@ -66,3 +67,9 @@ def test_batch_folder_writer_replaces_a_replayed_batch(spark):
     got = {r.key: r.total for r in latest_per_key(spark, root, ["key"], ["total"]).collect()}
     assert got == {"k1": 3, "k2": 5, "k3": 7}
     assert not any("batch_id=2" in d for _, dirs, _ in os.walk(root) for d in dirs)
+
+
+def test_a_stream_without_batches_reads_back_empty(spark):
+    missing = tempfile.mkdtemp(prefix="run-none-") + "/never-written"
+    schema = T.StructType([T.StructField("key", T.StringType()), T.StructField("total", T.LongType())])
+    assert latest_per_key(spark, missing, ["key"], ["total"], empty_schema=schema).count() == 0
