@@ -22,21 +22,30 @@ def file_stream_path(root: str, name: str) -> str:
 
 def message_stream(spark: SparkSession, *, transport: str = "files", path: str | None = None,
                    topic: str | None = None, bootstrap_servers: str | None = None,
-                   starting_offsets: str = "latest", max_files_per_trigger: int | None = None) -> DataFrame:
+                   starting_offsets: str = "latest", max_files_per_trigger: int | None = None,
+                   min_partitions: int | None = None, max_offsets_per_trigger: int | None = None) -> DataFrame:
     """Subscribe to one topic as a streaming DataFrame of raw records.
 
     On Kafka the stream starts from ``starting_offsets`` (``latest`` for a
     live feed, ``earliest`` for a backfill); a restart on a checkpoint
-    resumes from the saved offsets instead.  The file transport always
-    starts from the first file not yet committed to the checkpoint.
+    resumes from the saved offsets instead.  ``min_partitions`` splits the
+    offset ranges of a topic with few partitions over more tasks, and
+    ``max_offsets_per_trigger`` caps a micro-batch, so a backlog after an
+    outage is worked off over several batches instead of one huge one.  The
+    file transport always starts from the first file not yet committed to
+    the checkpoint.
     """
     if transport == "kafka":
-        return (spark.readStream.format("kafka")
-                .option("kafka.bootstrap.servers", bootstrap_servers)
-                .option("subscribe", topic)
-                .option("startingOffsets", starting_offsets)
-                .option("failOnDataLoss", "false")
-                .load())
+        reader = (spark.readStream.format("kafka")
+                  .option("kafka.bootstrap.servers", bootstrap_servers)
+                  .option("subscribe", topic)
+                  .option("startingOffsets", starting_offsets)
+                  .option("failOnDataLoss", "false"))
+        if min_partitions:
+            reader = reader.option("minPartitions", min_partitions)
+        if max_offsets_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
+        return reader.load()
     if transport == "files":
         reader = spark.readStream.schema(S.MESSAGE)
         if max_files_per_trigger:
