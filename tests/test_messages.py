@@ -1,6 +1,8 @@
 """Message decoding checked against a plain-Python decoder of the wire format."""
 
 import json
+from collections import defaultdict
+from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -101,3 +103,31 @@ def test_validity_summary_counts_add_up(spark):
     for r in rows:
         assert r.valid + r.invalid == r.messages
         assert r.null_values <= r.invalid
+
+
+def _once_encoded(value):
+    if value is None:
+        return False
+    try:
+        return isinstance(json.loads(bytes(value).decode("utf-8")), dict)
+    except (UnicodeDecodeError, ValueError):
+        return False
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.01"])
+def test_validity_summary_matches_python(spark, sf):
+    msgs = t.position_messages(spark, data_root(sf))
+    want = defaultdict(lambda: [0, 0, 0, 0, 0])
+    for r in msgs.select("timestamp", "value").collect():
+        # The fleet zone is UTC-3 without daylight saving over this data's span.
+        local = r.timestamp.replace(tzinfo=None) - timedelta(hours=3)
+        hour = local.replace(minute=0, second=0, microsecond=0)
+        valid = python_decode(r.value) is not None
+        w = want[hour]
+        w[0] += 1
+        w[1] += valid
+        w[2] += not valid
+        w[3] += r.value is None
+        w[4] += _once_encoded(r.value)
+    got = m.message_validity_summary(msgs, "America/Sao_Paulo", "UTC").collect()
+    assert_same_rows(got, [(h, *v) for h, v in want.items()])
