@@ -1,6 +1,7 @@
 """Position-response jobs checked against brute-force Python over the raw bodies."""
 
 import json
+import math
 from collections import defaultdict
 from datetime import datetime, timezone
 
@@ -8,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fleetlake.operators import positions as p
+from fleetlake.operators.lake_stats import running_count_quantiles
 from fleetlake.sources import tables as t
 from tests import brute_force as ref
 from tests.conftest import assert_same_rows, data_root
@@ -105,3 +107,21 @@ def test_flattened_rows_equal_array_sizes(spark, sf):
     for x in p.line_counts_flatten(snaps).collect():
         rows[x.snapshot_id] = rows.get(x.snapshot_id, 0) + 1
     assert {k: v for k, v in sizes.items() if v > 0} == rows
+
+
+def test_running_count_quantiles_within_rank_bound(spark):
+    lake = t.running_counts(spark, data_root("sf0.01"))
+    values = defaultdict(list)
+    for x in lake.where("line_name IS NOT NULL AND line_number IS NOT NULL AND qtd_running_buses IS NOT NULL") \
+            .select("line_name", "line_number", "qtd_running_buses").collect():
+        values[(x.line_name, x.line_number)].append(x.qtd_running_buses)
+    got = running_count_quantiles(lake).collect()
+    assert len(got) == len(values)
+    for row in got:
+        vals = sorted(values[(row.line_name, row.line_number)])
+        n = len(vals)
+        assert row.rows == n
+        for q, v in ((0.5, row.p50), (0.9, row.p90)):
+            target, tol = math.ceil(q * n), max(1, 0.01 * n)
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(r - target) for r in ranks) <= tol
