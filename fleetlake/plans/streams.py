@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlake import schemas as S
-from fleetlake.operators import garage as g
 from fleetlake.functions.time import hour_folders
+from fleetlake.operators import garage as g
 from fleetlake.sinks.files import read_hour_lake
 from fleetlake.sinks.messages import publish_messages
 from fleetlake.session import FLEET_ZONE, scratch_path, session_time_zone
@@ -27,6 +27,26 @@ from fleetlake.streaming.sinks import (
 )
 from fleetlake.streaming.windows import window_counts_stream
 
+ROLLUP = T.StructType([
+    T.StructField("company_reference_code", T.IntegerType()),
+    T.StructField("company_name", T.StringType()),
+    T.StructField("total_stopped_buses", T.LongType()),
+    T.StructField("timestamp", T.TimestampType()),
+    T.StructField("areas", T.ArrayType(T.IntegerType())),
+])
+
+WINDOW_COUNT = T.StructType([
+    T.StructField("window_start", T.TimestampNTZType()),
+    T.StructField("window_end", T.TimestampNTZType()),
+    T.StructField("line_name", T.StringType()),
+    T.StructField("line_number", T.LongType()),
+    T.StructField("rows", T.LongType()),
+    T.StructField("buses", T.LongType()),
+])
+
+COUNT_KEYS = ["code_area_operation", "company_reference_code", "company_name", "timestamp"]
+COUNT_VALUES = ["total_stopped_buses"]
+
 
 def _topic(root: str) -> str:
     return file_stream_path(root, t.POSITION_MESSAGES)
@@ -73,7 +93,7 @@ def snapshot_stamp(spark: SparkSession, root: str, clock: str = "processing") ->
     """Parsed messages stamped with their micro-batch's processing time (or their own time)."""
     work = scratch_path(spark, "stamp")
     stream = message_stream(spark, path=_topic(root))
-    rows = ingest.stamped_messages(stream, FLEET_ZONE, session_time_zone(spark), clock)
+    rows = ingest.stamped_messages(stream, clock)
     q = (rows.writeStream.format("parquet").option("path", f"{work}/out")
          .option("checkpointLocation", f"{work}/checkpoint").trigger(**AVAILABLE_NOW).start())
     run_to_completion(q)
@@ -100,34 +120,10 @@ def _garage_topic(spark: SparkSession, root: str, work: str) -> str:
     return path
 
 
-def _garage_stream(spark: SparkSession, path: str) -> DataFrame:
-    schema = S.MESSAGE
-    return spark.readStream.schema(schema).parquet(path)
-
-
-COUNT_VALUES = ["total_stopped_buses"]
-
-ROLLUP = T.StructType([
-    T.StructField("company_reference_code", T.IntegerType()),
-    T.StructField("company_name", T.StringType()),
-    T.StructField("total_stopped_buses", T.LongType()),
-    T.StructField("timestamp", T.TimestampType()),
-    T.StructField("areas", T.ArrayType(T.IntegerType())),
-])
-
-WINDOW_COUNT = T.StructType([
-    T.StructField("window_start", T.TimestampNTZType()),
-    T.StructField("window_end", T.TimestampNTZType()),
-    T.StructField("line_name", T.StringType()),
-    T.StructField("line_number", T.LongType()),
-    T.StructField("rows", T.LongType()),
-    T.StructField("buses", T.LongType()),
-])
-COUNT_KEYS = ["code_area_operation", "company_reference_code", "company_name", "timestamp"]
 
 
 def _run_count_stream(spark: SparkSession, root: str, work: str, rollup=None, hourly: bool = False) -> str:
-    counts = gs.stopped_bus_count_stream(_garage_stream(spark, _garage_topic(spark, root, work)))
+    counts = gs.stopped_bus_count_stream(message_stream(spark, path=_garage_topic(spark, root, work)))
     partition_cols: list[str] = []
     if hourly:
         counts = gs.with_local_hour_folders(counts, FLEET_ZONE, session_time_zone(spark))
@@ -177,7 +173,7 @@ def stream_watermark(spark: SparkSession, root: str) -> DataFrame:
     """Garage counts emitted in append mode: a group is written only once the two-minute
     watermark has passed it, after which its state is evicted and late rows are dropped."""
     work = scratch_path(spark, "garage-append")
-    counts = gs.stopped_bus_count_stream(_garage_stream(spark, _garage_topic(spark, root, work)))
+    counts = gs.stopped_bus_count_stream(message_stream(spark, path=_garage_topic(spark, root, work)))
     q = (counts.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out")
          .option("checkpointLocation", f"{work}/checkpoint").trigger(**AVAILABLE_NOW).start())
     run_to_completion(q)

@@ -66,7 +66,7 @@ def start_running_ingest(messages: DataFrame, lake_root: str, checkpoint: str, *
     return start_lake_sink(rows, lake_root, checkpoint, fmt=fmt, trigger=trigger)
 
 
-def stamped_messages(messages: DataFrame, zone: str, session_zone: str, clock: str = "processing") -> DataFrame:
+def stamped_messages(messages: DataFrame, clock: str = "processing") -> DataFrame:
     """Parsed messages with their snapshot stamp as an instant (``timestamp`` type)."""
     stamp = F.current_timestamp() if clock == "processing" else F.col("timestamp")
     return with_parsed_message(messages).select("partition", "offset", "m.c", "m.cl", "m.qv",
