@@ -209,3 +209,18 @@ def garage_feed_publish(garage: DataFrame, companies: DataFrame) -> DataFrame:
         F.encode(json_string_literal(F.to_json(body)), "UTF-8").alias("value"),
         "response_id", "fetched_at", *COMPANY_COLUMNS,
     )
+
+
+def garage_region_totals(counts: DataFrame, regions: DataFrame) -> DataFrame:
+    """Per garage snapshot and region: operators with parked vehicles and their parked total.
+
+    Each operator's total counts once in every region it serves, so the
+    series answers "how many buses are parked in this region's garages";
+    summing regions double-counts operators serving two areas, by design.
+    """
+    reg = broadcast_if_small(regions.select("region_id", "region_name"))
+    joined = counts.join(reg, counts["code_area_operation"].cast("long") == reg["region_id"], "inner")
+    per_operator = joined.groupBy("timestamp", "region_id", "region_name", "company_reference_code").agg(
+        F.max("total_stopped_buses").alias("_total"))
+    return per_operator.groupBy("timestamp", "region_id", "region_name").agg(
+        F.count(F.lit(1)).alias("operators"), F.sum("_total").alias("parked_buses"))

@@ -67,3 +67,8 @@ def garage_feed_publish(spark: SparkSession, root: str) -> DataFrame:
 def operator_fleet_status(spark: SparkSession, root: str) -> DataFrame:
     """Per operator: buses running now (served model) and parked at the latest garage poll."""
     return running.operator_fleet_status(running_buses_current(spark, root), garage_region_rollup(spark, root))
+
+
+def garage_region_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Parked buses per region at every garage snapshot, each operator counted once per region."""
+    return g.garage_region_totals(stopped_bus_count(spark, root), t.fleet_regions(spark, root))

@@ -173,3 +173,21 @@ def test_name_normalize_job(spark):
     want = [(n, ref.fold(n), ref.fold(n).lower()) for n in names]
     assert_same_rows(position_jobs.name_normalize(spark, root).collect(), want)
     assert p.terminal_names(t.position_snapshots(spark, root)).count() == len(names)
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.1"])
+def test_garage_region_totals(spark, sf):
+    root = data_root(sf)
+    counts = ref.stopped_bus_counts(_rows(t.operator_directory(spark, root)), _rows(t.garage_snapshots(spark, root)))
+    regions = {x.region_id: x.region_name for x in t.fleet_regions(spark, root).collect()}
+    per = {}
+    for a, c, name, total, ts in counts:
+        if a in regions:
+            per[(ts, a, c)] = total
+    groups = {}
+    for (ts, a, c), total in per.items():
+        g_ = groups.setdefault((ts, a), [0, 0])
+        g_[0] += 1
+        g_[1] += total
+    want = [(ts, a, regions[a], n, total) for (ts, a), (n, total) in groups.items()]
+    assert_same_rows(garage_jobs.garage_region_totals(spark, root).collect(), want)
