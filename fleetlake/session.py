@@ -65,7 +65,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
 
 
 def cluster_conf(input_bytes: int, *, target_partition_bytes: int = 128 * 1024 ** 2,
-                 executor_cores: int = 4, executors: int = 1000) -> dict[str, str]:
+                 executor_cores: int = 4, executors: int = 1000, rocksdb_state: bool = False) -> dict[str, str]:
     """Session settings sized for ``input_bytes`` of landed data.
 
     Shuffle partitions are sized so each holds about ``target_partition_bytes``
@@ -77,7 +77,7 @@ def cluster_conf(input_bytes: int, *, target_partition_bytes: int = 128 * 1024 *
     """
     cores = executor_cores * executors
     partitions = max(cores, -(-input_bytes // target_partition_bytes))
-    return {
+    conf = {
         "spark.sql.adaptive.enabled": "true",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -85,6 +85,8 @@ def cluster_conf(input_bytes: int, *, target_partition_bytes: int = 128 * 1024 *
         "spark.sql.shuffle.partitions": str(partitions),
         "spark.sql.files.maxPartitionBytes": str(target_partition_bytes),
         "spark.sql.session.timeZone": "UTC",
-        "spark.sql.streaming.stateStore.providerClass":
-            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
+    if rocksdb_state:
+        conf["spark.sql.streaming.stateStore.providerClass"] = (
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    return conf

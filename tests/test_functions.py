@@ -48,6 +48,8 @@ def test_cluster_conf_scales_partitions_with_input():
     assert int(small["spark.sql.shuffle.partitions"]) == 80
     assert int(large["spark.sql.shuffle.partitions"]) == 819200
     assert large["spark.sql.adaptive.skewJoin.enabled"] == "true"
+    assert "spark.sql.streaming.stateStore.providerClass" not in large
+    assert "RocksDB" in cluster_conf(1, rocksdb_state=True)["spark.sql.streaming.stateStore.providerClass"]
 
 
 def test_job_registry_covers_the_plans():
