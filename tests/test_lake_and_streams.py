@@ -11,6 +11,7 @@ from fleetlake.operators import garage as g
 from fleetlake.operators import lake_stats
 from fleetlake.plans import lake, streams
 from fleetlake.sinks import files
+from fleetlake.sinks.messages import with_ordinal
 from fleetlake.sources import tables as t
 from fleetlake.sources.payloads import document_files, document_stream
 from fleetlake.streaming.sinks import run_to_completion
@@ -129,3 +130,13 @@ def test_documents_stored_one_per_file_read_back_whole(spark):
          .option("checkpointLocation", f"{work}/ck").trigger(availableNow=True).start())
     run_to_completion(q)
     assert Counter(x.body for x in spark.read.parquet(f"{work}/out").collect()) == Counter(bodies)
+
+
+def test_with_ordinal_numbers_rows_in_order_without_gaps(spark):
+    lake = t.running_counts(spark, data_root("sf0.01"))
+    order = [F.col(c).asc_nulls_first() for c in ["timestamp", "line_name", "line_number", "qtd_running_buses"]]
+    numbered = with_ordinal(lake, order, "i", partitions=7).collect()
+    assert sorted(x.i for x in numbered) == list(range(lake.count()))
+    by_index = sorted(numbered, key=lambda x: x.i)
+    ts = [x.timestamp for x in by_index]
+    assert ts == sorted(ts)
