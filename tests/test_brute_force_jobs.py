@@ -191,3 +191,18 @@ def test_garage_region_totals(spark, sf):
         g_[1] += total
     want = [(ts, a, regions[a], n, total) for (ts, a), (n, total) in groups.items()]
     assert_same_rows(garage_jobs.garage_region_totals(spark, root).collect(), want)
+
+
+def test_message_batch_publish_keys_follow_model_order(spark):
+    root = data_root("sf0.01")
+    cols = ["line_name", "line_number", "company_name", "region_id", "region_name", "region_color",
+            "qtd_running_buses", "timestamp"]
+    model = [tuple(x) for x in running_jobs.running_buses_current(spark, root).select(*cols).collect()]
+    model.sort(key=lambda row: tuple((v is not None, v) for v in row))
+    recs = lake_jobs.message_batch_publish(spark, root).collect()
+    decoded = {int(bytes(x.key).decode()): json.loads(json.loads(bytes(x.value).decode())) for x in recs}
+    assert sorted(decoded) == list(range(len(model)))
+    for i, row in enumerate(model):
+        doc = decoded[i]
+        assert [doc[c] for c in cols[:-1]] == list(row[:-1])
+        assert doc["timestamp"] == row[-1].strftime("%Y-%m-%dT%H:%M:%S.%f")
