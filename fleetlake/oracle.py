@@ -6,7 +6,7 @@ names and is kept beside its job; tests compare the job's output with it.
 
 from __future__ import annotations
 
-from fleetlake.plans import catalog, quality, running
+from fleetlake.plans import catalog, positions, quality, running
 
 
 def oracle_queries() -> dict[str, str]:
@@ -32,6 +32,9 @@ def oracle_queries() -> dict[str, str]:
         "catalog_distinct": catalog.DISTINCT_CATALOG_SQL,
         "catalog_key_conflicts": catalog.KEY_CONFLICTS_SQL,
         "alias_canonicalize": catalog.SHORT_NAMES_SQL,
+        "line_counts_flatten": positions.LINE_RECORDS_SQL,
+        "record_ordinal_key": positions.KEYED_LINE_RECORDS_SQL,
+        "active_line_keys": positions.RUNNING_LINE_KEYS_SQL,
         "check_not_null": quality.LAKE_NULLS_SQL,
         "check_accepted_values": quality.UNKNOWN_COLORS_SQL,
     }
