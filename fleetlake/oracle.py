@@ -35,6 +35,7 @@ def oracle_queries() -> dict[str, str]:
         "line_counts_flatten": positions.LINE_RECORDS_SQL,
         "record_ordinal_key": positions.KEYED_LINE_RECORDS_SQL,
         "active_line_keys": positions.RUNNING_LINE_KEYS_SQL,
+        "name_normalize": positions.TERMINAL_NAMES_SQL,
         "check_not_null": quality.LAKE_NULLS_SQL,
         "check_accepted_values": quality.UNKNOWN_COLORS_SQL,
     }
