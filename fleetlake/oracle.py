@@ -6,7 +6,7 @@ names and is kept beside its job; tests compare the job's output with it.
 
 from __future__ import annotations
 
-from fleetlake.plans import catalog, positions, quality, running
+from fleetlake.plans import catalog, garage, positions, quality, running
 
 
 def oracle_queries() -> dict[str, str]:
@@ -36,6 +36,12 @@ def oracle_queries() -> dict[str, str]:
         "record_ordinal_key": positions.KEYED_LINE_RECORDS_SQL,
         "active_line_keys": positions.RUNNING_LINE_KEYS_SQL,
         "name_normalize": positions.TERMINAL_NAMES_SQL,
+        "stopped_bus_count": garage.PARKED_COUNTS_SQL,
+        "company_areas_collect": garage.OPERATOR_AREAS_SQL,
+        "area_list_to_text": garage.OPERATOR_AREAS_TEXT_SQL,
+        "garage_region_rollup": garage.GARAGE_MODEL_SQL,
+        "garage_company_attach": garage.RESPONSE_ENTRIES_SQL,
+        "garage_region_totals": garage.PARKED_BY_REGION_SQL,
         "check_not_null": quality.LAKE_NULLS_SQL,
         "check_accepted_values": quality.UNKNOWN_COLORS_SQL,
     }

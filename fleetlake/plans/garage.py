@@ -72,3 +72,82 @@ def operator_fleet_status(spark: SparkSession, root: str) -> DataFrame:
 def garage_region_totals(spark: SparkSession, root: str) -> DataFrame:
     """Parked buses per region at every garage snapshot, each operator counted once per region."""
     return g.garage_region_totals(stopped_bus_count(spark, root), t.fleet_regions(spark, root))
+
+
+# Reference SQL (DuckDB dialect) over the landed tables.
+
+_GARAGE_COUNTS = """
+WITH latest_doc AS (
+  SELECT body FROM operator_directory
+  WHERE fetched_at = (SELECT max(fetched_at) FROM operator_directory)
+    AND body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'),
+top_entries AS (
+  SELECT body, unnest(json_keys(body)) AS k FROM latest_doc),
+area_lists AS (
+  SELECT json_extract(body, '$."' || k || '"') AS v FROM top_entries
+  WHERE json_type(body, '$."' || k || '"') = 'ARRAY'),
+areas AS (
+  SELECT json_extract(v, '$[' || i || ']') AS area
+  FROM area_lists, range(CAST(json_array_length(v) AS BIGINT)) t(i)),
+ops AS (
+  SELECT json_extract(area, '$.e[' || j || ']') AS op
+  FROM areas, range(CAST(json_array_length(area, '$.e') AS BIGINT)) t(j)
+  WHERE json_type(area, '$.e') = 'ARRAY'),
+entries AS (
+  SELECT DISTINCT
+    CASE WHEN json_type(op, '$.a') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(op, '$.a') AS INTEGER) END AS a,
+    CASE WHEN json_type(op, '$.c') IN ('BIGINT', 'UBIGINT') THEN CAST(json_extract(op, '$.c') AS INTEGER) END AS c,
+    replace(replace(replace(replace(replace(strip_accents(json_extract_string(op, '$.n')),
+      'ß', 'ss'), 'æ', 'ae'), 'Æ', 'AE'), 'ø', 'o'), 'Ø', 'O') AS n
+  FROM ops),
+responses AS (
+  SELECT response_id, any_value(company_reference_code) AS code, any_value(fetched_at) AS fetched_at,
+         any_value(body) AS body
+  FROM garage_snapshots GROUP BY response_id),
+lines AS (
+  SELECT r.response_id, json_extract(r.body, '$.l[' || i || ']') AS x
+  FROM responses r, range(CAST(json_array_length(r.body, '$.l') AS BIGINT)) t(i)
+  WHERE r.body IS NOT NULL AND json_valid(r.body) AND json_type(r.body) = 'OBJECT'
+    AND json_type(r.body, '$.l') = 'ARRAY'),
+per_response AS (
+  SELECT r.response_id, r.code, date_trunc('minute', r.fetched_at) AS ts,
+         coalesce(sum(CASE WHEN json_type(l.x, '$.vs') = 'ARRAY' THEN json_array_length(l.x, '$.vs') ELSE 0 END), 0) AS n
+  FROM responses r LEFT JOIN lines l ON l.response_id = r.response_id GROUP BY 1, 2, 3),
+counts AS (
+  SELECT code, ts, sum(n) AS total FROM per_response GROUP BY 1, 2 HAVING sum(n) > 0),
+stopped AS (
+  SELECT e.a AS code_area_operation, e.c AS company_reference_code, e.n AS company_name,
+         CAST(counts.total AS BIGINT) AS total_stopped_buses, counts.ts AS timestamp
+  FROM counts JOIN entries e ON e.c = counts.code)"""
+
+PARKED_COUNTS_SQL = _GARAGE_COUNTS + """
+SELECT * FROM stopped"""
+
+OPERATOR_AREAS_SQL = _GARAGE_COUNTS + """
+SELECT company_reference_code, company_name, total_stopped_buses, timestamp, list_sort(list(code_area_operation)) AS areas
+FROM stopped GROUP BY 1, 2, 3, 4"""
+
+OPERATOR_AREAS_TEXT_SQL = _GARAGE_COUNTS + """
+SELECT company_reference_code, company_name, total_stopped_buses, timestamp,
+       '[' || array_to_string(list_sort(list(code_area_operation)), ', ') || ']' AS areas_text
+FROM stopped GROUP BY 1, 2, 3, 4"""
+
+GARAGE_MODEL_SQL = _GARAGE_COUNTS + """
+, latest AS (SELECT * FROM stopped WHERE timestamp = (SELECT max(timestamp) FROM stopped))
+SELECT l.company_name,
+       string_agg(CAST(l.code_area_operation AS VARCHAR), ',' ORDER BY l.code_area_operation, g.region_name, g.region_color) AS agg_code_company_code,
+       string_agg(g.region_name, ',' ORDER BY l.code_area_operation, g.region_name, g.region_color) AS agg_region_name,
+       string_agg(g.region_color, ',' ORDER BY l.code_area_operation, g.region_name, g.region_color) AS agg_region_color,
+       l.total_stopped_buses, l.timestamp
+FROM latest l JOIN fleet_regions g ON g.region_id = l.code_area_operation
+GROUP BY l.company_name, l.total_stopped_buses, l.timestamp"""
+
+RESPONSE_ENTRIES_SQL = _GARAGE_COUNTS + """
+SELECT r.response_id, r.fetched_at, e.a AS code_area_operation, e.c AS company_reference_code, e.n AS company_name
+FROM responses r JOIN entries e ON e.c = r.code"""
+
+PARKED_BY_REGION_SQL = _GARAGE_COUNTS + """
+, per_operator AS (
+  SELECT s.timestamp, g.region_id, g.region_name, s.company_reference_code, max(s.total_stopped_buses) AS total
+  FROM stopped s JOIN fleet_regions g ON g.region_id = s.code_area_operation GROUP BY 1, 2, 3, 4)
+SELECT timestamp, region_id, region_name, count(*) AS operators, sum(total) AS parked_buses FROM per_operator GROUP BY 1, 2, 3"""
