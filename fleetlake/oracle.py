@@ -6,7 +6,7 @@ names and is kept beside its job; tests compare the job's output with it.
 
 from __future__ import annotations
 
-from fleetlake.plans import catalog, garage, positions, quality, running
+from fleetlake.plans import catalog, garage, lake, positions, quality, running
 
 
 def oracle_queries() -> dict[str, str]:
@@ -42,6 +42,11 @@ def oracle_queries() -> dict[str, str]:
         "garage_region_rollup": garage.GARAGE_MODEL_SQL,
         "garage_company_attach": garage.RESPONSE_ENTRIES_SQL,
         "garage_region_totals": garage.PARKED_BY_REGION_SQL,
+        "position_vehicles_flatten": positions.RUNNING_VEHICLES_SQL,
+        "feed_count_consistency": positions.COUNT_MISMATCH_SQL,
+        "garage_lines_normalize": garage.NORMALISED_LINES_SQL,
+        "html_field_extract": catalog.PAGE_FIELDS_SQL,
+        "payload_scan": lake.LANDED_RESPONSES_SQL,
         "check_not_null": quality.LAKE_NULLS_SQL,
         "check_accepted_values": quality.UNKNOWN_COLORS_SQL,
     }

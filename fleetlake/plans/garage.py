@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators import garage as g
 from fleetlake.operators import running
+from fleetlake.plans.json_sql import fold_sql, json_int, json_size, json_text
 from fleetlake.plans.running import running_buses_current
 from fleetlake.sources import tables as t
 
@@ -151,3 +152,14 @@ PARKED_BY_REGION_SQL = _GARAGE_COUNTS + """
   SELECT s.timestamp, g.region_id, g.region_name, s.company_reference_code, max(s.total_stopped_buses) AS total
   FROM stopped s JOIN fleet_regions g ON g.region_id = s.code_area_operation GROUP BY 1, 2, 3, 4)
 SELECT timestamp, region_id, region_name, count(*) AS operators, sum(total) AS parked_buses FROM per_operator GROUP BY 1, 2, 3"""
+
+NORMALISED_LINES_SQL = _GARAGE_COUNTS + f""",
+positioned AS (
+  SELECT r.response_id, CAST(i AS INTEGER) AS position, json_extract(r.body, '$.l[' || i || ']') AS x
+  FROM responses r, range(CAST(json_array_length(r.body, '$.l') AS BIGINT)) t(i)
+  WHERE r.body IS NOT NULL AND json_valid(r.body) AND json_type(r.body) = 'OBJECT'
+    AND json_type(r.body, '$.l') = 'ARRAY')
+SELECT response_id, position, {json_text('x', 'c')} AS c, {json_int('x', 'cl')} AS cl, {json_int('x', 'sl')} AS sl,
+       {fold_sql(json_text('x', 'lt0'))} AS lt0, {fold_sql(json_text('x', 'lt1'))} AS lt1, 1 AS qv,
+       {json_size('x', 'vs')} AS vehicles
+FROM positioned"""

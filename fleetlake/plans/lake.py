@@ -212,3 +212,11 @@ def lake_hour_backfill(spark: SparkSession, root: str, as_of=None, zone: str = F
     target = lake_root or scratch_path(spark, "lake")
     files.write_hour_lake(rows, target, fmt="parquet", mode="overwrite")
     return files.read_hour_lake(spark, target, fmt="parquet", as_of=as_of)
+
+
+# Reference SQL (DuckDB dialect) over the landed tables.
+
+LANDED_RESPONSES_SQL = """
+SELECT 'position' AS source, snapshot_id AS response_id, fetched_at, body FROM position_snapshots
+UNION ALL SELECT 'garage', response_id, fetched_at, body FROM garage_snapshots
+UNION ALL SELECT 'directory', response_id, fetched_at, body FROM operator_directory"""
