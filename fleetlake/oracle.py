@@ -47,6 +47,9 @@ def oracle_queries() -> dict[str, str]:
         "garage_lines_normalize": garage.NORMALISED_LINES_SQL,
         "html_field_extract": catalog.PAGE_FIELDS_SQL,
         "payload_scan": lake.LANDED_RESPONSES_SQL,
+        "company_directory_flatten": garage.DIRECTORY_ENTRIES_SQL,
+        "garage_vehicles_flatten": garage.PARKED_VEHICLES_SQL,
+        "vehicle_last_position": positions.LATEST_VEHICLE_FIX_SQL,
         "check_not_null": quality.LAKE_NULLS_SQL,
         "check_accepted_values": quality.UNKNOWN_COLORS_SQL,
     }

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators import garage as g
 from fleetlake.operators import running
-from fleetlake.plans.json_sql import fold_sql, json_int, json_size, json_text
+from fleetlake.plans.json_sql import fold_sql, json_bool, json_double, json_int, json_size, json_text
 from fleetlake.plans.running import running_buses_current
 from fleetlake.sources import tables as t
 
@@ -163,3 +163,39 @@ SELECT response_id, position, {json_text('x', 'c')} AS c, {json_int('x', 'cl')}
        {fold_sql(json_text('x', 'lt0'))} AS lt0, {fold_sql(json_text('x', 'lt1'))} AS lt1, 1 AS qv,
        {json_size('x', 'vs')} AS vehicles
 FROM positioned"""
+
+DIRECTORY_ENTRIES_SQL = f"""
+WITH docs AS (
+  SELECT response_id, body FROM operator_directory
+  WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT'),
+top_entries AS (SELECT response_id, body, unnest(json_keys(body)) AS k FROM docs),
+area_lists AS (
+  SELECT response_id, json_extract(body, '$."' || k || '"') AS v FROM top_entries
+  WHERE json_type(body, '$."' || k || '"') = 'ARRAY'),
+areas AS (
+  SELECT response_id, json_extract(v, '$[' || i || ']') AS area
+  FROM area_lists, range(CAST(json_array_length(v) AS BIGINT)) t(i)),
+ops AS (
+  SELECT response_id, json_extract(area, '$.e[' || j || ']') AS op
+  FROM areas, range(CAST(json_array_length(area, '$.e') AS BIGINT)) t(j)
+  WHERE json_type(area, '$.e') = 'ARRAY')
+SELECT response_id, {json_int('op', 'a')} AS code_area_operation, {json_int('op', 'c')} AS company_reference_code,
+       {fold_sql(json_text('op', 'n'))} AS company_name
+FROM ops"""
+
+PARKED_VEHICLES_SQL = _GARAGE_COUNTS + f""",
+g_lines AS (
+  SELECT r.code, json_extract(r.body, '$.l[' || i || ']') AS x
+  FROM responses r, range(CAST(json_array_length(r.body, '$.l') AS BIGINT)) t(i)
+  WHERE r.body IS NOT NULL AND json_valid(r.body) AND json_type(r.body) = 'OBJECT'
+    AND json_type(r.body, '$.l') = 'ARRAY'),
+g_vehicles AS (
+  SELECT code, x, json_extract(x, '$.vs[' || j || ']') AS v
+  FROM g_lines, range(CAST(json_array_length(x, '$.vs') AS BIGINT)) t(j) WHERE json_type(x, '$.vs') = 'ARRAY')
+SELECT {json_text('x', 'c')} AS c, {json_int('x', 'cl')} AS cl, {json_int('x', 'sl')} AS sl,
+       {fold_sql(json_text('x', 'lt0'))} AS lt0, {fold_sql(json_text('x', 'lt1'))} AS lt1, 1 AS qv,
+       {json_text('v', 'p')} AS p, {json_bool('v', 'a')} AS a, {json_text('v', 'ta')} AS ta,
+       {json_double('v', 'py')} AS py, {json_double('v', 'px')} AS px,
+       {json_text('v', 'sv')} AS sv, {json_text('v', 'is')} AS "is",
+       e.a AS code_area_operation, e.c AS company_reference_code, e.n AS company_name
+FROM g_vehicles JOIN entries e ON e.c = g_vehicles.code"""
