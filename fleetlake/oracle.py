@@ -6,7 +6,7 @@ names and is kept beside its job; tests compare the job's output with it.
 
 from __future__ import annotations
 
-from fleetlake.plans import catalog, garage, lake, positions, quality, running
+from fleetlake.plans import catalog, garage, lake, positions, quality, running, streams
 
 
 def oracle_queries() -> dict[str, str]:
@@ -50,6 +50,25 @@ def oracle_queries() -> dict[str, str]:
         "company_directory_flatten": garage.DIRECTORY_ENTRIES_SQL,
         "garage_vehicles_flatten": garage.PARKED_VEHICLES_SQL,
         "vehicle_last_position": positions.LATEST_VEHICLE_FIX_SQL,
+        "running_model_quality": quality.RUNNING_QUALITY_SQL,
+        "garage_model_quality": quality.GARAGE_QUALITY_SQL,
+        "quality_report": quality.QUALITY_REPORT_SQL,
+        "model_materialize": running.LATEST_MODEL_SQL,
+        "external_table_refresh": lake.LAKE_ROWS_SQL,
+        "hour_partition_scan": lake.CURRENT_HOUR_ROWS_SQL,
+        "serving_view_refresh": lake.CURRENT_HOUR_MODEL_SQL,
+        "dimension_csv_scan": lake.CATALOG_ROWS_SQL,
+        "catalog_csv_append": lake.CATALOG_ROWS_SQL,
+        "alias_json_scan": lake.ALIAS_ROWS_SQL,
+        "message_stream_source": streams.MESSAGE_RECORDS_SQL,
+        "message_stream_sink": streams.MESSAGE_KEY_VALUES_SQL,
+        "hourly_lake_sink": streams.RELANDED_LAKE_SQL,
+        "stream_window_count": streams.WINDOW_COUNTS_SQL,
+        "stream_tumbling_count": garage.PARKED_COUNTS_SQL,
+        "garage_parked_counts": garage.PARKED_COUNTS_SQL,
+        "garage_buses_pipeline": garage.PARKED_COUNTS_SQL,
+        "aggregate_lake_sink": garage.PARKED_COUNTS_SQL,
+        "stream_batch_rollup": garage.OPERATOR_AREAS_SQL,
         "check_not_null": quality.LAKE_NULLS_SQL,
         "check_accepted_values": quality.UNKNOWN_COLORS_SQL,
     }

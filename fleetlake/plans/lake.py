@@ -220,3 +220,22 @@ LANDED_RESPONSES_SQL = """
 SELECT 'position' AS source, snapshot_id AS response_id, fetched_at, body FROM position_snapshots
 UNION ALL SELECT 'garage', response_id, fetched_at, body FROM garage_snapshots
 UNION ALL SELECT 'directory', response_id, fetched_at, body FROM operator_directory"""
+
+LAKE_ROWS_SQL = "SELECT * FROM running_counts"
+
+CATALOG_ROWS_SQL = "SELECT line_sign_name, line_number, company_name, region_id FROM line_catalog"
+
+ALIAS_ROWS_SQL = "SELECT id, fix FROM company_aliases"
+
+_CURRENT_HOUR = "year || month || day || hour = (SELECT max(year || month || day || hour) FROM running_counts)"
+
+CURRENT_HOUR_ROWS_SQL = f"SELECT * FROM running_counts WHERE {_CURRENT_HOUR}"
+
+CURRENT_HOUR_MODEL_SQL = f"""
+WITH hour_rows AS (SELECT * FROM running_counts WHERE {_CURRENT_HOUR})
+SELECT r.line_name, r.line_number, c.company_name, c.region_id, g.region_name, g.region_color,
+       r.qtd_running_buses, r.timestamp
+FROM hour_rows r
+JOIN line_catalog c ON c.line_sign_name = r.line_name AND c.line_number = r.line_number
+JOIN fleet_regions g ON g.region_id = c.region_id
+WHERE r.timestamp = (SELECT max(timestamp) FROM hour_rows)"""

@@ -231,3 +231,22 @@ def console_sink(spark: SparkSession, root: str) -> DataFrame:
     run_to_completion(start_console(totals, "complete", AVAILABLE_NOW, f"{work}/checkpoint"))
     return t.running_counts(spark, root).groupBy("line_name", "line_number").agg(
         F.count(F.lit(1)).alias("rows"), F.sum("qtd_running_buses").alias("buses"))
+
+
+# Reference SQL (DuckDB dialect) over the landed tables.
+
+MESSAGE_RECORDS_SQL = "SELECT key, value, topic, \"partition\", \"offset\", timestamp, timestampType FROM position_messages"
+
+MESSAGE_KEY_VALUES_SQL = "SELECT key, value FROM position_messages"
+
+RELANDED_LAKE_SQL = """
+SELECT line_name, line_number, qtd_running_buses, timestamp, strftime(timestamp, '%Y') AS year,
+       strftime(timestamp, '%m') AS month, strftime(timestamp, '%d') AS day, strftime(timestamp, '%H') AS hour
+FROM running_counts"""
+
+WINDOW_COUNTS_SQL = """
+SELECT time_bucket(INTERVAL 2 MINUTE, timestamp) AS window_start,
+       time_bucket(INTERVAL 2 MINUTE, timestamp) + INTERVAL 2 MINUTE AS window_end,
+       line_name, line_number, count(*) AS rows, sum(qtd_running_buses) AS buses
+FROM running_counts WHERE line_name IS NOT NULL AND line_number IS NOT NULL
+GROUP BY 1, 2, 3, 4"""
