@@ -111,7 +111,7 @@ lines AS (
   WHERE r.body IS NOT NULL AND json_valid(r.body) AND json_type(r.body) = 'OBJECT'
     AND json_type(r.body, '$.l') = 'ARRAY'),
 per_response AS (
-  SELECT r.response_id, r.code, date_trunc('minute', r.fetched_at) AS ts,
+  SELECT r.response_id, r.code, timezone('UTC', date_trunc('minute', r.fetched_at)) AS ts,
          coalesce(sum(CASE WHEN json_type(l.x, '$.vs') = 'ARRAY' THEN json_array_length(l.x, '$.vs') ELSE 0 END), 0) AS n
   FROM responses r LEFT JOIN lines l ON l.response_id = r.response_id GROUP BY 1, 2, 3),
 counts AS (
@@ -144,7 +144,7 @@ FROM latest l JOIN fleet_regions g ON g.region_id = l.code_area_operation
 GROUP BY l.company_name, l.total_stopped_buses, l.timestamp"""
 
 RESPONSE_ENTRIES_SQL = _GARAGE_COUNTS + """
-SELECT r.response_id, r.fetched_at, e.a AS code_area_operation, e.c AS company_reference_code, e.n AS company_name
+SELECT r.response_id, timezone('UTC', r.fetched_at) AS fetched_at, e.a AS code_area_operation, e.c AS company_reference_code, e.n AS company_name
 FROM responses r JOIN entries e ON e.c = r.code"""
 
 PARKED_BY_REGION_SQL = _GARAGE_COUNTS + """

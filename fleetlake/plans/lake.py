@@ -217,9 +217,10 @@ def lake_hour_backfill(spark: SparkSession, root: str, as_of=None, zone: str = F
 # Reference SQL (DuckDB dialect) over the landed tables.
 
 LANDED_RESPONSES_SQL = """
-SELECT 'position' AS source, snapshot_id AS response_id, fetched_at, body FROM position_snapshots
-UNION ALL SELECT 'garage', response_id, fetched_at, body FROM garage_snapshots
-UNION ALL SELECT 'directory', response_id, fetched_at, body FROM operator_directory"""
+SELECT 'position' AS source, snapshot_id AS response_id, timezone('UTC', fetched_at) AS fetched_at, body
+FROM position_snapshots
+UNION ALL SELECT 'garage', response_id, timezone('UTC', fetched_at), body FROM garage_snapshots
+UNION ALL SELECT 'directory', response_id, timezone('UTC', fetched_at), body FROM operator_directory"""
 
 LAKE_ROWS_SQL = "SELECT * FROM running_counts"
 

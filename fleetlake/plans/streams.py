@@ -235,7 +235,9 @@ def console_sink(spark: SparkSession, root: str) -> DataFrame:
 
 # Reference SQL (DuckDB dialect) over the landed tables.
 
-MESSAGE_RECORDS_SQL = "SELECT key, value, topic, \"partition\", \"offset\", timestamp, timestampType FROM position_messages"
+MESSAGE_RECORDS_SQL = """
+SELECT key, value, topic, "partition", "offset", timezone('UTC', timestamp) AS timestamp, timestampType
+FROM position_messages"""
 
 MESSAGE_KEY_VALUES_SQL = "SELECT key, value FROM position_messages"
 
