@@ -6,7 +6,7 @@ names and is kept beside its job; tests compare the job's output with it.
 
 from __future__ import annotations
 
-from fleetlake.plans import catalog, garage, lake, positions, quality, running, streams
+from fleetlake.plans import catalog, garage, lake, messages, positions, quality, running, streams
 
 
 def oracle_queries() -> dict[str, str]:
@@ -69,6 +69,11 @@ def oracle_queries() -> dict[str, str]:
         "garage_buses_pipeline": garage.PARKED_COUNTS_SQL,
         "aggregate_lake_sink": garage.PARKED_COUNTS_SQL,
         "stream_batch_rollup": garage.OPERATOR_AREAS_SQL,
+        "message_decode": messages.DECODED_MESSAGES_SQL,
+        "running_message_parse": messages.PARSED_MESSAGES_SQL,
+        "local_time_shift": messages.LOCAL_TIMES_SQL,
+        "message_validity_summary": messages.HOURLY_VALIDITY_SQL,
+        "lake_hour_backfill": messages.LATEST_HOUR_BACKFILL_SQL,
         "check_not_null": quality.LAKE_NULLS_SQL,
         "check_accepted_values": quality.UNKNOWN_COLORS_SQL,
     }
