@@ -74,6 +74,13 @@ def oracle_queries() -> dict[str, str]:
         "local_time_shift": messages.LOCAL_TIMES_SQL,
         "message_validity_summary": messages.HOURLY_VALIDITY_SQL,
         "lake_hour_backfill": messages.LATEST_HOUR_BACKFILL_SQL,
+        "delimited_line_parse": catalog.LINE_LIST_FIELDS_SQL,
+        "catalog_unresolved_lines": catalog.UNRESOLVED_LINES_SQL,
+        "page_lookup_fallback": catalog.PAGE_RESOLUTION_SQL,
+        "line_catalog_build": catalog.FRESH_CATALOG_SQL,
+        "line_catalog_build_live": catalog.FRESH_LIVE_CATALOG_SQL,
+        "catalog_union": catalog.CATALOG_UNION_SQL,
+        "catalog_merge": catalog.CATALOG_MERGE_SQL,
         "check_not_null": quality.LAKE_NULLS_SQL,
         "check_accepted_values": quality.UNKNOWN_COLORS_SQL,
     }
