@@ -81,6 +81,9 @@ def oracle_queries() -> dict[str, str]:
         "line_catalog_build_live": catalog.FRESH_LIVE_CATALOG_SQL,
         "catalog_union": catalog.CATALOG_UNION_SQL,
         "catalog_merge": catalog.CATALOG_MERGE_SQL,
+        "alias_chain_resolve": catalog.ALIAS_CHAINS_SQL,
+        "console_sink": streams.LINE_TOTALS_SQL,
+        "operator_fleet_status": garage.FLEET_STATUS_SQL,
         "check_not_null": quality.LAKE_NULLS_SQL,
         "check_accepted_values": quality.UNKNOWN_COLORS_SQL,
     }

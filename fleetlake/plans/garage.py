@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlake.operators import garage as g
 from fleetlake.operators import running
 from fleetlake.plans.json_sql import fold_sql, json_bool, json_double, json_int, json_size, json_text
+from fleetlake.plans import running as running_sql
 from fleetlake.plans.running import running_buses_current
 from fleetlake.sources import tables as t
 
@@ -199,3 +200,17 @@ SELECT {json_text('x', 'c')} AS c, {json_int('x', 'cl')} AS cl, {json_int('x', '
        {json_text('v', 'sv')} AS sv, {json_text('v', 'is')} AS "is",
        e.a AS code_area_operation, e.c AS company_reference_code, e.n AS company_name
 FROM g_vehicles JOIN entries e ON e.c = g_vehicles.code"""
+
+FLEET_STATUS_SQL = f"""
+WITH model AS ({running_sql.LATEST_MODEL_SQL}),
+garage_model AS ({GARAGE_MODEL_SQL}),
+r AS (
+  SELECT company_name, count(DISTINCT line_name || chr(1) || CAST(line_number AS VARCHAR)) AS running_lines,
+         sum(qtd_running_buses) AS running_buses, max(timestamp) AS running_at
+  FROM model GROUP BY 1),
+p AS (
+  SELECT lower(company_name) AS company_name, sum(total_stopped_buses) AS parked_buses, max(timestamp) AS parked_at
+  FROM garage_model GROUP BY 1)
+SELECT coalesce(r.company_name, p.company_name) AS company_name, coalesce(r.running_lines, 0) AS running_lines,
+       r.running_buses, r.running_at, p.parked_buses, p.parked_at
+FROM r FULL OUTER JOIN p ON r.company_name = p.company_name"""

@@ -252,3 +252,7 @@ SELECT time_bucket(INTERVAL 2 MINUTE, timestamp) AS window_start,
        line_name, line_number, count(*) AS rows, sum(qtd_running_buses) AS buses
 FROM running_counts WHERE line_name IS NOT NULL AND line_number IS NOT NULL
 GROUP BY 1, 2, 3, 4"""
+
+LINE_TOTALS_SQL = """
+SELECT line_name, line_number, count(*) AS rows, sum(qtd_running_buses) AS buses
+FROM running_counts GROUP BY 1, 2"""
