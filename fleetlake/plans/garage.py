@@ -214,3 +214,12 @@ p AS (
 SELECT coalesce(r.company_name, p.company_name) AS company_name, coalesce(r.running_lines, 0) AS running_lines,
        r.running_buses, r.running_at, p.parked_buses, p.parked_at
 FROM r FULL OUTER JOIN p ON r.company_name = p.company_name"""
+
+# Append mode emits a snapshot's counts once the watermark (the latest snapshot
+# of any published message, minus two minutes) has reached it.
+WATERMARKED_COUNTS_SQL = _GARAGE_COUNTS + """,
+published AS (
+  SELECT timezone('UTC', date_trunc('minute', r.fetched_at)) AS ts
+  FROM responses r JOIN entries e ON e.c = r.code
+  WHERE r.body IS NOT NULL AND json_valid(r.body) AND json_type(r.body) = 'OBJECT')
+SELECT * FROM stopped WHERE timestamp <= (SELECT max(ts) FROM published) - INTERVAL 2 MINUTE"""
