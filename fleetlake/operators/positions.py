@@ -111,3 +111,23 @@ def name_normalize(names: DataFrame) -> DataFrame:
 def vehicles_listed(line) -> F.Column:
     """Number of vehicle entries of a line element; a missing list counts 0."""
     return F.when(line["vs"].isNull(), F.lit(0)).otherwise(F.size(line["vs"]))
+
+
+def vehicle_fix_age(snapshots: DataFrame, stale_seconds: float = 300.0) -> DataFrame:
+    """Per position response: how old its vehicles' reported fixes are when polled.
+
+    Age is the response's ``fetched_at`` minus the vehicle's fix time ``ta``.
+    A feed whose fixes lag the poll by minutes shows stale positions on the
+    dashboard.  Unreadable or missing fix times are counted, not aged.
+    """
+    v = position_vehicles_flatten(snapshots)
+    ta = F.col("ta").try_cast("timestamp")
+    age = (F.unix_micros(F.col("fetched_at")) - F.unix_micros(ta)) / F.lit(1_000_000.0)
+    rows = v.select("snapshot_id", "fetched_at", ta.isNull().alias("_unreadable"), age.alias("_age"))
+    return rows.groupBy("snapshot_id", "fetched_at").agg(
+        F.count(F.lit(1)).alias("fixes"),
+        F.count_if("_unreadable").alias("unreadable_fixes"),
+        F.count_if(F.col("_age") > F.lit(stale_seconds)).alias("stale_fixes"),
+        F.max("_age").alias("max_age_seconds"),
+        F.avg("_age").alias("mean_age_seconds"),
+    )

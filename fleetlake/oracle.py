@@ -85,6 +85,7 @@ def oracle_queries() -> dict[str, str]:
         "console_sink": streams.LINE_TOTALS_SQL,
         "operator_fleet_status": garage.FLEET_STATUS_SQL,
         "stream_watermark": garage.WATERMARKED_COUNTS_SQL,
+        "vehicle_fix_age": positions.FIX_AGE_SQL,
         "check_not_null": quality.LAKE_NULLS_SQL,
         "check_accepted_values": quality.UNKNOWN_COLORS_SQL,
     }
