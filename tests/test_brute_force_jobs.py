@@ -13,6 +13,7 @@ from fleetlake.plans import messages as message_jobs
 from fleetlake.plans import positions as position_jobs
 from fleetlake.plans import quality as quality_jobs
 from fleetlake.plans import running as running_jobs
+from fleetlake.plans import streams
 from fleetlake.sources import tables as t
 from tests import brute_force as ref
 from tests.conftest import assert_same_rows, data_root
@@ -206,3 +207,46 @@ def test_message_batch_publish_keys_follow_model_order(spark):
         doc = decoded[i]
         assert [doc[c] for c in cols[:-1]] == list(row[:-1])
         assert doc["timestamp"] == row[-1].strftime("%Y-%m-%dT%H:%M:%S.%f")
+
+
+def _as_plain(v):
+    if hasattr(v, "asDict"):
+        return {k: _as_plain(x) for k, x in v.asDict().items()}
+    if isinstance(v, list):
+        return [_as_plain(x) for x in v]
+    return v
+
+
+@pytest.mark.parametrize("sf", ["odd", "sf0.01"])
+def test_garage_message_parse(spark, sf):
+    root = data_root(sf)
+    line_fields = {"c": _text, "cl": _int, "sl": _int, "lt0": _text, "lt1": _text, "qv": _int}
+    vehicle_fields = {"p": _text, "a": lambda v: v if isinstance(v, bool) else None, "ta": _text,
+                      "py": _float, "px": _float, "sv": _text, "is": _text}
+    want = []
+    for r in _rows(t.garage_snapshots(spark, root)):
+        doc = ref.loads_object(r["body"])
+        if doc is None:
+            want.append((r["response_id"], None, None))
+            continue
+        lines = None
+        if isinstance(doc.get("l"), list):
+            lines = []
+            for x in doc["l"]:
+                line = {k: f(x.get(k)) for k, f in line_fields.items()}
+                vs = x.get("vs")
+                line["vs"] = None if not isinstance(vs, list) else [
+                    {k: f(v.get(k)) for k, f in vehicle_fields.items()} for v in vs]
+                lines.append(line)
+        want.append((r["response_id"], _text(doc.get("hr")), lines))
+    got = [(x.response_id, x.hr, _as_plain(x.l)) for x in garage_jobs.garage_message_parse(spark, root).collect()]
+    key = lambda row: json.dumps(row, sort_keys=True, default=str)
+    assert sorted(map(key, got)) == sorted(map(key, want))
+
+
+def test_output_modes_relate_as_expected(spark):
+    got = {x.mode: x for x in streams.stream_output_modes(spark, data_root("sf0.01")).collect()}
+    assert set(got) == {"append", "update", "complete"}
+    assert got["update"].windows == got["complete"].windows
+    assert got["append"].windows <= got["update"].windows
+    assert got["append"].rows_emitted <= got["update"].rows_emitted <= got["complete"].rows_emitted
