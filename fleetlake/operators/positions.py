@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from fleetlake.functions.messages import encode_twice, ordinal_key
 from fleetlake.functions.text import fold_accents
+from fleetlake.functions.time import local_wall_clock
 from fleetlake.schemas import POSITION_BODY
 
 
@@ -131,3 +132,22 @@ def vehicle_fix_age(snapshots: DataFrame, stale_seconds: float = 300.0) -> DataF
         F.max("_age").alias("max_age_seconds"),
         F.avg("_age").alias("mean_age_seconds"),
     )
+
+
+def vehicle_activity_by_line(snapshots: DataFrame, zone: str, session_zone: str) -> DataFrame:
+    """Per line sign and local hour: distinct vehicles seen, vehicle reports and responses.
+
+    Exact distinct counts come from grouping on (sign, hour, vehicle) first,
+    so each task pre-combines repeated reports of one vehicle before the
+    shuffle and no group ever holds more than one row per vehicle.
+    """
+    v = position_vehicles_flatten(snapshots).select(
+        "c", "p", "snapshot_id",
+        F.date_trunc("hour", local_wall_clock("fetched_at", zone, session_zone)).alias("hour_start"))
+    per_vehicle = v.groupBy("c", "hour_start", "p").agg(F.count(F.lit(1)).alias("_reports"))
+    vehicles = per_vehicle.groupBy("c", "hour_start").agg(
+        F.count("p").alias("vehicles"), F.sum("_reports").alias("reports"))
+    responses = v.select("c", "hour_start", "snapshot_id").distinct().groupBy("c", "hour_start").agg(
+        F.count(F.lit(1)).alias("responses"))
+    return vehicles.join(responses, ["c", "hour_start"]).select(
+        "c", F.col("hour_start").cast("timestamp_ntz").alias("hour_start"), "vehicles", "reports", "responses")

@@ -86,6 +86,7 @@ def oracle_queries() -> dict[str, str]:
         "operator_fleet_status": garage.FLEET_STATUS_SQL,
         "stream_watermark": garage.WATERMARKED_COUNTS_SQL,
         "vehicle_fix_age": positions.FIX_AGE_SQL,
+        "vehicle_activity_by_line": positions.LINE_VEHICLE_ACTIVITY_SQL,
         "check_not_null": quality.LAKE_NULLS_SQL,
         "check_accepted_values": quality.UNKNOWN_COLORS_SQL,
     }
