@@ -1,15 +1,18 @@
 """Column functions: accent folding, local time, encoding round trips."""
 
+import tempfile
 from datetime import datetime
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from fleetlake.__main__ import main
 from fleetlake.functions.text import fold_accents, fold_accents_lower
 from fleetlake.functions.time import hour_folders, local_wall_clock
 from fleetlake.session import cluster_conf
 from tests import brute_force as ref
+from tests.conftest import data_root
 
 
 def test_fold_examples(spark):
@@ -59,3 +62,13 @@ def test_job_registry_covers_the_plans():
                  "serving_view_refresh", "running_buses_ingest", "hourly_snapshot_coverage"]:
         assert name in jobs
     assert "latest_folder" not in jobs
+
+
+def test_command_line_lists_and_runs_jobs(spark, capsys):
+    assert main(["list"]) == 0
+    listed = capsys.readouterr().out
+    assert "running_buses_current" in listed and "quality_report" in listed
+    out = tempfile.mkdtemp(prefix="run-cli-") + "/totals"
+    assert main(["run", "company_running_totals", "--root", data_root("sf0.01"), "--output", out,
+                 "--format", "json"]) == 0
+    assert spark.read.json(out).count() == spark.read.json(out).select("company_name").distinct().count() > 0
