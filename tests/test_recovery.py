@@ -7,8 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fleetlake.plans.streams import ingest_topic
+from fleetlake.session import FLEET_ZONE
 from fleetlake.sinks.files import read_hour_lake
 from fleetlake.sources import tables as t
+from fleetlake.sources.messages import message_stream
+from fleetlake.streaming.ingest import start_running_ingest
 from fleetlake.streaming.sinks import batch_folder_writer, latest_per_key
 from tests.conftest import data_root
 
@@ -73,3 +76,19 @@ def test_a_stream_without_batches_reads_back_empty(spark):
     missing = tempfile.mkdtemp(prefix="run-none-") + "/never-written"
     schema = T.StructType([T.StructField("key", T.StringType()), T.StructField("total", T.LongType())])
     assert latest_per_key(spark, missing, ["key"], ["total"], empty_schema=schema).count() == 0
+
+
+def test_ingest_on_a_processing_time_trigger(spark):
+    root = data_root("odd")
+    work = tempfile.mkdtemp(prefix="run-trigger-")
+    t.position_messages(spark, root).coalesce(1).write.parquet(f"{work}/topic")
+    stream = message_stream(spark, path=f"{work}/topic")
+    q = start_running_ingest(stream, f"{work}/lake", f"{work}/checkpoint", zone=FLEET_ZONE, session_zone="UTC",
+                             trigger={"processingTime": "1 second"})
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    landed = read_hour_lake(spark, f"{work}/lake")
+    assert landed.count() == t.position_messages(spark, root).count()
+    assert landed.select("timestamp").distinct().count() == 1
