@@ -10,16 +10,35 @@ def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def local_wall_clock(instant: Column | str, zone: str, session_zone: str) -> Column:
+EPOCH_NTZ = "1970-01-01 00:00:00"
+
+
+def utc_wall_clock(instant: Column | str) -> Column:
+    """An instant as UTC wall-clock time (``timestamp_ntz``), whatever the session time zone."""
+    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), F.to_timestamp_ntz(F.lit(EPOCH_NTZ)))
+
+
+def wall_clock_instant(wall_clock: Column | str) -> Column:
+    """A ``timestamp_ntz`` read as if it were UTC, as an instant: the inverse of ``utc_wall_clock``.
+
+    Watermarks and windows need instants; this keeps wall-clock arithmetic
+    free of the session time zone and its daylight-saving gaps.
+    """
+    w = _col(wall_clock)
+    return F.make_timestamp(F.year(w), F.month(w), F.dayofmonth(w), F.hour(w), F.minute(w),
+                            F.date_part(F.lit("SECOND"), w), F.lit("UTC"))
+
+
+def local_wall_clock(instant: Column | str, zone: str, session_zone: str | None = None) -> Column:
     """An instant as wall-clock time in ``zone``, typed ``timestamp_ntz``.
 
-    ``session_zone`` must be the session time zone: the instant is first read
-    as wall-clock time there and then moved to ``zone`` with that zone's
-    rules.  A UTC session has no ambiguous hours, so it is the recommended
-    setting; when ``zone`` leaves daylight saving two instants share one
-    local time, so use the instant, not this value, to find the latest row.
+    The instant is rendered in UTC without consulting the session time zone
+    and then moved to ``zone`` with that zone's rules.  When ``zone`` leaves
+    daylight saving two instants share one local time, so use the instant,
+    not this value, to find the latest row.  ``session_zone`` is accepted for
+    callers that pass it and plays no part.
     """
-    return F.convert_timezone(F.lit(session_zone), F.lit(zone), _col(instant).cast("timestamp_ntz"))
+    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_clock(instant))
 
 
 def hour_folders(local_ts: Column | str) -> list[Column]:

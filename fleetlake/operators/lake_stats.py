@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions.time import hour_folders
+from fleetlake.functions.time import hour_folders, wall_clock_instant
 from fleetlake.schemas import HOUR_FOLDERS, RUNNING_LAKE
 
 KEYS = ["line_name", "line_number"]
@@ -97,7 +97,8 @@ def snapshot_gaps(lake: DataFrame, min_gap_seconds: float = 300.0) -> DataFrame:
               .select("gap_start", F.col("_first").alias("gap_end"))
               .where(F.col("gap_start").isNotNull()))
     pairs = inside.unionByName(across)
-    seconds = F.timestamp_diff("MICROSECOND", F.col("gap_start"), F.col("gap_end")) / F.lit(1_000_000.0)
+    micros = F.unix_micros(wall_clock_instant("gap_end")) - F.unix_micros(wall_clock_instant("gap_start"))
+    seconds = micros / F.lit(1_000_000.0)
     return (pairs.select("gap_start", "gap_end", seconds.alias("gap_seconds"))
             .where(F.col("gap_seconds") > F.lit(min_gap_seconds)))
 

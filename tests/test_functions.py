@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from fleetlake.__main__ import main
 from fleetlake.functions.text import fold_accents, fold_accents_lower
-from fleetlake.functions.time import hour_folders, local_wall_clock
+from fleetlake.functions.time import hour_folders, local_wall_clock, utc_wall_clock, wall_clock_instant
+from fleetlake.operators.lake_stats import snapshot_gaps
 from fleetlake.session import cluster_conf
 from tests import brute_force as ref
 from tests.conftest import data_root
@@ -72,3 +73,35 @@ def test_command_line_lists_and_runs_jobs(spark, capsys):
     assert main(["run", "company_running_totals", "--root", data_root("sf0.01"), "--output", out,
                  "--format", "json"]) == 0
     assert spark.read.json(out).count() == spark.read.json(out).select("company_name").distinct().count() > 0
+
+
+def test_wall_clock_conversions_ignore_the_session_zone(spark):
+    df = spark.createDataFrame([("2019-02-17 01:30:00",), ("2026-03-08 02:30:00",)], "s string").select(
+        F.to_timestamp_ntz("s").alias("wall"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        results = []
+        for zone in ["UTC", "America/Los_Angeles", "Asia/Kolkata"]:
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            inst = df.select(wall_clock_instant("wall").alias("i"))
+            results.append([tuple(r) for r in inst.select(
+                utc_wall_clock("i").alias("back"),
+                local_wall_clock("i", "America/Sao_Paulo").alias("local")).collect()])
+        assert results[0] == results[1] == results[2]
+        assert [r[0] for r in results[0]] == [datetime(2019, 2, 17, 1, 30), datetime(2026, 3, 8, 2, 30)]
+        assert [r[1] for r in results[0]] == [datetime(2019, 2, 16, 23, 30), datetime(2026, 3, 7, 23, 30)]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+
+
+def test_snapshot_gaps_ignore_the_session_zone(spark):
+    # Made-up snapshot times around the 2026-03-08 daylight-saving start of America/Los_Angeles.
+    times = ["2026-03-08 01:58:00", "2026-03-08 02:30:00", "2026-03-08 03:10:00"]
+    lake = spark.createDataFrame([(s,) for s in times], "s string").select(F.to_timestamp_ntz("s").alias("timestamp"))
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = sorted(r.gap_seconds for r in snapshot_gaps(lake).collect())
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == [1920.0, 2400.0]
