@@ -29,14 +29,13 @@ def wall_clock_instant(wall_clock: Column | str) -> Column:
                             F.date_part(F.lit("SECOND"), w), F.lit("UTC"))
 
 
-def local_wall_clock(instant: Column | str, zone: str, session_zone: str | None = None) -> Column:
+def local_wall_clock(instant: Column | str, zone: str) -> Column:
     """An instant as wall-clock time in ``zone``, typed ``timestamp_ntz``.
 
     The instant is rendered in UTC without consulting the session time zone
     and then moved to ``zone`` with that zone's rules.  When ``zone`` leaves
     daylight saving two instants share one local time, so use the instant,
-    not this value, to find the latest row.  ``session_zone`` is accepted for
-    callers that pass it and plays no part.
+    not this value, to find the latest row.
     """
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_clock(instant))
 

@@ -29,17 +29,17 @@ def running_message_parse(messages: DataFrame) -> DataFrame:
     return with_parsed_message(messages).select("partition", "offset", "m.c", "m.cl", "m.qv", "m.is_valid")
 
 
-def local_time_shift(messages: DataFrame, zone: str, session_zone: str) -> DataFrame:
+def local_time_shift(messages: DataFrame, zone: str) -> DataFrame:
     """Each message instant with its wall-clock time in the fleet zone."""
     return messages.select("partition", "offset", "timestamp",
-                           local_wall_clock("timestamp", zone, session_zone).alias("local_time"))
+                           local_wall_clock("timestamp", zone).alias("local_time"))
 
 
-def message_validity_summary(messages: DataFrame, zone: str, session_zone: str) -> DataFrame:
+def message_validity_summary(messages: DataFrame, zone: str) -> DataFrame:
     """Per local hour: messages, decodable and undecodable ones, null values, single encodings."""
     text = utf8_text("value")
     rows = with_parsed_message(messages).select(
-        F.date_trunc("hour", local_wall_clock("timestamp", zone, session_zone)).alias("hour_start"),
+        F.date_trunc("hour", local_wall_clock("timestamp", zone)).alias("hour_start"),
         F.col("m.is_valid").alias("_valid"),
         F.col("value").isNull().alias("_null"),
         F.coalesce(is_json_object(text), F.lit(False)).alias("_once"),

@@ -134,7 +134,7 @@ def vehicle_fix_age(snapshots: DataFrame, stale_seconds: float = 300.0) -> DataF
     )
 
 
-def vehicle_activity_by_line(snapshots: DataFrame, zone: str, session_zone: str) -> DataFrame:
+def vehicle_activity_by_line(snapshots: DataFrame, zone: str) -> DataFrame:
     """Per line sign and local hour: distinct vehicles seen, vehicle reports and responses.
 
     Exact distinct counts come from grouping on (sign, hour, vehicle) first,
@@ -143,7 +143,7 @@ def vehicle_activity_by_line(snapshots: DataFrame, zone: str, session_zone: str)
     """
     v = position_vehicles_flatten(snapshots).select(
         "c", "p", "snapshot_id",
-        F.date_trunc("hour", local_wall_clock("fetched_at", zone, session_zone)).alias("hour_start"))
+        F.date_trunc("hour", local_wall_clock("fetched_at", zone)).alias("hour_start"))
     per_vehicle = v.groupBy("c", "hour_start", "p").agg(F.count(F.lit(1)).alias("_reports"))
     vehicles = per_vehicle.groupBy("c", "hour_start").agg(
         F.count("p").alias("vehicles"), F.sum("_reports").alias("reports"))

@@ -21,7 +21,7 @@ from fleetlake.operators.running import MODEL_COLUMNS
 from fleetlake.operators.running import running_buses_current as running_model
 from fleetlake.plans.catalog import line_catalog_build, line_catalog_build_live
 from fleetlake.plans.running import running_buses_current
-from fleetlake.session import FLEET_ZONE, ensure_checkpoint_dir, scratch_path, session_time_zone
+from fleetlake.session import FLEET_ZONE, ensure_checkpoint_dir, scratch_path
 from fleetlake.sinks import files, tables
 from fleetlake.sinks.messages import model_records, publish_messages
 from fleetlake.sources import payloads
@@ -191,9 +191,8 @@ def lake_hour_backfill(spark: SparkSession, root: str, as_of=None, zone: str = F
     so other hours stay untouched and running twice gives the same rows.
     By default ``as_of`` is the latest local hour the topic holds.
     """
-    session_zone = session_time_zone(spark)
     messages = t.position_messages(spark, root)
-    local = local_wall_clock("timestamp", zone, session_zone)
+    local = local_wall_clock("timestamp", zone)
     if as_of is None:
         row = messages.agg(F.max(local).alias("t")).first()
         ts = row.t

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators import messages as m
 from fleetlake.plans.json_sql import json_int, json_text
-from fleetlake.session import FLEET_ZONE, session_time_zone
+from fleetlake.session import FLEET_ZONE
 from fleetlake.sources import tables as t
 
 
@@ -22,12 +22,12 @@ def running_message_parse(spark: SparkSession, root: str) -> DataFrame:
 
 def local_time_shift(spark: SparkSession, root: str, zone: str = FLEET_ZONE) -> DataFrame:
     """Each message instant with its wall-clock time in the fleet zone."""
-    return m.local_time_shift(t.position_messages(spark, root), zone, session_time_zone(spark))
+    return m.local_time_shift(t.position_messages(spark, root), zone)
 
 
 def message_validity_summary(spark: SparkSession, root: str, zone: str = FLEET_ZONE) -> DataFrame:
     """Per local hour: messages, decodable and undecodable, null and single-encoded."""
-    return m.message_validity_summary(t.position_messages(spark, root), zone, session_time_zone(spark))
+    return m.message_validity_summary(t.position_messages(spark, root), zone)
 
 
 def message_encode(spark: SparkSession, root: str) -> DataFrame:

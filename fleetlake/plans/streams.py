@@ -16,7 +16,7 @@ from fleetlake.functions.time import hour_folders
 from fleetlake.operators import garage as g
 from fleetlake.sinks.files import read_hour_lake
 from fleetlake.sinks.messages import publish_messages
-from fleetlake.session import FLEET_ZONE, scratch_path, session_time_zone
+from fleetlake.session import FLEET_ZONE, scratch_path
 from fleetlake.sources import tables as t
 from fleetlake.sources.messages import file_stream_path, message_stream, table_stream
 from fleetlake.streaming import garage as gs
@@ -77,7 +77,7 @@ def ingest_topic(spark: SparkSession, topic_path: str, lake_root: str, checkpoin
     """Land a message topic in the hourly lake and wait until everything available is in."""
     stream = message_stream(spark, path=topic_path, max_files_per_trigger=max_files_per_trigger)
     q = ingest.start_running_ingest(stream, lake_root, checkpoint, zone=zone,
-                                    session_zone=session_time_zone(spark), clock=clock,
+                                    clock=clock,
                                     trigger=trigger or AVAILABLE_NOW)
     run_to_completion(q)
 
@@ -126,7 +126,7 @@ def _run_count_stream(spark: SparkSession, root: str, work: str, rollup=None, ho
     counts = gs.stopped_bus_count_stream(message_stream(spark, path=_garage_topic(spark, root, work)))
     partition_cols: list[str] = []
     if hourly:
-        counts = gs.with_local_hour_folders(counts, FLEET_ZONE, session_time_zone(spark))
+        counts = gs.with_local_hour_folders(counts, FLEET_ZONE)
         partition_cols = list(S.HOUR_FOLDERS)
     sink = f"{work}/counts"
     writer = (counts.writeStream.outputMode("update")

@@ -23,7 +23,7 @@ from fleetlake.sinks.files import CSV_OPTIONS
 from fleetlake.streaming.sinks import apply_trigger
 
 
-def snapshot_clock(clock: str, zone: str, session_zone: str) -> Column:
+def snapshot_clock(clock: str, zone: str) -> Column:
     """The snapshot time of a message as local wall-clock time.
 
     ``processing``: the micro-batch's processing time, shared by every row of
@@ -35,12 +35,12 @@ def snapshot_clock(clock: str, zone: str, session_zone: str) -> Column:
         instant = F.col("timestamp")
     else:
         raise ValueError(f"unknown clock {clock!r}")
-    return local_wall_clock(instant, zone, session_zone)
+    return local_wall_clock(instant, zone)
 
 
-def running_lake_rows(messages: DataFrame, zone: str, session_zone: str, clock: str = "processing") -> DataFrame:
+def running_lake_rows(messages: DataFrame, zone: str, clock: str = "processing") -> DataFrame:
     """Lake rows of a (streaming or batch) message DataFrame."""
-    return messages_to_lake_rows(messages, snapshot_clock(clock, zone, session_zone))
+    return messages_to_lake_rows(messages, snapshot_clock(clock, zone))
 
 
 def start_lake_sink(rows: DataFrame, lake_root: str, checkpoint: str, *, fmt: str = "parquet",
@@ -59,10 +59,10 @@ def start_lake_sink(rows: DataFrame, lake_root: str, checkpoint: str, *, fmt: st
 
 
 def start_running_ingest(messages: DataFrame, lake_root: str, checkpoint: str, *, zone: str,
-                         session_zone: str, clock: str = "processing", fmt: str = "parquet",
+                         clock: str = "processing", fmt: str = "parquet",
                          trigger: dict | None = None):
     """Start the ingestion query: decode, stamp and land every message of ``messages``."""
-    rows = running_lake_rows(messages, zone, session_zone, clock)
+    rows = running_lake_rows(messages, zone, clock)
     return start_lake_sink(rows, lake_root, checkpoint, fmt=fmt, trigger=trigger)
 
 

@@ -37,7 +37,7 @@ def test_fold_matches_python_and_is_idempotent(spark, names):
 def test_local_time_keeps_both_instants_of_a_repeated_hour(spark):
     df = spark.createDataFrame([("2019-02-17 01:30:00",), ("2019-02-17 02:30:00",), ("2026-03-04 10:00:00.123456",)],
                                "s string").select(F.col("s").cast("timestamp").alias("ts"))
-    got = [r.lt for r in df.select(local_wall_clock("ts", "America/Sao_Paulo", "UTC").alias("lt")).collect()]
+    got = [r.lt for r in df.select(local_wall_clock("ts", "America/Sao_Paulo").alias("lt")).collect()]
     assert got == [datetime(2019, 2, 16, 23, 30), datetime(2019, 2, 16, 23, 30), datetime(2026, 3, 4, 7, 0, 0, 123456)]
 
 

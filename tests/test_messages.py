@@ -97,7 +97,7 @@ def test_encode_then_decode_round_trips(spark):
 
 
 def test_validity_summary_counts_add_up(spark):
-    summary = m.message_validity_summary(t.position_messages(spark, data_root("odd")), "America/Sao_Paulo", "UTC")
+    summary = m.message_validity_summary(t.position_messages(spark, data_root("odd")), "America/Sao_Paulo")
     rows = summary.collect()
     assert sum(r.messages for r in rows) == t.position_messages(spark, data_root("odd")).count()
     for r in rows:
@@ -129,5 +129,5 @@ def test_validity_summary_matches_python(spark, sf):
         w[2] += not valid
         w[3] += r.value is None
         w[4] += _once_encoded(r.value)
-    got = m.message_validity_summary(msgs, "America/Sao_Paulo", "UTC").collect()
+    got = m.message_validity_summary(msgs, "America/Sao_Paulo").collect()
     assert_same_rows(got, [(h, *v) for h, v in want.items()])

@@ -83,7 +83,7 @@ def test_ingest_on_a_processing_time_trigger(spark):
     work = tempfile.mkdtemp(prefix="run-trigger-")
     t.position_messages(spark, root).coalesce(1).write.parquet(f"{work}/topic")
     stream = message_stream(spark, path=f"{work}/topic")
-    q = start_running_ingest(stream, f"{work}/lake", f"{work}/checkpoint", zone=FLEET_ZONE, session_zone="UTC",
+    q = start_running_ingest(stream, f"{work}/lake", f"{work}/checkpoint", zone=FLEET_ZONE,
                              trigger={"processingTime": "1 second"})
     try:
         q.processAllAvailable()
