@@ -113,7 +113,7 @@ class WordBpe:
         """Ids of one word of any length, with a heap of pairs in place of the scan."""
         parts = [*self.inner[np.frombuffer(word[:-1], np.uint8)].tolist(), int(self.final[word[-1]])]
         left, right = list(range(-1, len(parts) - 1)), [*range(1, len(parts)), -1]
-        ranks = self.rank(np.array(parts[:-1]), np.array(parts[1:])).tolist()
+        ranks = self.rank(np.array(parts[:-1], np.int64), np.array(parts[1:], np.int64)).tolist()
         heap = [(r, i, parts[i], parts[i + 1]) for i, r in enumerate(ranks) if r != NO_RANK]
         heapq.heapify(heap)
         while heap:

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import bpe, token_records
+from fleetlake.llm import bpe, simhash, token_records
 from fleetlake.llm.common import corpus_table, drop_at_exit
 from fleetlake.session import scratch_path
 
@@ -36,3 +36,10 @@ def token_record_files(spark: SparkSession, root: str) -> DataFrame:
     drop_at_exit(spark, path)
     drop_at_exit(spark, f"{path}-index")
     return index.select(F.col("id").alias("doc_id"), "start", "n_tokens", "ids_crc32")
+
+
+def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Fingerprint of every document and the group of near copies that it belongs to."""
+    found = simhash.near_duplicates(corpus_table(spark, root, "documents"), shingle=3, max_bits=2)
+    return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
+                        F.col("component").alias("component_id"))
