@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import bpe, simhash, token_records
+from fleetlake.llm import bpe, outliers, simhash, token_records
 from fleetlake.llm.common import corpus_table, drop_at_exit
 from fleetlake.session import scratch_path
 
@@ -43,3 +43,10 @@ def simhash_groups(spark: SparkSession, root: str) -> DataFrame:
     found = simhash.near_duplicates(corpus_table(spark, root, "documents"), shingle=3, max_bits=2)
     return found.select(F.col("id").alias("doc_id"), F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
                         F.col("component").alias("component_id"))
+
+
+def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of every document and whether the quality rules keep it."""
+    judged = outliers.quality_rules(corpus_table(spark, root, "documents"))
+    return judged.select(F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
+                         "n_repeat_words", "base_failed", "kept", "distance")
