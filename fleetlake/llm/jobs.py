@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import bpe, outliers, simhash, token_records
-from fleetlake.llm.common import corpus_table, drop_at_exit
+from fleetlake.llm import bpe, outliers, quality_gam, simhash, token_records
+from fleetlake.llm.common import corpus_table, drop_at_exit, holdout
 from fleetlake.session import scratch_path
 
 
@@ -50,3 +50,12 @@ def document_quality_rules(spark: SparkSession, root: str) -> DataFrame:
     judged = outliers.quality_rules(corpus_table(spark, root, "documents"))
     return judged.select(F.col("id").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
                          "n_repeat_words", "base_failed", "kept", "distance")
+
+
+def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Quality score of every document, learned from the labelled documents outside the held-out fold."""
+    docs, labels = corpus_table(spark, root, "documents"), corpus_table(spark, root, "labels")
+    held_out = holdout(F.col("doc_id"), 4, 2)
+    model = quality_gam.train(docs, labels.where(~held_out))
+    return (quality_gam.score(docs, model).withColumnRenamed("id", "doc_id")
+            .select("doc_id", held_out.alias("held_out"), "score", "predicted"))
