@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import bpe, outliers, quality_gam, simhash, token_records
+from fleetlake.llm import (bpe, mixing, outliers, quality_gam, secret_tagger, simhash, token_records,
+                           vector_search)
 from fleetlake.llm.common import corpus_table, drop_at_exit, holdout
 from fleetlake.session import scratch_path
 
@@ -59,3 +60,30 @@ def document_quality_scores(spark: SparkSession, root: str) -> DataFrame:
     model = quality_gam.train(docs, labels.where(~held_out))
     return (quality_gam.score(docs, model).withColumnRenamed("id", "doc_id")
             .select("doc_id", held_out.alias("held_out"), "score", "predicted"))
+
+
+def document_secrets(spark: SparkSession, root: str) -> DataFrame:
+    """Secrets of every document: counts and digest of what the plain patterns find, and all spans."""
+    docs = corpus_table(spark, root, "documents")
+    found = secret_tagger.find_secrets(docs, secret_tagger.train(docs))
+
+    def listed(spans):
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind):
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    plain = F.filter("spans", lambda s: s["kind"] != "tagged")
+    counts = map(count, secret_tagger.KINDS[:3])
+    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(listed(plain).cast("binary"), 256).alias("base_sha256"),
+                        listed(F.col("spans")).alias("spans"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """All documents, repeated so that every source has the same share, in random order."""
+    return mixing.mix(corpus_table(spark, root, "documents"))
+
+
+def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
+    """The five best inner products of every fiftieth vector with all other vectors."""
+    return vector_search.top_k(corpus_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
