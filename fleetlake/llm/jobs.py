@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm import (bpe, mixing, outliers, quality_gam, secret_tagger, simhash, token_records,
-                           vector_search)
+                           vector_search, warc)
 from fleetlake.llm.common import corpus_table, drop_at_exit, holdout
 from fleetlake.session import scratch_path
 
@@ -87,3 +87,15 @@ def source_mix(spark: SparkSession, root: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     """The five best inner products of every fiftieth vector with all other vectors."""
     return vector_search.top_k(corpus_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to web archives, and report every capture as read back from them.
+
+    The pages carry no time of capture; their ids stand for its order.
+    """
+    path = scratch_path(spark, "archives")
+    warc.write_archives(corpus_table(spark, root, "pages"), path, F.timestamp_seconds("page_id"))
+    drop_at_exit(spark, path)
+    return warc.capture_history(spark, path).select(
+        F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured")
