@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.llm import (bpe, mixing, outliers, quality_gam, secret_tagger, simhash, token_records,
+from fleetlake.llm import (attention_lm, bpe, mixing, outliers, quality_gam, secret_tagger, simhash, token_records,
                            vector_search, warc)
 from fleetlake.llm.common import corpus_table, drop_at_exit, holdout
 from fleetlake.session import scratch_path
@@ -99,3 +99,16 @@ def page_archives(spark: SparkSession, root: str) -> DataFrame:
     drop_at_exit(spark, path)
     return warc.capture_history(spark, path).select(
         F.col("id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to", "url_key", "captured")
+
+
+def document_log_probabilities(spark: SparkSession, root: str) -> DataFrame:
+    """Log-probability of every document by the attention model and by plain word counts.
+
+    Both learn from the documents outside the held-out fold.
+    """
+    docs = corpus_table(spark, root, "documents")
+    held_out = holdout(F.col("doc_id"), 7, 2)
+    model = attention_lm.train(docs.where(~held_out), tokenizer_file())
+    return (attention_lm.score(docs, model).withColumnRenamed("id", "doc_id")
+            .select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"),
+                    "base_score", "score"))
