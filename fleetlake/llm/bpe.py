@@ -184,17 +184,26 @@ def word_bpe(file: str) -> tuple[WordBpe, WordMemo]:
 CODED = pa.schema([("id", pa.int64()), ("ids", pa.binary()), ("decoded", pa.string())])
 
 
-def encode_and_decode(docs: DataFrame, file: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """Encode every whole text and decode its ids again.
+def encode(docs: DataFrame, file: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """Encode every whole text: ``id`` and ``ids``, little-endian unsigned 32-bit integers, packed.
 
-    Returns ``id``, ``ids`` (little-endian unsigned 32-bit integers, packed) and
-    ``decoded``.  A null or empty text has no ids and decodes to an empty text.
-    Other columns of ``docs`` are left behind; repeated rows stay repeated.
+    A null or empty text has no ids.  Other columns of ``docs`` are left behind;
+    repeated rows stay repeated.
     """
+    return code_texts(docs, file, id_col, text_col, decoded=False)
+
+
+def encode_and_decode(docs: DataFrame, file: str, *, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """As :func:`encode`, with the text that the ids decode to as ``decoded``; it is empty where there are no ids."""
+    return code_texts(docs, file, id_col, text_col, decoded=True)
+
+
+def code_texts(docs: DataFrame, file: str, id_col: str, text_col: str, decoded: bool) -> DataFrame:
     def code(batches):
-        bpe, encode = word_bpe(file)
+        bpe, coder = word_bpe(file)
         for ids, texts in chunks(batches):
-            coded = encode([t.split() for t in texts])
-            yield batch_of(CODED, [ids, coded, list(map(bpe.decode, coded))])
+            coded = coder([t.split() for t in texts])
+            rows = batch_of(CODED, [ids, coded, map(bpe.decode, coded) if decoded else [None] * len(ids)])
+            yield rows if decoded else rows.select(["id", "ids"])
 
-    return id_and_text(docs, id_col, text_col).mapInArrow(code, "id long, ids binary, decoded string")
+    return id_and_text(docs, id_col, text_col).mapInArrow(code, "id long, ids binary" + ", decoded string" * decoded)

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.llm.common import WordMemo, batch_of, chunks, id_and_text
+from fleetlake.llm.common import WordMemo, batch_of, chunks, id_and_text, stored
 
 ASSIGN = re.compile(r"(?ai:password|passwd|secret|token|api_?key)[\"']?\x20*[:=]\x20*[\"']?([A-Za-z0-9+/_.=-]+)")
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
@@ -287,3 +287,24 @@ def find_secrets(docs: DataFrame, field: Field, *, id_col: str = "doc_id", text_
     return found.select("id", F.transform(
         F.arrays_zip("starts", "kinds", "ends"),
         lambda s: F.struct(s["starts"].alias("start"), names[s["kinds"]].alias("kind"), s["ends"].alias("end"))).alias("spans"))
+
+
+def mask_secrets(docs: DataFrame, field: Field, *, mask: str = "[secret]", id_col: str = "doc_id",
+                 text_col: str = "text") -> DataFrame:
+    """``docs`` with every secret of ``text_col`` replaced by ``mask``; overlapping spans give one mask.
+
+    Texts without secrets, null ones included, stay as they are.
+    """
+    found = find_secrets(docs, field, id_col=id_col, text_col=text_col).where(F.size("spans") > 0)
+    # Spans that touch are joined; then the text is changed from its end, so that the places ahead stay right.
+    joined = F.expr("""aggregate(spans, cast(array() as array<struct<start: int, end: int>>), (done, s) ->
+        if(size(done) > 0 and element_at(done, -1).end > s.start,
+           concat(slice(done, 1, size(done) - 1),
+                  array(struct(element_at(done, -1).start as start, greatest(element_at(done, -1).end, s.end) as end))),
+           concat(done, array(struct(s.start as start, s.end as end)))))""")
+    spans = stored(found.select(F.col("id").alias("holder"), joined.alias("holes")).dropDuplicates(["holder"]), "secrets")
+    masked = F.aggregate(F.reverse("holes"), F.col(text_col),
+                         lambda text, s: F.overlay(text, F.lit(mask), s["start"] + 1, s["end"] - s["start"]))
+    columns = [F.when(F.col("holes").isNull(), F.col(text_col)).otherwise(masked).alias(c) if c == text_col else docs[c]
+               for c in docs.columns]
+    return docs.join(spans, docs[id_col] == spans.holder, "left").select(*columns)
