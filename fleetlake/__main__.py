@@ -13,6 +13,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
+from fleetlake.streaming.sinks import print_rows
 from fleetlake.jobs import available_jobs, run_job
 
 
@@ -46,7 +47,7 @@ def main(argv: list[str] | None = None) -> int:
             writer = writer.option("header", "true")
         writer.format(args.format).save(args.output)
     else:
-        result.show(truncate=False)
+        print_rows(result)
     return 0
 
 

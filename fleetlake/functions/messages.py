@@ -24,13 +24,22 @@ def utf8_text(value: Column | str) -> Column:
     return F.try_validate_utf8(_col(value).cast("string"))
 
 
-def is_json_object(text: Column) -> Column:
-    """True when ``text`` is a JSON object (``{}`` included)."""
-    return F.json_object_keys(text).isNotNull()
+JSON_SPACE = " \t\n\r"
+
+
+def first_character(text: Column) -> Column:
+    """The character with which a JSON text starts, behind white space."""
+    return F.substring(F.ltrim(text, F.lit(JSON_SPACE)), 1, 1)
 
 
-def is_json_string_literal(text: Column) -> Column:
-    return F.ltrim(text).startswith('"') & F.get_json_object(text, "$").isNotNull()
+def is_single_value(text: Column) -> Column:
+    """True when ``text`` is one JSON value with nothing behind it."""
+    return F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False))
+
+
+def is_json_object(text: Column) -> Column:
+    """True when ``text`` is a JSON object (``{}`` included) with nothing behind it."""
+    return (first_character(text) == "{") & is_single_value(text)
 
 
 def message_payload(value: Column | str) -> Column:
@@ -44,8 +53,8 @@ def message_payload(value: Column | str) -> Column:
     """
     text = utf8_text(value)
     whole = F.get_json_object(text, "$")
-    head = F.substring(F.ltrim(text), 1, 1)
-    return (F.when(whole.isNull(), F.lit(None).cast("string"))
+    head = first_character(text)
+    return (F.when(whole.isNull() | ~is_single_value(text), F.lit(None).cast("string"))
             .when(head == '"', whole)
             .when(head.isin("{", "["), text))
 

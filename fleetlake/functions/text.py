@@ -25,7 +25,7 @@ def _fold_table() -> tuple[str, str]:
         for cp in range(lo, hi + 1):
             ch = chr(cp)
             decomposed = unicodedata.normalize("NFD", ch)
-            base, marks = decomposed[0], decomposed[1:]
+            base, marks = SINGLE_LETTER_FOLDS.get(decomposed[0], decomposed[0]), decomposed[1:]
             if (len(decomposed) > 1 and base.isascii() and base.isalpha()
                     and all(unicodedata.category(m) == "Mn" for m in marks)):
                 src.append(ch)
@@ -36,6 +36,14 @@ def _fold_table() -> tuple[str, str]:
     return "".join(src), "".join(dst)
 
 
+@lru_cache(maxsize=1)
+def _multi_letter_folds() -> dict[str, str]:
+    """Letters that fold to two characters, with and without accents of their own."""
+    letters = (chr(cp) for lo, hi in _LATIN_BLOCKS for cp in range(lo, hi + 1))
+    bases = {ch: unicodedata.normalize("NFD", ch)[0] for ch in letters}
+    return {ch: MULTI_LETTER_FOLDS[base] for ch, base in bases.items() if base in MULTI_LETTER_FOLDS}
+
+
 def fold_accents(col: Column | str) -> Column:
     """Remove diacritics from Latin letters, keeping case: 'PÇA. CÓRREGO' -> 'PCA. CORREGO'.
 
@@ -44,7 +52,7 @@ def fold_accents(col: Column | str) -> Column:
     letter are stripped.  Other characters are left unchanged.
     """
     c = F.col(col) if isinstance(col, str) else col
-    for ch, rep in MULTI_LETTER_FOLDS.items():
+    for ch, rep in _multi_letter_folds().items():
         c = F.replace(c, F.lit(ch), F.lit(rep))
     src, dst = _fold_table()
     c = F.translate(c, src, dst)
@@ -65,7 +73,7 @@ def input_value(html: Column | str, field_id: str) -> Column:
     without a value attribute, or no tag, gives null; ``value=""`` gives ''.
     """
     h = F.col(html) if isinstance(html, str) else html
-    tags = F.regexp_extract_all(h, F.lit(r"<input\s[^>]*>"), 0)
+    tags = F.regexp_extract_all(h, F.lit(r'<input\s(?:[^>"]|"[^"]*")*>'), 0)
     wanted = F.filter(
         tags,
         lambda t: t.rlike(r'\sid="' + field_id + r'"') & t.rlike(r'\svalue="[^"]*"'),

@@ -60,3 +60,17 @@ def hour_predicate(as_of: tuple[str, str, str, str]) -> Column:
 def snapshot_minute(ts: Column | str) -> Column:
     """A poll time truncated to the minute: the snapshot a garage response belongs to."""
     return F.date_trunc("minute", _col(ts))
+
+
+def hour_start(wall_clock: Column | str) -> Column:
+    """The full hour of a ``timestamp_ntz``, whatever the session time zone."""
+    w = _col(wall_clock)
+    return F.make_timestamp_ntz(F.year(w), F.month(w), F.dayofmonth(w), F.hour(w), F.lit(0), F.lit(0))
+
+
+def instant(text: Column | str) -> Column:
+    """An ISO-8601 date and time as an instant, in UTC unless it names a zone; null for anything less."""
+    t = F.trim(_col(text))
+    full = t.rlike(r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}")
+    zoned = t.rlike(r"^.{16}.*(Z|[+-]\d{2}(:?\d{2})?)$")
+    return F.when(full, F.when(zoned, t).otherwise(F.concat(t, F.lit("Z"))).try_cast("timestamp"))

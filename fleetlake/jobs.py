@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetlake.plans import catalog, garage, lake, messages, positions, quality, running, streams
 
 _MODULES = [running, catalog, positions, garage, messages, quality, lake, streams]
-_HELPERS = {"latest_folder", "land_lake", "publish_catalog", "ingest_topic"}
+_HELPERS = {"latest_folder", "land_lake", "publish_catalog", "ingest_topic", "standing_hour"}
 
 
 def available_jobs() -> dict[str, Callable[..., DataFrame]]:

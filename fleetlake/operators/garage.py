@@ -4,9 +4,9 @@ The directory lists operators per area, so an operator serving two areas
 appears twice; the garage feed is fetched per operator, so each of its area
 rows carries the operator's *whole* parked total.  Totals are therefore
 grouped by, never summed across, areas.  A snapshot is a garage poll time
-truncated to the minute.  The directory is tiny and fixed-size; it is
-broadcast after a size check, so counting needs one shuffle keyed by
-operator and minute, pre-aggregated in every task.
+truncated to the minute.  Counting needs one shuffle keyed by operator and
+minute, pre-aggregated in every task; the directory is small enough for Spark
+to broadcast.
 """
 
 from __future__ import annotations
@@ -14,12 +14,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.functions.messages import json_string_literal
+from fleetlake.functions.messages import first_character, is_json_object, json_string_literal
+from fleetlake.functions.responses import parse_lines, response_document
 from fleetlake.functions.text import fold_accents
 from fleetlake.functions.time import snapshot_minute
 from fleetlake.operators.positions import vehicles_listed
-from fleetlake.schemas import DIRECTORY_AREAS, GARAGE_BODY
-from fleetlake.session import broadcast_if_small
+from fleetlake.schemas import DIRECTORY_AREAS, GARAGE_BODY, GARAGE_LINE
 
 COMPANY_COLUMNS = ["code_area_operation", "company_reference_code", "company_name"]
 
@@ -32,7 +32,7 @@ def company_directory_flatten(directory: DataFrame) -> DataFrame:
     """
     entries = F.from_json(F.col("body"), "map<string,string>")
     per_entry = directory.select("response_id", "fetched_at", F.explode(F.map_values(entries)).alias("_v"))
-    areas = per_entry.select("response_id", "fetched_at",
+    areas = per_entry.where(first_character(F.col("_v")) == "[").select("response_id", "fetched_at",
                              F.explode(F.from_json(F.col("_v"), DIRECTORY_AREAS)).alias("_area"))
     ops = areas.select("response_id", "fetched_at", F.explode("_area.e").alias("_op"))
     return ops.select(
@@ -51,14 +51,22 @@ def latest_directory(directory: DataFrame) -> DataFrame:
 
 
 def distinct_responses(garage: DataFrame) -> DataFrame:
-    """Garage responses once each: rows repeated under one ``response_id`` are copies."""
-    return garage.dropDuplicates(["response_id"])
+    """Garage responses once each: rows repeated under one ``response_id`` are copies.
+
+    Repeated ids are found from the id column alone, so only the copies' other
+    columns, such as long bodies, are shuffled.
+    """
+    if "body" not in garage.columns:
+        return garage.dropDuplicates(["response_id"])
+    repeated = garage.groupBy("response_id").count().where("count > 1").select("response_id")
+    once = garage.join(repeated, "response_id", "left_anti")
+    return once.unionByName(garage.join(repeated, "response_id", "left_semi").dropDuplicates(["response_id"]))
 
 
 def parse_garage_body(garage: DataFrame) -> DataFrame:
-    doc = F.from_json(F.col("body"), GARAGE_BODY)
-    return garage.select("response_id", "company_reference_code", "fetched_at",
-                         doc["hr"].alias("hr"), doc["l"].alias("l"))
+    keys = ["response_id", "company_reference_code", "fetched_at"]
+    parsed = garage.select(*keys, response_document(F.col("body")).alias("_doc"))
+    return parsed.select(*keys, F.col("_doc.hr").alias("hr"), parse_lines(F.col("_doc.l"), GARAGE_LINE).alias("l"))
 
 
 def garage_message_parse(garage: DataFrame) -> DataFrame:
@@ -86,7 +94,7 @@ def garage_lines_normalize(garage: DataFrame) -> DataFrame:
 def garage_company_attach(garage: DataFrame, companies: DataFrame) -> DataFrame:
     """Pair every distinct response with each directory entry of its operator (one per area)."""
     responses = distinct_responses(garage.select("response_id", "fetched_at", "company_reference_code"))
-    return responses.join(broadcast_if_small(companies), "company_reference_code", "inner").select(
+    return responses.join(companies, "company_reference_code", "inner").select(
         "response_id", "fetched_at", *COMPANY_COLUMNS)
 
 
@@ -95,7 +103,7 @@ def garage_vehicles_flatten(garage: DataFrame, companies: DataFrame) -> DataFram
     parsed = parse_garage_body(distinct_responses(garage))
     lines = parsed.select("company_reference_code", F.explode(normalize_lines(F.col("l"))).alias("x"))
     vehicles = lines.select("company_reference_code", "x", F.explode("x.vs").alias("v"))
-    joined = vehicles.join(broadcast_if_small(companies), "company_reference_code", "inner")
+    joined = vehicles.join(companies, "company_reference_code", "inner")
     return joined.select(
         "x.c", "x.cl", "x.sl", "x.lt0", "x.lt1", "x.qv",
         "v.p", "v.a", "v.ta", "v.py", "v.px", "v.sv", "v.is",
@@ -133,7 +141,7 @@ def stopped_bus_count(garage: DataFrame, companies: DataFrame) -> DataFrame:
                 .groupBy("company_reference_code", "timestamp")
                 .agg(F.sum("vehicles").alias("total_stopped_buses"))
                 .where(F.col("total_stopped_buses") > 0))
-    joined = per_code.join(broadcast_if_small(companies), "company_reference_code", "inner")
+    joined = per_code.join(companies, "company_reference_code", "inner")
     return joined.select(*COMPANY_COLUMNS, F.col("total_stopped_buses").cast("long"), "timestamp")
 
 
@@ -156,12 +164,17 @@ def garage_region_rollup(counts: DataFrame, regions: DataFrame) -> DataFrame:
     de-duplicated, since two regions may share one.
     """
     latest = counts.where(F.col("timestamp") == counts.select(F.max("timestamp")).scalar())
-    reg = broadcast_if_small(regions.select(F.col("region_id"), "region_name", "region_color"))
+    reg = regions.select(F.col("region_id"), "region_name", "region_color")
     joined = latest.join(reg, latest["code_area_operation"].cast("long") == reg["region_id"], "inner")
     grouped = joined.groupBy("company_name", "total_stopped_buses", "timestamp").agg(
         F.sort_array(F.collect_list(F.struct(
             F.col("code_area_operation").alias("area"), "region_name", "region_color"))).alias("_r"))
-    as_text = lambda field: F.array_join(F.transform("_r", lambda r: r[field].cast("string")), ",")
+
+    def as_text(field: str) -> F.Column:
+        """Null if no area has a value; otherwise each area keeps its place, empty where it has none."""
+        values = F.transform("_r", lambda r: r[field].cast("string"))
+        return F.when(F.exists(values, lambda v: v.isNotNull()), F.array_join(values, ",", ""))
+
     return grouped.select(
         "company_name",
         as_text("area").alias("agg_code_company_code"),
@@ -173,7 +186,7 @@ def garage_region_rollup(counts: DataFrame, regions: DataFrame) -> DataFrame:
 
 def _folded_variant(v) -> F.Column:
     """A JSON string value with its accents folded, as VARIANT (JSON null stays null)."""
-    return F.parse_json(json_string_literal(fold_accents(F.variant_get(v, "$", "string"))))
+    return F.parse_json(json_string_literal(fold_accents(F.try_variant_get(v, "$", "string"))))
 
 
 def _normalize_line_fields(fields) -> F.Column:
@@ -183,6 +196,12 @@ def _normalize_line_fields(fields) -> F.Column:
                         F.create_map(F.lit("qv"), F.parse_json(F.lit("1"))))
 
 
+def _normalize_line(line) -> F.Column:
+    """A line element with its fields normalised; one that is not an object stays as it is."""
+    fields = F.try_variant_get(line, "$", "map<string,variant>")
+    return F.when(fields.isNull(), line).otherwise(F.parse_json(F.to_json(_normalize_line_fields(fields))))
+
+
 def garage_feed_publish(garage: DataFrame, companies: DataFrame) -> DataFrame:
     """Garage messages: each response body, normalised and carrying its operator entry.
 
@@ -191,14 +210,16 @@ def garage_feed_publish(garage: DataFrame, companies: DataFrame) -> DataFrame:
     line change, and ``company_data`` holds the directory entry.  One record
     per (directory entry, response); the key is the response id.
     """
-    responses = distinct_responses(garage).where(F.json_object_keys("body").isNotNull())
-    joined = responses.join(broadcast_if_small(companies), "company_reference_code", "inner")
-    doc = F.try_parse_json(F.col("body"))
-    fields = F.variant_get(doc, "$", "map<string,variant>")
-    lines = F.variant_get(doc, "$.l", "array<map<string,variant>>")
+    responses = distinct_responses(garage).where(is_json_object(F.col("body")))
+    joined = responses.join(companies, "company_reference_code", "inner")
+    # VARIANT holds no repeated fields; a body with some is read with the feed's own types.
+    typed = F.to_json(F.from_json("body", GARAGE_BODY), {"ignoreNullFields": "false"})
+    doc = F.coalesce(F.try_parse_json("body"), F.try_parse_json(typed))
+    fields = F.try_variant_get(doc, "$", "map<string,variant>")
+    lines = F.try_variant_get(doc, "$.l", "array<variant>")
     company = F.array(F.struct(*[F.col(c) for c in COMPANY_COLUMNS]))
     kept = F.map_filter(fields, lambda k, v: (k != "company_data") & ((k != "l") | lines.isNull()))
-    new_lines = F.create_map(F.lit("l"), F.parse_json(F.to_json(F.transform(lines, _normalize_line_fields))))
+    new_lines = F.create_map(F.lit("l"), F.parse_json(F.to_json(F.transform(lines, _normalize_line))))
     body = F.map_concat(
         kept,
         F.when(lines.isNotNull(), new_lines).otherwise(F.map_filter(new_lines, lambda k, v: F.lit(False))),
@@ -218,7 +239,7 @@ def garage_region_totals(counts: DataFrame, regions: DataFrame) -> DataFrame:
     series answers "how many buses are parked in this region's garages";
     summing regions double-counts operators serving two areas, by design.
     """
-    reg = broadcast_if_small(regions.select("region_id", "region_name"))
+    reg = regions.select("region_id", "region_name")
     joined = counts.join(reg, counts["code_area_operation"].cast("long") == reg["region_id"], "inner")
     per_operator = joined.groupBy("timestamp", "region_id", "region_name", "company_reference_code").agg(
         F.max("total_stopped_buses").alias("_total"))

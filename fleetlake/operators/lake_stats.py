@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetlake.functions.time import hour_folders, wall_clock_instant
+from fleetlake.functions.time import hour_folders, hour_start, wall_clock_instant
 from fleetlake.schemas import HOUR_FOLDERS, RUNNING_LAKE
 
 KEYS = ["line_name", "line_number"]
@@ -23,7 +23,7 @@ def _with_line(lake: DataFrame) -> DataFrame:
 def line_hourly_activity(lake: DataFrame) -> DataFrame:
     """Per line and local hour: snapshots seen, rows, peak and mean buses running."""
     per_snapshot = (_with_line(lake)
-                    .withColumn("hour_start", F.date_trunc("hour", "timestamp"))
+                    .withColumn("hour_start", hour_start("timestamp"))
                     .groupBy(*KEYS, "hour_start", "timestamp")
                     .agg(F.count(F.lit(1)).alias("_rows"),
                          F.max("qtd_running_buses").alias("_max"),
@@ -86,7 +86,7 @@ def snapshot_gaps(lake: DataFrame, min_gap_seconds: float = 300.0) -> DataFrame:
     per hour (first and last snapshot of the hour).
     """
     ts = (lake.where(F.col("timestamp").isNotNull()).select("timestamp").distinct()
-          .withColumn("_hour", F.date_trunc("hour", "timestamp")))
+          .withColumn("_hour", hour_start("timestamp")))
     w_in = Window.partitionBy("_hour").orderBy("timestamp")
     inside = (ts.withColumn("gap_start", F.lag("timestamp").over(w_in))
               .select("gap_start", F.col("timestamp").alias("gap_end"))
@@ -125,7 +125,7 @@ def hourly_snapshot_coverage(lake: DataFrame, cadence_seconds: int = 120) -> Dat
     Distinct snapshots and distinct lines are counted in separate two-level
     aggregations (partial per task first), then joined on the hour.
     """
-    rows = lake.where(F.col("timestamp").isNotNull()).withColumn("hour_start", F.date_trunc("hour", "timestamp"))
+    rows = lake.where(F.col("timestamp").isNotNull()).withColumn("hour_start", hour_start("timestamp"))
     per_snapshot = (rows.groupBy("hour_start", "timestamp").agg(F.count(F.lit(1)).alias("_n"))
                     .groupBy("hour_start").agg(F.count(F.lit(1)).alias("snapshots"), F.sum("_n").alias("rows")))
     per_line = (_with_line(rows).groupBy("hour_start", *KEYS).agg(F.count(F.lit(1)).alias("_n"))

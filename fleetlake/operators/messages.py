@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from fleetlake.functions.messages import (
     encode_running_message, is_json_object, message_payload, utf8_text, with_parsed_message,
 )
-from fleetlake.functions.time import hour_folders, local_wall_clock
+from fleetlake.functions.time import hour_folders, hour_start, local_wall_clock
 
 
 def message_decode(messages: DataFrame) -> DataFrame:
@@ -39,7 +39,7 @@ def message_validity_summary(messages: DataFrame, zone: str) -> DataFrame:
     """Per local hour: messages, decodable and undecodable ones, null values, single encodings."""
     text = utf8_text("value")
     rows = with_parsed_message(messages).select(
-        F.date_trunc("hour", local_wall_clock("timestamp", zone)).alias("hour_start"),
+        hour_start(local_wall_clock("timestamp", zone)).alias("hour_start"),
         F.col("m.is_valid").alias("_valid"),
         F.col("value").isNull().alias("_null"),
         F.coalesce(is_json_object(text), F.lit(False)).alias("_once"),

@@ -13,15 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetlake.functions.messages import encode_twice, ordinal_key
+from fleetlake.functions.responses import parse_lines, response_document
 from fleetlake.functions.text import fold_accents
-from fleetlake.functions.time import local_wall_clock
-from fleetlake.schemas import POSITION_BODY
+from fleetlake.functions.time import hour_start, instant, local_wall_clock
+from fleetlake.schemas import POSITION_LINE, RUNNING_MESSAGE
 
 
 def parse_position_body(snapshots: DataFrame) -> DataFrame:
     """``snapshot_id, fetched_at, hr, l`` with ``l`` null for bodies that are not JSON objects."""
-    doc = F.from_json(F.col("body"), POSITION_BODY)
-    return snapshots.select("snapshot_id", "fetched_at", doc["hr"].alias("hr"), doc["l"].alias("l"))
+    parsed = snapshots.select("snapshot_id", "fetched_at", response_document(F.col("body")).alias("_doc"))
+    return parsed.select("snapshot_id", "fetched_at", F.col("_doc.hr").alias("hr"),
+                         parse_lines(F.col("_doc.l"), POSITION_LINE).alias("l"))
 
 
 def position_lines(snapshots: DataFrame) -> DataFrame:
@@ -54,12 +56,13 @@ def position_feed_publish(snapshots: DataFrame) -> DataFrame:
     ``key`` is the element's position as text and ``value`` the JSON object
     ``{"c", "cl", "qv"}`` with the element's values as sent (read as VARIANT,
     so their JSON types are kept; a missing one is null), encoded once more
-    as a JSON string, in UTF-8.
+    as a JSON string, in UTF-8.  An element that repeats a field, which VARIANT
+    does not hold, is read with the consumer's types.
     """
-    doc = F.try_parse_json(F.col("body"))
-    lines = F.when(F.json_object_keys("body").isNotNull(), F.variant_get(doc, "$.l", "array<variant>"))
-    per_line = snapshots.select(F.posexplode(lines).alias("pos", "x"))
-    record = F.struct(*[F.variant_get(F.col("x"), f"$.{k}", "variant").alias(k) for k in ("c", "cl", "qv")])
+    elements = snapshots.select(F.posexplode(response_document(F.col("body"))["l"]).alias("pos", "e"))
+    typed = F.to_json(F.from_json("e", RUNNING_MESSAGE))
+    per_line = elements.select("pos", F.coalesce(F.try_parse_json("e"), F.try_parse_json(typed)).alias("x"))
+    record = F.struct(*[F.try_variant_get(F.col("x"), f"$.{k}", "variant").alias(k) for k in ("c", "cl", "qv")])
     return per_line.select(ordinal_key(F.col("pos")).alias("key"), encode_twice(record).alias("value"))
 
 
@@ -84,7 +87,7 @@ def vehicle_last_position(snapshots: DataFrame) -> DataFrame:
     """
     v = position_vehicles_flatten(snapshots).where(F.col("p").isNotNull())
     ranked = F.max(F.struct(
-        F.col("ta").try_cast("timestamp").alias("ta"), "fetched_at", "snapshot_id",
+        instant("ta").alias("ta"), "fetched_at", "snapshot_id",
         "c", "cl", "py", "px"))
     return v.groupBy("p").agg(ranked.alias("_r")).select(
         "p", "_r.c", "_r.cl", "_r.ta", "_r.py", "_r.px", "_r.snapshot_id")
@@ -122,7 +125,7 @@ def vehicle_fix_age(snapshots: DataFrame, stale_seconds: float = 300.0) -> DataF
     dashboard.  Unreadable or missing fix times are counted, not aged.
     """
     v = position_vehicles_flatten(snapshots)
-    ta = F.col("ta").try_cast("timestamp")
+    ta = instant("ta")
     age = (F.unix_micros(F.col("fetched_at")) - F.unix_micros(ta)) / F.lit(1_000_000.0)
     rows = v.select("snapshot_id", "fetched_at", ta.isNull().alias("_unreadable"), age.alias("_age"))
     return rows.groupBy("snapshot_id", "fetched_at").agg(
@@ -143,11 +146,13 @@ def vehicle_activity_by_line(snapshots: DataFrame, zone: str) -> DataFrame:
     """
     v = position_vehicles_flatten(snapshots).select(
         "c", "p", "snapshot_id",
-        F.date_trunc("hour", local_wall_clock("fetched_at", zone)).alias("hour_start"))
+        hour_start(local_wall_clock("fetched_at", zone)).alias("hour_start"))
     per_vehicle = v.groupBy("c", "hour_start", "p").agg(F.count(F.lit(1)).alias("_reports"))
     vehicles = per_vehicle.groupBy("c", "hour_start").agg(
         F.count("p").alias("vehicles"), F.sum("_reports").alias("reports"))
     responses = v.select("c", "hour_start", "snapshot_id").distinct().groupBy("c", "hour_start").agg(
         F.count(F.lit(1)).alias("responses"))
-    return vehicles.join(responses, ["c", "hour_start"]).select(
-        "c", F.col("hour_start").cast("timestamp_ntz").alias("hour_start"), "vehicles", "reports", "responses")
+    responses = responses.withColumnsRenamed({"c": "_c", "hour_start": "_hour"})
+    # Vehicles on lines without a sign count as well.
+    same = vehicles["c"].eqNullSafe(responses["_c"]) & (vehicles["hour_start"] == responses["_hour"])
+    return vehicles.join(responses, same).select("c", "hour_start", "vehicles", "reports", "responses")

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetlake.session import broadcast_if_small
 
 MODEL_COLUMNS = [
     "line_name", "line_number", "company_name", "region_id",
@@ -45,7 +44,7 @@ def latest_snapshot_filter(lake: DataFrame, ts: str = "timestamp") -> DataFrame:
     return lake.where(F.col(ts) == latest)
 
 
-def catalog_join(facts: DataFrame, catalog: DataFrame, *, broadcast_catalog: bool = True) -> DataFrame:
+def catalog_join(facts: DataFrame, catalog: DataFrame) -> DataFrame:
     """Attach ``company_name`` and ``region_id`` to each fact, matching sign and number exactly.
 
     Inner join: unmatched facts and null keys vanish, repeated catalog rows multiply.
@@ -55,8 +54,6 @@ def catalog_join(facts: DataFrame, catalog: DataFrame, *, broadcast_catalog: boo
         F.col("line_number").alias("_number"),
         "company_name", "region_id",
     )
-    if broadcast_catalog:
-        cat = broadcast_if_small(cat)
     joined = facts.join(
         cat, (facts["line_name"] == cat["_sign"]) & (facts["line_number"] == cat["_number"]), "inner"
     )
@@ -65,7 +62,7 @@ def catalog_join(facts: DataFrame, catalog: DataFrame, *, broadcast_catalog: boo
 
 def region_join(df: DataFrame, regions: DataFrame) -> DataFrame:
     """Attach ``region_name`` and ``region_color``; rows without a known region vanish."""
-    return df.join(broadcast_if_small(regions), "region_id", "inner")
+    return df.join(regions, "region_id", "inner")
 
 
 def enrich(facts: DataFrame, catalog: DataFrame, regions: DataFrame) -> DataFrame:
@@ -120,7 +117,7 @@ def uncatalogued_running_lines(lake: DataFrame, catalog: DataFrame, regions: Dat
               .where(F.col("line_name").isNotNull() & F.col("line_number").isNotNull())
               .groupBy("line_name", "line_number")
               .agg(F.sum("qtd_running_buses").alias("buses")))
-    known = broadcast_if_small(regions.select("region_id").distinct().withColumn("_known", F.lit(True)))
+    known = regions.select("region_id").distinct().withColumn("_known", F.lit(True))
     cat = (catalog.join(known, "region_id", "left")
            .groupBy(F.col("line_sign_name").alias("line_name"), "line_number")
            .agg(F.max(F.coalesce("_known", F.lit(False))).alias("_has_region")))
@@ -131,18 +128,25 @@ def uncatalogued_running_lines(lake: DataFrame, catalog: DataFrame, regions: Dat
             .where(F.col("reason").isNotNull()))
 
 
+def operator_key(name: str) -> F.Column:
+    """An operator's name in lower case without legal form, so that its spellings meet."""
+    bare = F.regexp_replace(F.lower(name), r"(^|\s)(consorcio|s/a|s\.a\.?|ltda\.?)(?=\s|$)", " ")
+    return F.trim(F.regexp_replace(bare, r"\s+", " "))
+
+
 def operator_fleet_status(model: DataFrame, garage_rollup: DataFrame) -> DataFrame:
     """Per operator: buses running in the latest running snapshot and parked at the latest garage poll.
 
     The catalog names operators by lower-case short name, the directory by
-    accent-folded name in capitals, so the garage side is matched on its
-    lower-cased name.  A full outer join keeps operators seen on one side only.
+    accent-folded name in capitals, with or without their legal form, so both
+    sides are matched on the lower-cased name without it.  A full outer join
+    keeps operators seen on one side only.
     """
-    running_side = model.groupBy("company_name").agg(
+    running_side = model.groupBy(operator_key("company_name").alias("company_name")).agg(
         F.countDistinct("line_name", "line_number").alias("running_lines"),
         F.sum("qtd_running_buses").alias("running_buses"),
         F.max("timestamp").alias("running_at"))
-    parked = garage_rollup.groupBy(F.lower("company_name").alias("company_name")).agg(
+    parked = garage_rollup.groupBy(operator_key("company_name").alias("company_name")).agg(
         F.sum("total_stopped_buses").alias("parked_buses"), F.max("timestamp").alias("parked_at"))
     joined = running_side.join(parked, "company_name", "full_outer")
     return joined.select("company_name", F.coalesce("running_lines", F.lit(0)).alias("running_lines"),

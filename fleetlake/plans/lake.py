@@ -19,7 +19,7 @@ from fleetlake.operators import messages as m
 from fleetlake.operators import positions as p
 from fleetlake.operators.running import MODEL_COLUMNS
 from fleetlake.operators.running import running_buses_current as running_model
-from fleetlake.plans.catalog import line_catalog_build, line_catalog_build_live
+from fleetlake.plans.catalog import line_catalog_build
 from fleetlake.plans.running import running_buses_current
 from fleetlake.session import FLEET_ZONE, ensure_checkpoint_dir, scratch_path
 from fleetlake.sinks import files, tables
@@ -32,12 +32,10 @@ def _out(spark: SparkSession, out: str | None, name: str) -> str:
     return out.rstrip("/") if out else scratch_path(spark, name)
 
 
-def latest_folder(lake: DataFrame) -> tuple[str, str, str, str]:
-    """The greatest ``(year, month, day, hour)`` folder of a lake: its current hour."""
+def latest_folder(lake: DataFrame) -> tuple[str, str, str, str] | None:
+    """The greatest ``(year, month, day, hour)`` folder of a lake: its current hour; None for an empty lake."""
     row = lake.select(*S.HOUR_FOLDERS).agg(F.max(F.struct(*S.HOUR_FOLDERS)).alias("f")).first()
-    if row is None or row.f is None:
-        raise ValueError("the lake has no folders")
-    return tuple(row.f)
+    return tuple(row.f) if row is not None and row.f is not None else None
 
 
 def land_lake(spark: SparkSession, root: str, lake_root: str, fmt: str) -> None:
@@ -45,17 +43,46 @@ def land_lake(spark: SparkSession, root: str, lake_root: str, fmt: str) -> None:
     files.write_hour_lake(t.running_counts(spark, root), lake_root, fmt=fmt, mode="overwrite")
 
 
-def hour_partition_scan(spark: SparkSession, root: str, as_of=None, out: str | None = None) -> DataFrame:
+def greatest_folder(spark: SparkSession, lake_root: str) -> tuple[str, str, str, str] | None:
+    """The current hour of a standing lake, found from its folder names alone."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(lake_root)
+    store = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    found = []
+    for column in S.HOUR_FOLDERS:
+        names = [f.getPath().getName() for f in store.listStatus(path)] if store.exists(path) else []
+        values = [n.partition("=")[2] for n in names if n.startswith(f"{column}=")]
+        if not values:
+            return None
+        found.append(max(values))
+        path = spark._jvm.org.apache.hadoop.fs.Path(path, f"{column}={found[-1]}")
+    return tuple(found)
+
+
+def standing_hour(spark: SparkSession, root: str, as_of, lake_root: str | None) -> tuple[str, tuple | None]:
+    """The lake to read and the hour to serve.
+
+    A standing lake is never written.  Without one, the hour alone is landed
+    from the running counts in a lake of its own.
+    """
+    if lake_root:
+        return lake_root.rstrip("/"), as_of or greatest_folder(spark, lake_root)
+    counts = t.running_counts(spark, root)
+    as_of = as_of or latest_folder(counts)
+    lake_root = scratch_path(spark, "lake")
+    rows = counts.where(hour_predicate(as_of)) if as_of else counts.limit(0)
+    files.write_hour_lake(rows, lake_root, fmt="csv", mode="overwrite")
+    return lake_root, as_of
+
+
+def hour_partition_scan(spark: SparkSession, root: str, as_of=None, lake_root: str | None = None) -> DataFrame:
     """One local hour of the lake, read from its folder only (the scan prunes all others).
 
     The lake is headerless CSV, so columns are named and typed by position
     from the lake schema.  ``as_of`` is ``(year, month, day, hour)`` as
-    zero-padded strings; by default the lake's current (greatest) hour.
+    zero-padded strings; by default the lake's current (greatest) hour.  An
+    empty lake or hour gives no rows.
     """
-    lake_root = _out(spark, out, "lake")
-    land_lake(spark, root, lake_root, "csv")
-    if as_of is None:
-        as_of = latest_folder(t.running_counts(spark, root))
+    lake_root, as_of = standing_hour(spark, root, as_of, lake_root)
     return files.read_hour_lake(spark, lake_root, fmt="csv", as_of=as_of)
 
 
@@ -68,19 +95,18 @@ def external_table_refresh(spark: SparkSession, root: str, table: str = "running
 
 
 def serving_view_refresh(spark: SparkSession, root: str, as_of=None, table: str = "running_counts_lake",
-                         view: str = "running_buses", out: str | None = None) -> DataFrame:
+                         view: str = "running_buses", lake_root: str | None = None) -> DataFrame:
     """Re-register the lake table and republish the running model over one local hour.
 
     Only the ``as_of`` folder is read (by default the current hour); the
     latest snapshot inside it is joined to the catalog and regions, and the
-    result is published as ``view``.  A dashboard refresh reruns this job.
+    result is published as ``view``.  A dashboard refresh reruns this job over
+    the standing lake ``lake_root``, which it only reads.
     """
-    lake_root = _out(spark, out, "lake")
-    land_lake(spark, root, lake_root, "csv")
+    lake_root, as_of = standing_hour(spark, root, as_of, lake_root)
     lake = tables.refresh_external_table(spark, table, lake_root, fmt="csv")
-    if as_of is None:
-        as_of = latest_folder(t.running_counts(spark, root))
-    served = running_model(lake.where(hour_predicate(as_of)), t.line_catalog(spark, root), t.fleet_regions(spark, root))
+    hour = lake.where(hour_predicate(as_of)) if as_of else lake
+    served = running_model(hour, t.line_catalog(spark, root), t.fleet_regions(spark, root))
     served.createOrReplaceTempView(view)
     return spark.table(view)
 
@@ -116,8 +142,16 @@ def alias_json_scan(spark: SparkSession, root: str, out: str | None = None) -> D
     return files.read_json_array(spark, path, S.COMPANY_ALIASES)
 
 
-def publish_catalog(spark: SparkSession, catalog: DataFrame, unresolved: DataFrame, out: str) -> DataFrame:
-    """Write a built catalog as CSV with a header, plus the unresolved-line report, to ``out``."""
+def publish_catalog(spark: SparkSession, root: str, lines: DataFrame, out: str) -> DataFrame:
+    """Build the catalog of ``lines`` and write it as CSV with a header, plus the lines left unresolved.
+
+    The pages are read and parsed once: both results come from the short table
+    of resolved lines.
+    """
+    ensure_checkpoint_dir(spark)
+    resolved = cat.resolve_lines(lines, t.line_pages(spark, root)).checkpoint()
+    catalog = cat.catalog_from_resolved(resolved, t.company_aliases(spark, root))
+    unresolved = resolved.where(F.col("status") == "unresolved").select("line_name", "line_number")
     files.write_catalog_csv(catalog, f"{out}/catalog", header=True, mode="overwrite")
     files.write_csv(unresolved, f"{out}/unresolved", header=True, mode="overwrite")
     return files.read_catalog_csv(spark, f"{out}/catalog", header=True)
@@ -126,17 +160,14 @@ def publish_catalog(spark: SparkSession, catalog: DataFrame, unresolved: DataFra
 def line_catalog_publish(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build the catalog from the line list and publish it with its unresolved lines."""
     lines = cat.requested_lines(t.line_list(spark, root))
-    unresolved = cat.unresolved_lines(lines, t.line_pages(spark, root))
-    return publish_catalog(spark, line_catalog_build(spark, root), unresolved, _out(spark, out, "line-catalog"))
+    return publish_catalog(spark, root, lines, _out(spark, out, "line-catalog"))
 
 
 def line_catalog_live_publish(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build the catalog for the running lines and publish it with its unresolved lines."""
     keys = p.active_line_keys(t.position_snapshots(spark, root)).select(
         F.col("c").alias("line_name"), F.col("cl").cast("long").alias("line_number"))
-    unresolved = cat.unresolved_lines(keys, t.line_pages(spark, root))
-    return publish_catalog(spark, line_catalog_build_live(spark, root), unresolved,
-                           _out(spark, out, "line-catalog"))
+    return publish_catalog(spark, root, keys, _out(spark, out, "line-catalog"))
 
 
 def catalog_merge_publish(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -187,15 +218,16 @@ def lake_hour_backfill(spark: SparkSession, root: str, as_of=None, zone: str = F
                        lake_root: str | None = None) -> DataFrame:
     """Rebuild one local hour of the lake from the retained topic, stamped with message time.
 
-    Only the ``as_of`` folder is overwritten (dynamic partition overwrite),
-    so other hours stay untouched and running twice gives the same rows.
+    Only the ``as_of`` folder is replaced, so other hours stay untouched and
+    running twice gives the same rows; an hour without messages ends up empty.
     By default ``as_of`` is the latest local hour the topic holds.
     """
     messages = t.position_messages(spark, root)
     local = local_wall_clock("timestamp", zone)
     if as_of is None:
-        row = messages.agg(F.max(local).alias("t")).first()
-        ts = row.t
+        ts = messages.agg(F.max(local).alias("t")).first().t
+        if ts is None:
+            return spark.createDataFrame([], S.RUNNING_LAKE)
         as_of = (f"{ts.year:04d}", f"{ts.month:02d}", f"{ts.day:02d}", f"{ts.hour:02d}")
     y, mo, d, h = as_of
     start = F.make_timestamp_ntz(F.lit(int(y)), F.lit(int(mo)), F.lit(int(d)), F.lit(int(h)), F.lit(0), F.lit(0))
@@ -206,10 +238,10 @@ def lake_hour_backfill(spark: SparkSession, root: str, as_of=None, zone: str = F
             & (F.col("timestamp") < F.lit(utc_start + timedelta(hours=16))))
     in_hour = near & (local >= start) & (local < start + F.expr("INTERVAL 1 HOUR"))
     rows = m.messages_to_lake_rows(messages.where(in_hour), local)
-    rows = rows.select(*S.LAKE_DATA_COLUMNS, F.lit(y).alias("year"), F.lit(mo).alias("month"),
-                       F.lit(d).alias("day"), F.lit(h).alias("hour"))
     target = lake_root or scratch_path(spark, "lake")
-    files.write_hour_lake(rows, target, fmt="parquet", mode="overwrite")
+    # The hour's own folder is replaced, also when no message is left for it.
+    folder = "/".join(f"{column}={value}" for column, value in zip(S.HOUR_FOLDERS, as_of))
+    rows.select(*S.LAKE_DATA_COLUMNS).write.mode("overwrite").parquet(f"{target}/{folder}")
     return files.read_hour_lake(spark, target, fmt="parquet", as_of=as_of)
 
 

@@ -105,34 +105,57 @@ def hourly_lake_sink(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_path(spark, "hourly-sink")
     stream = table_stream(spark, file_stream_path(root, t.RUNNING_COUNTS), S.RUNNING_LAKE)
     rows = stream.select(*S.LAKE_DATA_COLUMNS, *hour_folders("timestamp"))
+    # Rows of an hour meet in a few tasks, so that an hour folder gets a few files and no task gets all.
+    rows = rows.repartition(*S.HOUR_FOLDERS, F.xxhash64(*S.LAKE_DATA_COLUMNS) % 4)
     q = ingest.start_lake_sink(rows, f"{work}/lake", f"{work}/checkpoint", trigger=AVAILABLE_NOW)
     run_to_completion(q)
     return read_hour_lake(spark, f"{work}/lake")
 
 
-def _garage_topic(spark: SparkSession, root: str, work: str) -> str:
-    """Publish the garage messages (record time = response fetch time) to a file topic."""
+SLICES = 6
+"""Batches in which landed history is played into a stateful stream."""
+
+
+def play_in_order(rows: DataFrame, time: str, path: str, advance, slices: int = SLICES) -> None:
+    """Feed ``rows`` to a stream over ``path`` in order of ``time``, slice by slice.
+
+    A stateful stream closes groups as time moves on, so history has to reach it
+    as a live feed would: each slice is written in parallel, then ``advance`` runs
+    the query over it and stops.  The checkpoint carries the state to the next
+    slice, and memory holds the open groups of one slice only.
+    """
+    micros = rows.select(F.unix_micros(F.col(time).cast("timestamp")).alias("t"))
+    edges = sorted(set(micros.approxQuantile("t", [i / slices for i in range(1, slices)], 0.01)))
+    at = F.coalesce(F.unix_micros(F.col(time).cast("timestamp")), F.lit(-(1 << 62)))
+    for low, high in zip([None, *edges], [*edges, None]):
+        part = rows if low is None else rows.where(at > F.lit(int(low)))
+        (part if high is None else part.where(at <= F.lit(int(high)))).write.mode("append").parquet(path)
+        advance()
+
+
+def _garage_topic(spark: SparkSession, root: str, work: str) -> DataFrame:
+    """The garage messages (record time = response fetch time), published to a file topic."""
     companies = g.latest_directory(t.operator_directory(spark, root))
     records = g.garage_feed_publish(t.garage_snapshots(spark, root), companies)
     path = f"{work}/topic-garage"
     publish_messages(records.select("key", "value", F.col("fetched_at").alias("timestamp")),
                      "fleet.garage", path=path)
-    return path
-
-
+    return spark.read.parquet(path)
 
 
 def _run_count_stream(spark: SparkSession, root: str, work: str, rollup=None, hourly: bool = False) -> str:
-    counts = gs.stopped_bus_count_stream(message_stream(spark, path=_garage_topic(spark, root, work)))
-    partition_cols: list[str] = []
-    if hourly:
-        counts = gs.with_local_hour_folders(counts, FLEET_ZONE)
-        partition_cols = list(S.HOUR_FOLDERS)
-    sink = f"{work}/counts"
-    writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(batch_folder_writer(sink, partition_cols, rollup=rollup))
-              .option("checkpointLocation", f"{work}/checkpoint"))
-    run_to_completion(apply_trigger(writer, AVAILABLE_NOW).start())
+    sink, feed = f"{work}/counts", f"{work}/feed"
+
+    def advance() -> None:
+        counts = gs.stopped_bus_count_stream(message_stream(spark, path=feed))
+        if hourly:
+            counts = gs.with_local_hour_folders(counts, FLEET_ZONE)
+        writer = (counts.writeStream.outputMode("update")
+                  .foreachBatch(batch_folder_writer(sink, list(S.HOUR_FOLDERS) if hourly else [], rollup=rollup))
+                  .option("checkpointLocation", f"{work}/checkpoint"))
+        run_to_completion(apply_trigger(writer, AVAILABLE_NOW).start())
+
+    play_in_order(_garage_topic(spark, root, work), "timestamp", feed, advance)
     return sink
 
 
@@ -173,22 +196,34 @@ def stream_watermark(spark: SparkSession, root: str) -> DataFrame:
     """Garage counts emitted in append mode: a group is written only once the two-minute
     watermark has passed it, after which its state is evicted and late rows are dropped."""
     work = scratch_path(spark, "garage-append")
-    counts = gs.stopped_bus_count_stream(message_stream(spark, path=_garage_topic(spark, root, work)))
-    q = (counts.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out")
-         .option("checkpointLocation", f"{work}/checkpoint").trigger(**AVAILABLE_NOW).start())
-    run_to_completion(q)
+    feed = f"{work}/feed"
+
+    def advance() -> None:
+        counts = gs.stopped_bus_count_stream(message_stream(spark, path=feed))
+        run_to_completion(counts.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out")
+                          .option("checkpointLocation", f"{work}/checkpoint").trigger(**AVAILABLE_NOW).start())
+
+    play_in_order(_garage_topic(spark, root, work), "timestamp", feed, advance)
     return spark.read.schema(S.GARAGE_COUNT).parquet(f"{work}/out")
 
 
+def _play_window_counts(spark: SparkSession, root: str, work: str, mode: str) -> None:
+    """Count the lake's windows in a stream and write what it emits below ``work``."""
+    def advance() -> None:
+        stream = table_stream(spark, f"{work}/feed", S.RUNNING_LAKE)
+        writer = (window_counts_stream(stream).writeStream.outputMode(mode)
+                  .foreachBatch(batch_folder_writer(f"{work}/out", []))
+                  .option("checkpointLocation", f"{work}/checkpoint"))
+        run_to_completion(apply_trigger(writer, AVAILABLE_NOW).start())
+
+    counts = t.running_counts(spark, root).where(F.col("timestamp").isNotNull())
+    play_in_order(counts, "timestamp", f"{work}/feed", advance)
+
+
 def stream_window_count(spark: SparkSession, root: str) -> DataFrame:
     """Lake rows and buses per line in two-minute tumbling windows of a stream."""
     work = scratch_path(spark, "window-count")
-    stream = table_stream(spark, file_stream_path(root, t.RUNNING_COUNTS), S.RUNNING_LAKE)
-    counts = window_counts_stream(stream)
-    writer = (counts.writeStream.outputMode("update")
-              .foreachBatch(batch_folder_writer(f"{work}/out", []))
-              .option("checkpointLocation", f"{work}/checkpoint"))
-    run_to_completion(apply_trigger(writer, AVAILABLE_NOW).start())
+    _play_window_counts(spark, root, work, "update")
     keys = ["window_start", "line_name", "line_number"]
     return latest_per_key(spark, f"{work}/out", keys, ["window_end", "rows", "buses"],
                           empty_schema=WINDOW_COUNT).select(
@@ -205,11 +240,7 @@ def stream_output_modes(spark: SparkSession, root: str) -> DataFrame:
     results = []
     for mode in ["append", "update", "complete"]:
         work = scratch_path(spark, f"modes-{mode}")
-        stream = table_stream(spark, file_stream_path(root, t.RUNNING_COUNTS), S.RUNNING_LAKE)
-        writer = (window_counts_stream(stream).writeStream.outputMode(mode)
-                  .foreachBatch(batch_folder_writer(f"{work}/out", []))
-                  .option("checkpointLocation", f"{work}/checkpoint"))
-        run_to_completion(apply_trigger(writer, AVAILABLE_NOW).start())
+        _play_window_counts(spark, root, work, mode)
         emitted = read_batch_folders(spark, f"{work}/out", WINDOW_COUNT)
         results.append(emitted.agg(F.lit(mode).alias("mode"), F.count(F.lit(1)).alias("rows_emitted"),
                                    F.countDistinct("window_start").alias("windows")))
@@ -233,6 +264,22 @@ def console_sink(spark: SparkSession, root: str) -> DataFrame:
         F.count(F.lit(1)).alias("rows"), F.sum("qtd_running_buses").alias("buses"))
 
 
+def stream_checkpoint_resume(spark: SparkSession, root: str, rounds: int = 3) -> DataFrame:
+    """Ingest the topic in rounds, stopping after each and restarting on the same checkpoint.
+
+    The last restart finds nothing new.  No message is lost or landed twice.
+    """
+    work = scratch_path(spark, "resume")
+    topic, lake, checkpoint = f"{work}/topic", f"{work}/lake", f"{work}/checkpoint"
+    records = t.position_messages(spark, root)
+    part = F.pmod(F.xxhash64("topic", "partition", "offset"), F.lit(rounds))
+    for r in range(rounds):
+        records.where(part == r).write.mode("append").parquet(topic)
+        ingest_topic(spark, topic, lake, checkpoint)
+    ingest_topic(spark, topic, lake, checkpoint)
+    return read_hour_lake(spark, lake)
+
+
 # Reference SQL (DuckDB dialect) over the landed tables.
 
 MESSAGE_RECORDS_SQL = """

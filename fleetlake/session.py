@@ -1,20 +1,15 @@
-"""Session helpers: scratch locations and size-checked broadcasts."""
+"""Session helpers: scratch locations, the fleet's time zone and settings for large inputs."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 FLEET_ZONE = "America/Sao_Paulo"
 """The fleet's local time zone (UTC-3 without daylight saving since 2019)."""
 
-BROADCAST_MAX_ROWS = 1_000_000
-"""Largest row count a dimension may have to be broadcast to every task."""
-
-
 def shared_dir(spark: SparkSession) -> str:
     """Return the cluster-wide folder named by ``spark.checkpoint.dir``.
 
@@ -39,7 +34,11 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh, run-unique folder below the shared folder."""
+    """A fresh, run-unique folder below the shared folder.
+
+    Jobs called without an output location write there and leave the result in
+    place for the caller, who removes ``<shared folder>/fleetlake`` when done with it.
+    """
     return f"{shared_dir(spark)}/fleetlake/{name}-{uuid.uuid4().hex[:12]}"
 
 
@@ -49,17 +48,6 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         spark.sparkContext.setCheckpointDir(f"{shared_dir(spark)}/rdd-checkpoints")
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Hint a broadcast only after checking that ``df`` holds at most ``max_rows`` rows.
-
-    The count runs as a small Spark job of its own.  Above the bound the frame
-    is returned unhinted and Spark picks the join strategy (adaptive execution
-    may still convert it to a broadcast join at run time).
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def cluster_conf(input_bytes: int, *, target_partition_bytes: int = 128 * 1024 ** 2,
                  executor_cores: int = 4, executors: int = 1000, rocksdb_state: bool = False) -> dict[str, str]:
     """Session settings sized for ``input_bytes`` of landed data.

@@ -2,8 +2,9 @@
 
 CSV settings are shared by writers and readers so a round trip is lossless:
 double quotes group fields and escape themselves, outer blanks are kept,
-nulls are written as ``\\N`` so that an empty string reads back as empty,
-and wall-clock times keep their microseconds.
+nulls have a mark of their own so that an empty string reads back as empty,
+and wall-clock times keep their microseconds.  Values may hold line breaks, so a
+file is read as a whole; writers bound its size.
 """
 
 from __future__ import annotations
@@ -15,10 +16,16 @@ from pyspark.sql.types import StructType
 from fleetlake import schemas as S
 from fleetlake.functions.time import hour_predicate
 
+NULL_MARK = "\ufdd0"
+"""Stands for null; this code point is reserved and never part of a text."""
+
+CSV_READ = {"multiLine": "true"}
+CSV_WRITE = {"maxRecordsPerFile": "1000000"}
 CSV_OPTIONS = {
     "quote": '"',
     "escape": '"',
-    "nullValue": "\\N",
+    "nullValue": NULL_MARK,
+    "lineSep": "\n",
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -28,11 +35,11 @@ CSV_OPTIONS = {
 
 def write_csv(df: DataFrame, path: str, header: bool, mode: str = "append") -> None:
     """Write ``df`` as CSV below ``path``; one file per task, written in parallel."""
-    df.write.mode(mode).options(**CSV_OPTIONS).option("header", str(header).lower()).csv(path)
+    df.write.mode(mode).options(**CSV_OPTIONS, **CSV_WRITE).option("header", str(header).lower()).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, header: bool) -> DataFrame:
-    return spark.read.schema(schema).options(**CSV_OPTIONS).option("header", str(header).lower()).csv(path)
+    return spark.read.schema(schema).options(**CSV_OPTIONS, **CSV_READ).option("header", str(header).lower()).csv(path)
 
 
 def write_catalog_csv(catalog: DataFrame, path: str, header: bool = True, mode: str = "append") -> None:
@@ -87,7 +94,7 @@ def write_hour_lake(rows: DataFrame, root: str, fmt: str = "parquet", mode: str
     w = (out.write.mode(mode)
          .option("partitionOverwriteMode", "dynamic").partitionBy(*S.HOUR_FOLDERS))
     if fmt == "csv":
-        w.options(**CSV_OPTIONS).option("header", "false").csv(root)
+        w.options(**CSV_OPTIONS, **CSV_WRITE).option("header", "false").csv(root)
     elif fmt == "parquet":
         w.parquet(root)
     else:
@@ -103,7 +110,7 @@ def read_hour_lake(spark: SparkSession, root: str, fmt: str = "parquet",
     """
     reader = spark.read.schema(S.RUNNING_LAKE)
     if fmt == "csv":
-        df = reader.options(**CSV_OPTIONS).option("header", "false").csv(root)
+        df = reader.options(**CSV_OPTIONS, **CSV_READ).option("header", "false").csv(root)
     else:
         df = reader.parquet(root)
     return df.where(hour_predicate(as_of)) if as_of else df

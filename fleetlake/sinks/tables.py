@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.sinks.files import CSV_OPTIONS
+from fleetlake.sinks.files import CSV_OPTIONS, CSV_READ
 
 
 def _quote(name: str) -> str:
@@ -26,7 +26,7 @@ def refresh_external_table(spark: SparkSession, table: str, lake_root: str, fmt:
     spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
     options = ""
     if fmt == "csv":
-        opts = dict(CSV_OPTIONS, header="false")
+        opts = dict(CSV_OPTIONS, **CSV_READ, header="false")
         options = "OPTIONS (" + ", ".join(f"'{k}' {_literal(v)}" for k, v in opts.items()) + ")"
     spark.sql(f"""
         CREATE TABLE {_quote(table)} (
@@ -34,7 +34,7 @@ def refresh_external_table(spark: SparkSession, table: str, lake_root: str, fmt:
             year STRING, month STRING, day STRING, hour STRING)
         USING {fmt} {options}
         PARTITIONED BY (year, month, day, hour)
-        LOCATION '{lake_root}'
+        LOCATION {_literal(lake_root)}
     """)
     spark.catalog.recoverPartitions(table)
     return spark.table(table)

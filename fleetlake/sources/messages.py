@@ -8,10 +8,15 @@ glob) of Parquet files with that schema; new files are new records.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlake import schemas as S
 
 
+RECORD_TIME_HEADER = "record_time_micros"
+"""Kafka header with a record's own time, such as that of the poll it came from; it replaces the time of sending."""
+
+
 def file_stream_path(root: str, name: str) -> str:
     """A glob naming exactly one landed Parquet table, usable as a file stream source.
 
@@ -40,12 +45,15 @@ def message_stream(spark: SparkSession, *, transport: str = "files", path: str |
                   .option("kafka.bootstrap.servers", bootstrap_servers)
                   .option("subscribe", topic)
                   .option("startingOffsets", starting_offsets)
-                  .option("failOnDataLoss", "false"))
+                  .option("includeHeaders", "true"))
         if min_partitions:
             reader = reader.option("minPartitions", min_partitions)
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", max_offsets_per_trigger)
-        return reader.load()
+        records = reader.load()
+        sent = F.get(F.filter("headers", lambda h: h["key"] == RECORD_TIME_HEADER), 0)["value"].cast("string")
+        return records.withColumn("timestamp", F.coalesce(
+            F.timestamp_micros(sent.try_cast("long")), "timestamp")).drop("headers")
     if transport == "files":
         reader = spark.readStream.schema(S.MESSAGE)
         if max_files_per_trigger:

@@ -57,11 +57,21 @@ def latest_per_key(spark: SparkSession, root: str, keys: list[str], value_cols:
     return df.groupBy(*keys).agg(latest.alias("_l")).select(*keys, *[F.col(f"_l.{c}").alias(c) for c in value_cols])
 
 
+def print_rows(df: DataFrame) -> None:
+    """Print every row in full, tab-separated under a header; the driver holds one partition at a time."""
+    print("\t".join(df.columns))
+    for row in df.toLocalIterator():
+        print("\t".join("NULL" if v is None else str(v) for v in row))
+
+
 def console_sink(stream: DataFrame, output_mode: str = "complete", trigger: dict | None = None,
-                 checkpoint: str | None = None, num_rows: int = 1000):
-    """Print every trigger's result, untruncated, to the driver's console."""
-    w = (stream.writeStream.format("console").outputMode(output_mode)
-         .option("truncate", "false").option("numRows", num_rows))
+                 checkpoint: str | None = None):
+    """Print every trigger's whole result, untruncated, to the driver's console."""
+    def show(batch: DataFrame, batch_id: int) -> None:
+        print(f"Batch: {batch_id}")
+        print_rows(batch)
+
+    w = stream.writeStream.foreachBatch(show).outputMode(output_mode)
     if checkpoint:
         w = w.option("checkpointLocation", checkpoint)
     return apply_trigger(w, trigger).start()
