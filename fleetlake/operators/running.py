@@ -130,7 +130,7 @@ def uncatalogued_running_lines(lake: DataFrame, catalog: DataFrame, regions: Dat
 
 def operator_key(name: str) -> F.Column:
     """An operator's name in lower case without legal form, so that its spellings meet."""
-    bare = F.regexp_replace(F.lower(name), r"(^|\s)(consorcio|s/a|s\.a\.?|ltda\.?)(?=\s|$)", " ")
+    bare = F.regexp_replace(F.lower(name), r"(^|\s)(consorcio|s/a|s\.a\.?|ltda\.?|me)(?=\s|$)", " ")
     return F.trim(F.regexp_replace(bare, r"\s+", " "))
 
 

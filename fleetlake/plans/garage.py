@@ -201,15 +201,18 @@ SELECT {json_text('x', 'c')} AS c, {json_int('x', 'cl')} AS cl, {json_int('x', '
        e.a AS code_area_operation, e.c AS company_reference_code, e.n AS company_name
 FROM g_vehicles JOIN entries e ON e.c = g_vehicles.code"""
 
+_OPERATOR_KEY = (r"trim(regexp_replace(regexp_replace(replace(lower(company_name), ' ', '  '), "
+                 r"'(^|\s)(consorcio|s/a|s\.a\.?|ltda\.?|me)(\s|$)', ' ', 'g'), '\s+', ' ', 'g'))")
+
 FLEET_STATUS_SQL = f"""
 WITH model AS ({running_sql.LATEST_MODEL_SQL}),
 garage_model AS ({GARAGE_MODEL_SQL}),
 r AS (
-  SELECT company_name, count(DISTINCT line_name || chr(1) || CAST(line_number AS VARCHAR)) AS running_lines,
+  SELECT {_OPERATOR_KEY} AS company_name, count(DISTINCT line_name || chr(1) || CAST(line_number AS VARCHAR)) AS running_lines,
          sum(qtd_running_buses) AS running_buses, max(timestamp) AS running_at
   FROM model GROUP BY 1),
 p AS (
-  SELECT lower(company_name) AS company_name, sum(total_stopped_buses) AS parked_buses, max(timestamp) AS parked_at
+  SELECT {_OPERATOR_KEY} AS company_name, sum(total_stopped_buses) AS parked_buses, max(timestamp) AS parked_at
   FROM garage_model GROUP BY 1)
 SELECT coalesce(r.company_name, p.company_name) AS company_name, coalesce(r.running_lines, 0) AS running_lines,
        r.running_buses, r.running_at, p.parked_buses, p.parked_at

@@ -55,16 +55,21 @@ def test_directory_names_are_folded_keeping_case(spark):
 
 def test_operator_fleet_status_joins_both_sides(spark):
     root = data_root("sf0.01")
-    status = {r.company_name: r for r in gp.operator_fleet_status(spark, root).collect()}
-    model_totals = {r.company_name: r.buses for r in rp.company_running_totals(spark, root).collect()}
-    for name, buses in model_totals.items():
-        assert status[name].running_buses == buses
-    parked = {}
-    for r in gp.garage_region_rollup(spark, root).collect():
-        parked[r.company_name.lower()] = parked.get(r.company_name.lower(), 0) + r.total_stopped_buses
-    for name, total in parked.items():
-        assert status[name].parked_buses == total
-    assert set(status) == set(model_totals) | set(parked)
+    forms = {"consorcio", "s/a", "ltda", "ltda.", "me"}
+
+    def totals(pairs):
+        found = {}
+        for name, buses in pairs:
+            key = " ".join(w for w in name.lower().split() if w not in forms)
+            found[key] = found.get(key, 0) + buses
+        return found
+
+    status = gp.operator_fleet_status(spark, root).collect()
+    running = totals((r.company_name, r.buses) for r in rp.company_running_totals(spark, root).collect())
+    parked = totals((r.company_name, r.total_stopped_buses) for r in gp.garage_region_rollup(spark, root).collect())
+    assert {r.company_name: r.running_buses for r in status if r.running_lines} == running
+    assert {r.company_name: r.parked_buses for r in status if r.parked_buses} == parked
+    assert len(status) == len(set(running) | set(parked))
 
 
 def test_garage_feed_publish_keeps_bodies_but_normalises_lines(spark):

@@ -52,13 +52,13 @@ def test_external_table_sees_every_row(spark):
 
 def test_hour_scan_reads_one_folder_only(spark):
     root = data_root("sf0.01")
-    as_of = ("2026", "03", "04", "20")
+    as_of = ("2026", "03", "03", "20")
     got = lake.hour_partition_scan(spark, root, as_of=as_of)
-    plan = got._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan or "partitionFilters" in plan.lower() or "PartitionCount" in plan
+    assert {f.rsplit("/", 1)[0].split("/lake", 1)[1].split("/", 1)[1] for f in got.inputFiles()} == {
+        "year=2026/month=03/day=03/hour=20"}
     want = t.running_counts(spark, root).where((F.col("year") == "2026") & (F.col("month") == "03")
-                                               & (F.col("day") == "04") & (F.col("hour") == "20"))
-    assert _bag(got) == _bag(want)
+                                               & (F.col("day") == "03") & (F.col("hour") == "20"))
+    assert _bag(got) == _bag(want) and got.count()
     empty = lake.hour_partition_scan(spark, root, as_of=("1999", "01", "01", "00"))
     assert empty.count() == 0
 
