@@ -14,17 +14,26 @@ from fleetlake.llm.common import corpus_table, stored
 from fleetlake.llm.jobs import tokenizer_file
 
 
+def with_ids(docs: DataFrame, kept: DataFrame) -> DataFrame:
+    """The documents whose ids are in ``kept``.
+
+    Both sides are always dealt out by id: the ids of a corpus grow with it, so a
+    plan that sends them to every task would hold for small inputs only.
+    """
+    return docs.join(kept.hint("merge"), "doc_id", "left_semi")
+
+
 def keep_regular(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Leave out documents that the quality rules reject, and rows without an id."""
     kept = stored(outliers.quality_rules(docs).where("kept").select(F.col("id").alias("doc_id")).distinct(), "kept")
-    return docs.join(kept, "doc_id", "left_semi")
+    return with_ids(docs, kept)
 
 
 def keep_one_of_copies(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Of each group of near copies keep the document with the smallest id; of repeated rows keep one."""
     groups = simhash.near_duplicates(docs, shingle=3, max_bits=2).where("id = component")
     kept = stored(groups.groupBy(F.col("id").alias("doc_id")).agg(F.count(F.lit(1)).alias("times")), "kept")
-    once = docs.join(kept.where("times = 1"), "doc_id", "left_semi")
+    once = with_ids(docs, kept.where("times = 1"))
     repeated = docs.join(kept.where("times > 1"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
     return once.unionByName(repeated)
 
