@@ -101,11 +101,13 @@ def top_k(table: DataFrame, queries: Column, *, k: int = 5, scale: int = 256, ce
     rows, wanted = blocks(vectors, "vector-blocks"), blocks(asked, "query-blocks")
     # A stated query set against all rows: every block of queries meets every block of vectors once.
     pairs = rows.crossJoin(wanted.select(F.col("size").alias("of"), F.col("ids").alias("query_ids"),
-                                         F.col("data").alias("query_data"))).where("size = of")
+                                         F.col("data").alias("query_data")))
 
     def search(batches):
         for batch in batches:
-            for size, ids, data, query_ids, query_data in zip(*(c.to_pylist() for c in batch.columns)):
+            for size, ids, data, of, query_ids, query_data in zip(*(c.to_pylist() for c in batch.columns)):
+                if size != of:  # a join on the length would deal all blocks to one task
+                    continue
                 ids, query_ids = np.frombuffer(ids, np.int64), np.frombuffer(query_ids, np.int64)
                 data, query_data = (np.frombuffer(d, np.int64).reshape(len(n), size)
                                     for d, n in ((data, ids), (query_data, query_ids)))
@@ -116,7 +118,7 @@ def top_k(table: DataFrame, queries: Column, *, k: int = 5, scale: int = 256, ce
                      pa.array(np.concatenate([f[1] for f in found])), pa.array(np.concatenate([f[2] for f in found]))],
                     schema=HITS)
 
-    hits = (pairs.select("size", "ids", "data", "query_ids", "query_data")
+    hits = (pairs.select("size", "ids", "data", "of", "query_ids", "query_data")
             .mapInArrow(search, "query_id long, vec_id long, score long"))
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return hits.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
