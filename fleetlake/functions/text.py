@@ -65,18 +65,20 @@ def fold_accents_lower(col: Column | str) -> Column:
     return fold_accents(F.lower(c))
 
 
-def input_value(html: Column | str, field_id: str) -> Column:
+def input_value(html: Column | str, field_id: str, filled: bool = False) -> Column:
     """The ``value="..."`` of the first ``<input>`` tag whose id is ``field_id``.
 
     The match never leaves one tag, so several tags on one HTML line do not
     merge.  The value is returned verbatim (entities stay encoded); a tag
     without a value attribute, or no tag, gives null; ``value=""`` gives ''.
+    With ``filled``, tags whose value is blank are passed over too.
     """
+    value = r'\svalue="[^"]*[^"\s][^"]*"' if filled else r'\svalue="[^"]*"'
     h = F.col(html) if isinstance(html, str) else html
     tags = F.regexp_extract_all(h, F.lit(r'<input\s(?:[^>"]|"[^"]*")*>'), 0)
     wanted = F.filter(
         tags,
-        lambda t: t.rlike(r'\sid="' + field_id + r'"') & t.rlike(r'\svalue="[^"]*"'),
+        lambda t: t.rlike(r'\sid="' + field_id + r'"') & t.rlike(value),
     )
     first = F.get(wanted, 0)
     return F.when(first.isNotNull(), F.regexp_extract(first, r'\svalue="([^"]*)"', 1))

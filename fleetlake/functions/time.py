@@ -43,12 +43,8 @@ def local_wall_clock(instant: Column | str, zone: str) -> Column:
 def hour_folders(local_ts: Column | str) -> list[Column]:
     """Zero-padded local year, month, day and hour of a wall-clock time, as strings."""
     ts = _col(local_ts)
-    return [
-        F.date_format(ts, "yyyy").alias("year"),
-        F.date_format(ts, "MM").alias("month"),
-        F.date_format(ts, "dd").alias("day"),
-        F.date_format(ts, "HH").alias("hour"),
-    ]
+    parts = {"year": (F.year, 4), "month": (F.month, 2), "day": (F.dayofmonth, 2), "hour": (F.hour, 2)}
+    return [F.lpad(part(ts).cast("string"), width, "0").alias(name) for name, (part, width) in parts.items()]
 
 
 def hour_predicate(as_of: tuple[str, str, str, str]) -> Column:

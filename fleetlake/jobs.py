@@ -7,9 +7,9 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetlake.plans import catalog, garage, lake, messages, positions, quality, running, streams
+from fleetlake.plans import catalog, garage, lake, messages, positions, quality, running, service, streams
 
-_MODULES = [running, catalog, positions, garage, messages, quality, lake, streams]
+_MODULES = [running, catalog, positions, garage, messages, quality, lake, service, streams]
 _HELPERS = {"latest_folder", "land_lake", "publish_catalog", "ingest_topic", "standing_hour"}
 
 

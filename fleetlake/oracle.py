@@ -6,7 +6,7 @@ names and is kept beside its job; tests compare the job's output with it.
 
 from __future__ import annotations
 
-from fleetlake.plans import catalog, garage, lake, messages, positions, quality, running, streams
+from fleetlake.plans import catalog, garage, lake, messages, positions, quality, running, service, streams
 
 
 def oracle_queries() -> dict[str, str]:
@@ -89,4 +89,10 @@ def oracle_queries() -> dict[str, str]:
         "vehicle_activity_by_line": positions.LINE_VEHICLE_ACTIVITY_SQL,
         "check_not_null": quality.LAKE_NULLS_SQL,
         "check_accepted_values": quality.UNKNOWN_COLORS_SQL,
+        "operator_bus_hours": service.BUS_HOURS_SQL,
+        "line_service_alerts": service.SERVICE_ALERTS_SQL,
+        "lake_repair": service.REPAIRED_LAKE_SQL,
+        "line_speed_hourly": service.LINE_SPEED_SQL,
+        "line_bunching": service.LINE_BUNCHING_SQL,
+        "line_operator_history": service.OPERATOR_PERIODS_SQL,
     }
