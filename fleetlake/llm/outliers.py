@@ -1,10 +1,12 @@
 """Quality rules: documents whose statistics lie far from those of their language and source.
 
 Each group's centre and spread are estimated by the minimum covariance
-determinant: take the share of rows closest to the present estimate, estimate
-anew from those alone, and repeat.  Outliers, even many of them, thus don't
-widen the spread that is to expose them.  Every turn is an aggregation over a
-small table of statistics, so a group may hold any number of rows.
+determinant: take just over half of the rows, those closest to the present
+estimate, estimate anew from them alone, and repeat until the determinant falls
+no further.  This runs from several centres, and the estimate with the smallest
+determinant counts.  Outliers, even if nearly half of a group, thus don't widen
+the spread that is to expose them.  Every turn is an aggregation over a small
+table of statistics, so a group may hold any number of rows.
 """
 
 from __future__ import annotations
@@ -36,6 +38,9 @@ FEATURES = {
 }
 """Transformed statistics, each with the least standard deviation that counts as a difference."""
 
+STARTS = [0.5, 0.35, 0.65]
+"""Quantiles of the statistics at which the search for a group's centre starts."""
+
 
 def repeated_words(words: list[bytes], width: int = 3) -> int:
     """Words that stand in a window of ``width`` words which the text holds more than once."""
@@ -92,27 +97,27 @@ def squared_distance(size: int) -> Column:
 
 
 def estimates(rows: DataFrame, floors: list[float]) -> DataFrame:
-    """Centre and inverse covariance of ``x`` for each ``cell``."""
+    """Centre, inverse covariance and logarithm of its determinant, of ``x`` for each ``cell`` and ``start``."""
     size = len(floors)
     pairs = list(combinations_with_replacement(range(size), 2))
     x = F.col("x")
-    sums = rows.groupBy("cell").agg(F.array(*(F.avg(x[i]) for i in range(size))).alias("centre"),
-                                    F.array(*(F.avg(x[i] * x[j]) for i, j in pairs)).alias("products"))
+    sums = rows.groupBy("cell", "start").agg(F.array(*(F.avg(x[i]) for i in range(size))).alias("centre"),
+                                             F.array(*(F.avg(x[i] * x[j]) for i, j in pairs)).alias("products"))
 
     def invert(batches):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            centre = np.array(batch.column(1).to_pylist())
+            centre = np.array(batch.column(2).to_pylist())
             spread = np.empty((batch.num_rows, size, size))
-            for (i, j), product in zip(pairs, np.array(batch.column(2).to_pylist()).T):
+            for (i, j), product in zip(pairs, np.array(batch.column(3).to_pylist()).T):
                 spread[:, i, j] = spread[:, j, i] = product - centre[:, i] * centre[:, j]
-            inverse = np.linalg.inv(spread + np.diag(np.square(floors)))
-            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1),
-                                              pa.array(inverse.reshape(-1, size * size).tolist())],
-                                             names=["cell", "centre", "inverse"])
+            spread += np.diag(np.square(floors))
+            inverse = np.linalg.inv(spread).reshape(-1, size * size)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(inverse.tolist()), pa.array(np.linalg.slogdet(spread)[1])],
+                                             names=["cell", "start", "centre", "inverse", "volume"])
 
-    return sums.mapInArrow(invert, "cell string, centre array<double>, inverse array<double>")
+    return sums.mapInArrow(invert, "cell string, start int, centre array<double>, inverse array<double>, volume double")
 
 
 def pooled(rows: DataFrame, least: int) -> DataFrame:
@@ -126,7 +131,7 @@ def pooled(rows: DataFrame, least: int) -> DataFrame:
     return rows
 
 
-def quality_rules(docs: DataFrame, *, core: float = 0.75, turns: int = 4, tail: float = 1e-6, least: int = 200,
+def quality_rules(docs: DataFrame, *, core: float = 0.51, turns: int = 30, tail: float = 1e-6, least: int = 200,
                   id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
                   source_col: str = "source") -> DataFrame:
     """Judge every document by plain rules and by its distance from its language and source.
@@ -134,8 +139,8 @@ def quality_rules(docs: DataFrame, *, core: float = 0.75, turns: int = 4, tail:
     Returns ``id``, the counts, ``base_failed`` (under 50 words, or over half of
     them in repeated windows), ``distance`` (squared, scaled so that ordinary
     documents follow a chi-square distribution; null if ``base_failed``) and
-    ``kept``.  ``core`` is the share of rows that an estimate rests on and
-    ``tail`` the chance of an ordinary document to be rejected.  Groups of under
+    ``kept``.  ``core`` is the share of rows that an estimate rests on,
+    ``turns`` the most turns that it may take and ``tail`` the chance of an ordinary document to be rejected.  Groups of under
     ``least`` rows share an estimate with others of their language, then with
     all.  Null languages and sources form groups like any other value, null
     texts count as empty, and repeated rows are judged alike.
@@ -149,18 +154,29 @@ def quality_rules(docs: DataFrame, *, core: float = 0.75, turns: int = 4, tail:
     vectors = counts.withColumn("x", F.when(~F.col("base_failed"), F.array(*map(F.expr, FEATURES))))
     vectors = stored(pooled(vectors, least), "vectors")
     judged = vectors.where("not base_failed")
-    # The first turn starts from medians, which outliers hardly move.
     x = F.col("x")
-    middle = judged.groupBy("cell").agg(F.array(*(F.percentile_approx(x[i], 0.5, 1000) for i in range(size))).alias("centre"))
+    middle = judged.groupBy("cell").agg(F.array(*(F.percentile_approx(x[i], STARTS, 1000) for i in range(size))).alias("at"))
     unit = [float(i == j) / floors[i] ** 2 for i in range(size) for j in range(size)]
-    present = middle.withColumn("inverse", F.array(*map(F.lit, unit)))
-    for turn in range(turns + 1):
-        present = stored(present, "estimates")
+    starts = F.array(*(F.struct(F.lit(k).alias("start"), F.transform("at", lambda q: q[k]).alias("centre"))
+                       for k in range(len(STARTS))))
+    present = stored(middle.select("cell", F.inline(starts)).withColumns(
+        {"inverse": F.array(*map(F.lit, unit)), "volume": F.lit(float("inf"))}), "estimates")
+
+    def measured(present: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Distances from the estimates, and how far the core of each reaches."""
         distances = judged.join(present, "cell").withColumn("distance", squared_distance(size))
-        reach = stored(distances.groupBy("cell").agg(F.percentile_approx("distance", core, 1000).alias("reach")), "reach")
-        if turn < turns:
-            present = estimates(distances.join(reach, "cell").where("distance <= reach"), floors)
-    scale = present.join(reach, "cell")
+        reach = distances.groupBy("cell", "start").agg(F.percentile_approx("distance", core, 1000).alias("reach"))
+        return distances, stored(reach, "reach")
+
+    for _ in range(turns):
+        distances, reach = measured(present)
+        before = present.select("cell", "start", F.col("volume").alias("before"))
+        present = stored(estimates(distances.join(reach, ["cell", "start"]).where("distance <= reach"), floors), "estimates")
+        if present.join(before, ["cell", "start"]).where("volume < before - 0.001").isEmpty():
+            break
+    best = present.groupBy("cell").agg(F.min_by(F.struct("start", "centre", "inverse"), F.struct("volume", "start")).alias("best"))
+    present = stored(best.select("cell", "best.*"), "estimates")
+    scale = present.join(measured(present)[1], ["cell", "start"])
     distance = squared_distance(size) * chi_square(core, size) / F.greatest("reach", F.lit(chi_square(core, size)))
     found = vectors.join(stored(scale, "estimates"), "cell", "left").withColumn("distance", distance)
     verdict = ~F.col("base_failed") & F.coalesce(F.col("distance") <= chi_square(1 - tail, size), F.lit(False))

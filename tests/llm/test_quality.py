@@ -70,5 +70,14 @@ def test_outliers_go_and_ordinary_documents_stay(documents):
     assert np.mean([judged[r[0]].kept for r in rows if not r[4]]) < 0.05
 
 
+def test_copies_of_a_poor_text_go_even_if_a_third_of_their_source(documents):
+    rows = [(i, text, "en", "a") for i, text, *_ in made_up(600, 0)]
+    poor = " ".join(w.upper() + "!!" for w in rows[0][1].split())  # made up, as all texts here
+    judged = outliers.quality_rules(documents(rows + [(i, poor, "en", "a") for i in range(1000, 1300)])).collect()
+    assert not any(r.base_failed for r in judged)
+    assert not any(r.kept for r in judged if r.id >= 1000)
+    assert np.mean([r.kept for r in judged if r.id < 1000]) > 0.99
+
+
 def test_empty_table(documents):
     assert outliers.quality_rules(documents([])).count() == 0
