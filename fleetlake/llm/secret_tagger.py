@@ -231,6 +231,24 @@ def train(docs: DataFrame, *, max_docs: int = 8_000, max_windows: int = 8_000, i
     return fit(rows + [disguised(r, i) for i, r in enumerate(rows) if any(r[1])])
 
 
+def trimmed(text: str, start: int, end: int) -> tuple[int, int, int]:
+    """A tagged span without quotes and stops at its ends; nothing else is left out."""
+    body = text[start:end]
+    return (start + len(body) - len(body.lstrip("\"'`([{<,;")), KINDS.index("tagged"),
+            start + len(body.rstrip("\"'`()[]{}<>.,;")))
+
+
+def outside(text: str, span: tuple[int, int, int], spans: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """The parts of a tagged span that none of the sorted ``spans`` covers."""
+    at, _, stop = span
+    parts = []
+    for start, _, end in spans:
+        if start < stop and end > at:
+            parts.append(trimmed(text, at, max(at, start)))
+            at = end
+    return [p for p in [*parts, trimmed(text, at, max(at, stop))] if p[2] > p[0]] if parts else [span]
+
+
 def tagged_spans(text: str, words: list[bytes], flags: bytes, field: Field, key_word: bool) -> list[tuple[int, int, int]]:
     """Spans of tagged words, without quotes and stops at their ends."""
     marked = []
@@ -250,12 +268,7 @@ def tagged_spans(text: str, words: list[bytes], flags: bytes, field: Field, key_
         else:
             spans.append(list(places[i]))
         last = i
-    trimmed = []
-    for start, end in spans:
-        body = text[start:end]
-        start += len(body) - len(body.lstrip("\"'`([{<,;"))
-        trimmed.append((start, KINDS.index("tagged"), start + len(body.strip("\"'`()[]{}<>.,;"))))
-    return [s for s in trimmed if s[2] > s[0]]
+    return [s for s in (trimmed(text, *span) for span in spans) if s[2] > s[0]]
 
 
 SPANS = "id long, starts array<int>, kinds array<int>, ends array<int>"
@@ -266,7 +279,7 @@ def find_secrets(docs: DataFrame, field: Field, *, id_col: str = "doc_id", text_
     """Secrets of every whole text as ``spans``, an array of ``start``, ``kind`` and ``end`` in code points.
 
     Spans are sorted by start, then kind.  What the patterns find always stays;
-    the tagger adds spans that touch none of those.  Null and empty texts have none.
+    the tagger adds what it finds outside those.  Null and empty texts have none.
     """
     def find(batches):
         uncertain = WordMemo(field.uncertain)
@@ -278,7 +291,7 @@ def find_secrets(docs: DataFrame, field: Field, *, id_col: str = "doc_id", text_
                 spans = pattern_spans(text, raw)
                 if b"\1" in flags:
                     added = tagged_spans(text, words, flags, field, has_key_word(raw))
-                    spans = sorted(spans + [a for a in added if not any(s[0] < a[2] and a[0] < s[2] for s in spans)])
+                    spans = sorted(spans + [part for a in added for part in outside(text, a, spans)])
                 rows.append(tuple(map(list, zip(*spans))) or ([], [], []))
             yield batch_of(SPAN_ROWS, [ids, *zip(*rows)])
 
@@ -291,14 +304,14 @@ def find_secrets(docs: DataFrame, field: Field, *, id_col: str = "doc_id", text_
 
 def mask_secrets(docs: DataFrame, field: Field, *, mask: str = "[secret]", id_col: str = "doc_id",
                  text_col: str = "text") -> DataFrame:
-    """``docs`` with every secret of ``text_col`` replaced by ``mask``; overlapping spans give one mask.
+    """``docs`` with every secret of ``text_col`` replaced by ``mask``; spans that overlap or touch give one mask.
 
     Texts without secrets, null ones included, stay as they are.
     """
     found = find_secrets(docs, field, id_col=id_col, text_col=text_col).where(F.size("spans") > 0)
     # Spans that touch are joined; then the text is changed from its end, so that the places ahead stay right.
     joined = F.expr("""aggregate(spans, cast(array() as array<struct<start: int, end: int>>), (done, s) ->
-        if(size(done) > 0 and element_at(done, -1).end > s.start,
+        if(size(done) > 0 and element_at(done, -1).end >= s.start,
            concat(slice(done, 1, size(done) - 1),
                   array(struct(element_at(done, -1).start as start, greatest(element_at(done, -1).end, s.end) as end))),
            concat(done, array(struct(s.start as start, s.end as end)))))""")
