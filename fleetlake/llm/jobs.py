@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+from hashlib import sha256
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetlake.llm import (attention_lm, bpe, mixing, outliers, quality_gam, secret_tagger, simhash, token_records,
-                           vector_search, warc)
+                           vector_search, warc, whitening)
 from fleetlake.llm.common import corpus_table, drop_at_exit, holdout
 from fleetlake.session import scratch_path
 
@@ -89,6 +92,31 @@ def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:
     return vector_search.top_k(corpus_table(spark, root, "embeddings"), F.col("vec_id") % 50 == 0)
 
 
+def whitened_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Every vector's 32 leading components, uncorrelated and with variance 1 over all vectors."""
+    vectors = corpus_table(spark, root, "embeddings")
+    return whitening.whiten(vectors, whitening.fit(vectors)).select(
+        F.col("id").alias("vec_id"), "component", "n", F.col("deviation").try_cast("long").alias("deviation"),
+        "whitened", "explained", "identity_error")
+
+
+def listed_ids(members: DataFrame, group_col: str, id_col: str) -> DataFrame:
+    """SHA-256 of each group's ids in ascending order, in decimal and joined by commas, as ``ids_sha256``.
+
+    A group of any size runs through its task as a stream.
+    """
+    def digest(batches):
+        rows = (r for b in batches for r in zip(*(c.to_pylist() for c in b.columns)))
+        for group, ids in groupby(rows, lambda r: r[0]):
+            found = sha256(str(next(ids)[1]).encode())
+            for _, i in ids:
+                found.update(b",%d" % i)
+            yield pa.RecordBatch.from_arrays([pa.array([group], pa.binary()), pa.array([found.hexdigest()])], names=[group_col, "ids_sha256"])
+
+    return (members.select(group_col, id_col).repartition(group_col).sortWithinPartitions(group_col, id_col)
+            .mapInArrow(digest, f"{group_col} binary, ids_sha256 string"))
+
+
 def page_archives(spark: SparkSession, root: str) -> DataFrame:
     """Write all pages to web archives, and report every capture as read back from them.
 
