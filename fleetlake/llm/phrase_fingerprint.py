@@ -8,41 +8,67 @@ fingerprints have in common estimates the share of phrases that their texts do.
 
 from __future__ import annotations
 
-from functools import lru_cache
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
+from xxhash import xxh32_intdigest
 
 HASHES = 128
 """Hash functions, so values in a fingerprint; a likeness is off by 0.044 at most, as a standard deviation."""
 
-FACTORS = np.random.default_rng(7).integers(0, 1 << 63, (HASHES, 1), np.uint64) * np.uint64(2) + np.uint64(1)
+FACTORS = np.random.default_rng(7).integers(0, 1 << 31, (HASHES, 1), np.uint32) * np.uint32(2) + np.uint32(1)
 
 
-def phrases(text: str) -> set[str]:
-    """The phrases of a text, each the shortest piece from its start on that is no earlier phrase."""
-    known: set[str] = set()
+@dataclass
+class Cut:
+    """A text with its phrases in order, where each ends, and their hashes."""
+
+    text: str
+    phrases: list[str]
+    ends: np.ndarray
+    hashes: np.ndarray
+
+
+def shared_start(one: str, other: str) -> int:
+    """How many characters two texts share from their start on."""
+    low, high = 0, min(len(one), len(other))
+    while low < high:
+        middle = (low + high + 1) // 2
+        if one[low:middle] == other[low:middle]:
+            low = middle
+        else:
+            high = middle - 1
+    return low
+
+
+def cut(text: str, like: Cut | None = None) -> Cut:
+    """Cut a text into phrases, each the shortest piece from its start on that is no earlier phrase.
+
+    Phrases within the start that the text shares with ``like`` are taken from there.
+    """
+    kept = int(np.searchsorted(like.ends, shared_start(text, like.text), "right")) if like else 0
+    known = dict.fromkeys(like.phrases[:kept]) if kept else {}
     piece = ""
-    for letter in text:
+    for letter in text[like.ends[kept - 1]:] if kept else text:
         piece += letter
         if piece not in known:
-            known.add(piece)
+            known[piece] = None
             piece = ""
-    return known
+    found = list(known)
+    hashes = np.fromiter(map(xxh32_intdigest, found[kept:]), np.uint32)
+    return Cut(text, found, np.cumsum(np.fromiter(map(len, found), np.int64)), np.r_[like.hashes[:kept], hashes] if kept else hashes)
 
 
-@lru_cache(4)
-def fingerprint(text: str) -> bytes:
-    """Sixteen bits of the smallest phrase hash under each hash function; equal texts have equal fingerprints."""
-    hashes = np.fromiter(map(xxh64_intdigest, phrases(text)), np.uint64)
-    least = np.full(HASHES, (1 << 64) - 1, np.uint64)
-    for start in range(0, len(hashes), 1024):
-        np.minimum(least, (hashes[start:start + 1024] * FACTORS).min(1), out=least)
-    # The highest bits of a minimum over many phrases are all zero, so lower ones are kept.
-    return (least >> np.uint64(16)).astype("<u2").tobytes()
+def fingerprint(found: Cut) -> bytes:
+    """For each hash function, sixteen bits made from the smallest phrase hash; equal texts have equal fingerprints."""
+    least = np.full(HASHES, (1 << 32) - 1, np.uint32)
+    for start in range(0, len(found.hashes), 1024):
+        np.minimum(least, (found.hashes[start:start + 1024] * FACTORS).min(1), out=least)
+    # The highest bits of a minimum over many phrases are all zero, so all bits are mixed before some are left out.
+    return (least * np.uint32(0x9E3779B1) >> np.uint32(16)).astype("<u2").tobytes()
 
 
 def likeness(one: bytes, other: bytes) -> float:
@@ -65,14 +91,17 @@ def compare_texts(rows: DataFrame, text_col: str = "text", others: tuple[str, ..
     width = 2 + len(others)
 
     def compare(batches):
+        last = cut("")  # a row often starts with a text that the row before was compared with
         for batch in batches:
             found = []
             for i, own, *texts in zip(batch.column(0).to_pylist(), *batch.columns[1:width]):
-                own = fingerprint(own.as_py())
-                row = [i, own.hex()]
+                own = cut(own.as_py(), last)
+                mark = fingerprint(own)
+                row = [i, mark.hex()]
                 for text in texts:
-                    other = fingerprint(text.as_py())
-                    row += [other.hex(), likeness(own, other)]
+                    last = cut(text.as_py(), own)
+                    other = fingerprint(last)
+                    row += [other.hex(), likeness(mark, other)]
                 found.append(row)
             if found:
                 made = [pa.array(values, kind) for values, (_, _, kind) in zip(zip(*found), columns)]

@@ -24,13 +24,15 @@ def texts(seed, count=30):
 
 
 def test_phrases_and_likeness_follow_the_sets():
-    assert pf.phrases("aaaa") == {"a", "aa"} and pf.phrases("") == set()
+    assert pf.cut("aaaa").phrases == ["a", "aa"] and pf.cut("").phrases == []
     made = texts(1)
     for one, other in zip(made, made[1:]):
         other = one[:1000] + other[1000:]
         a, b = plain_phrases(one), plain_phrases(other)
-        assert pf.phrases(one) == a
-        assert abs(pf.likeness(pf.fingerprint(one), pf.fingerprint(other)) - len(a & b) / len(a | b)) < 0.2
+        first = pf.cut(one)
+        assert set(first.phrases) == a and pf.cut(other, first).phrases == pf.cut(other).phrases
+        assert pf.fingerprint(pf.cut(other, first)) == pf.fingerprint(pf.cut(other))
+        assert abs(pf.likeness(pf.fingerprint(first), pf.fingerprint(pf.cut(other))) - len(a & b) / len(a | b)) < 0.2
 
 
 def test_rows_are_compared_with_their_other_texts(documents):
@@ -45,6 +47,6 @@ def test_rows_are_compared_with_their_other_texts(documents):
 
 def test_a_very_long_text_keeps_distinct_values():
     pick = random.Random(5)
-    long_text, other = ("".join(pick.choices("abcdefghijklmnopqrstuvwxyz ", k=400_000)) for _ in range(2))
-    assert len({pf.fingerprint(long_text)[i:i + 2] for i in range(0, 256, 2)}) > 120
-    assert pf.likeness(pf.fingerprint(long_text), pf.fingerprint(other)) < 0.6
+    long_text, other = (pf.fingerprint(pf.cut("".join(pick.choices("abcdefghijklmnopqrstuvwxyz ", k=400_000)))) for _ in range(2))
+    assert len({long_text[i:i + 2] for i in range(0, 256, 2)}) > 120
+    assert pf.likeness(long_text, other) < 0.6
