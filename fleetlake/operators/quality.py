@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 # Region colours the dashboard knows, matched exactly (case and blanks count).
@@ -46,6 +46,9 @@ RUNNING_MODEL_RULES = [
     Rule("timestamp", "not_null"),
 ]
 
+LANDED_ROW_RULES = [Rule(c, "not_null") for c in ["line_name", "line_number", "qtd_running_buses"]]
+"""What every landed message should hold; an undecodable one fails all three."""
+
 GARAGE_MODEL_RULES = [
     Rule(c, "not_null") for c in
     ["company_name", "agg_code_company_code", "agg_region_name", "agg_region_color",
@@ -68,6 +71,12 @@ def evaluate_rules(model: DataFrame, rules: list[Rule], model_name: str) -> Data
     )
 
 
+def observe_rules(df: DataFrame, rules: list[Rule]) -> tuple[DataFrame, Observation]:
+    """``df``, and the failing rows of each rule (``r0``, ``r1``, ...), counted when an action runs over it."""
+    counted = Observation()
+    return df.observe(counted, *[F.count_if(r.failing()).alias(f"r{i}") for i, r in enumerate(rules)]), counted
+
+
 def check_not_null(df: DataFrame) -> DataFrame:
     """Null count of every column, with the table's row count, in one scan."""
     cols = df.columns

@@ -10,6 +10,7 @@ from fleetlake.functions.time import hour_folders
 from fleetlake.operators.running import MODEL_COLUMNS, catalog_join, region_join
 from fleetlake.schemas import HOUR_FOLDERS, LAKE_DATA_COLUMNS
 from fleetlake.sinks.files import read_hour_lake, write_hour_lake
+from fleetlake.sinks.lake_log import LakeLog, hour_versions
 
 HISTORY_COLUMNS = [*HOUR_FOLDERS, *MODEL_COLUMNS]
 
@@ -31,8 +32,10 @@ HISTORY_LOG = T.StructType([
 def hour_states(spark: SparkSession, lake_root: str) -> DataFrame:
     """Each hour folder of a lake with the number of its files and a hash of their names, sizes and times.
 
-    Only the listing is read, no file content.
+    Only the listing is read, no file content; a lake with a log is judged by the log.
     """
+    if LakeLog(spark, lake_root).exists():
+        return hour_versions(spark, lake_root)
     listed = (spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(lake_root)
               .select("path", "length", "modificationTime"))
     folders = [F.regexp_extract("path", f"/{c}=([^/]+)/", 1).alias(c) for c in HOUR_FOLDERS]

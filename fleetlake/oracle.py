@@ -55,6 +55,7 @@ def oracle_queries() -> dict[str, str]:
         "quality_report": quality.QUALITY_REPORT_SQL,
         "model_materialize": running.LATEST_MODEL_SQL,
         "external_table_refresh": lake.LAKE_ROWS_SQL,
+        "lake_maintenance": lake.KEPT_HOURS_SQL,
         "hour_partition_scan": lake.CURRENT_HOUR_ROWS_SQL,
         "serving_view_refresh": lake.CURRENT_HOUR_MODEL_SQL,
         "dimension_csv_scan": lake.CATALOG_ROWS_SQL,
@@ -91,6 +92,7 @@ def oracle_queries() -> dict[str, str]:
         "check_accepted_values": quality.UNKNOWN_COLORS_SQL,
         "operator_bus_hours": service.BUS_HOURS_SQL,
         "line_service_alerts": service.SERVICE_ALERTS_SQL,
+        "served_hours_history": service.CLOSING_HOURS_SQL,
         "lake_repair": service.REPAIRED_LAKE_SQL,
         "line_speed_hourly": service.LINE_SPEED_SQL,
         "line_bunching": service.LINE_BUNCHING_SQL,

@@ -23,6 +23,7 @@ from fleetlake.plans.catalog import line_catalog_build
 from fleetlake.plans.running import running_buses_current
 from fleetlake.session import FLEET_ZONE, ensure_checkpoint_dir, scratch_path
 from fleetlake.sinks import files, tables
+from fleetlake.sinks.lake_log import append_rows, maintain_lake, read_logged_lake, replace_hour
 from fleetlake.sinks.messages import model_records, publish_messages
 from fleetlake.sources import payloads
 from fleetlake.sources import tables as t
@@ -218,9 +219,10 @@ def lake_hour_backfill(spark: SparkSession, root: str, as_of=None, zone: str = F
                        lake_root: str | None = None) -> DataFrame:
     """Rebuild one local hour of the lake from the retained topic, stamped with message time.
 
-    Only the ``as_of`` folder is replaced, so other hours stay untouched and
+    Only the ``as_of`` hour is replaced, so other hours stay untouched and
     running twice gives the same rows; an hour without messages ends up empty.
-    By default ``as_of`` is the latest local hour the topic holds.
+    Ingestion may go on landing rows in ``lake_root``.  By default ``as_of`` is
+    the latest local hour the topic holds.
     """
     messages = t.position_messages(spark, root)
     local = local_wall_clock("timestamp", zone)
@@ -239,10 +241,23 @@ def lake_hour_backfill(spark: SparkSession, root: str, as_of=None, zone: str = F
     in_hour = near & (local >= start) & (local < start + F.expr("INTERVAL 1 HOUR"))
     rows = m.messages_to_lake_rows(messages.where(in_hour), local)
     target = lake_root or scratch_path(spark, "lake")
-    # The hour's own folder is replaced, also when no message is left for it.
-    folder = "/".join(f"{column}={value}" for column, value in zip(S.HOUR_FOLDERS, as_of))
-    rows.select(*S.LAKE_DATA_COLUMNS).write.mode("overwrite").parquet(f"{target}/{folder}")
-    return files.read_hour_lake(spark, target, fmt="parquet", as_of=as_of)
+    replace_hour(rows, target, as_of)
+    return read_logged_lake(spark, target, as_of)
+
+
+def lake_maintenance(spark: SparkSession, root: str, keep_days: int = 30, lake_root: str | None = None) -> DataFrame:
+    """Merge the small files of a lake's past hours and drop hours older than ``keep_days``.
+
+    ``lake_root`` is a lake that ingestion writes, and may go on writing.  Without one, the
+    running counts are landed first, in several writes as a stream would.
+    """
+    if lake_root is None:
+        lake_root = scratch_path(spark, "lake")
+        counts = t.running_counts(spark, root)
+        for part in range(3):
+            append_rows(counts.where(F.pmod(F.minute("timestamp"), F.lit(3)) == part), lake_root)
+    maintain_lake(spark, lake_root, keep_days)
+    return read_logged_lake(spark, lake_root)
 
 
 # Reference SQL (DuckDB dialect) over the landed tables.
@@ -255,6 +270,10 @@ UNION ALL SELECT 'directory', response_id, timezone('UTC', fetched_at), body FRO
 
 LAKE_ROWS_SQL = "SELECT * FROM running_counts"
 
+KEPT_HOURS_SQL = """
+WITH rows AS (SELECT *, make_timestamp(year::BIGINT, month::BIGINT, day::BIGINT, hour::BIGINT, 0, 0) AS folder FROM running_counts)
+SELECT * EXCLUDE (folder) FROM rows WHERE folder >= (SELECT max(folder) FROM rows) - INTERVAL 30 DAY"""
+
 CATALOG_ROWS_SQL = "SELECT line_sign_name, line_number, company_name, region_id FROM line_catalog"
 
 ALIAS_ROWS_SQL = "SELECT id, fix FROM company_aliases"

@@ -5,11 +5,13 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fleetlake.operators import operator_names, service, upkeep, vehicles
 from fleetlake.operators.garage import latest_directory
 from fleetlake.plans.positions import RUNNING_VEHICLES_SQL
 from fleetlake.session import FLEET_ZONE, scratch_path
+from fleetlake.sinks.lake_log import append_rows
 from fleetlake.sinks.messages import publish_messages
 from fleetlake.sources import tables as t
 
@@ -34,6 +36,21 @@ def lake_repair(spark: SparkSession, root: str, out: str | None = None) -> DataF
     return upkeep.repair_lake(t.running_counts(spark, root), out or scratch_path(spark, "lake-repaired"))
 
 
+def served_hours_history(spark: SparkSession, root: str) -> DataFrame:
+    """What the dashboard served at the close of each local hour.
+
+    The landed table stands for a lake that grows: it lands in two parts, and the
+    second update of the history meets new hours and late rows in old ones.
+    """
+    counts, catalog, regions = t.running_counts(spark, root), t.line_catalog(spark, root), t.fleet_regions(spark, root)
+    lake, history = scratch_path(spark, "standing-lake"), scratch_path(spark, "served-history")
+    early = F.coalesce((F.col("day").cast("int") % 2 == 0) & (F.xxhash64("timestamp") % 2 == 0), F.lit(False))
+    for part in (counts.where(early), counts.where(~early)):
+        append_rows(part, lake)
+        served = upkeep.update_served_history(spark, lake, history, catalog, regions)
+    return served
+
+
 def line_speed_hourly(spark: SparkSession, root: str, zone: str = FLEET_ZONE) -> DataFrame:
     """Average speed per line and local hour, from successive vehicle positions."""
     return vehicles.line_speed_hourly(t.position_snapshots(spark, root), zone)
@@ -152,3 +169,11 @@ steps AS (SELECT *, lag(operator_name) OVER (PARTITION BY line_sign ORDER BY fet
 SELECT line_sign, operator_name, timezone('UTC', fetched_at) AS valid_from,
        timezone('UTC', lead(fetched_at) OVER (PARTITION BY line_sign ORDER BY fetched_at)) AS valid_to
 FROM steps WHERE before IS DISTINCT FROM operator_name"""
+
+CLOSING_HOURS_SQL = """
+WITH last AS (SELECT year, month, day, hour, max(timestamp) AS timestamp FROM running_counts GROUP BY ALL)
+SELECT r.year, r.month, r.day, r.hour, r.line_name, r.line_number, c.company_name, c.region_id, g.region_name,
+       g.region_color, r.qtd_running_buses, r.timestamp
+FROM running_counts r JOIN last USING (year, month, day, hour, timestamp)
+JOIN line_catalog c ON c.line_sign_name = r.line_name AND c.line_number = r.line_number
+JOIN fleet_regions g ON g.region_id = c.region_id"""

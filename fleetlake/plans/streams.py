@@ -15,6 +15,7 @@ from fleetlake import schemas as S
 from fleetlake.functions.time import hour_folders
 from fleetlake.operators import garage as g
 from fleetlake.sinks.files import read_hour_lake
+from fleetlake.sinks.lake_log import landing_quality
 from fleetlake.sinks.messages import publish_messages
 from fleetlake.session import FLEET_ZONE, scratch_path
 from fleetlake.sources import tables as t
@@ -89,6 +90,13 @@ def running_buses_ingest(spark: SparkSession, root: str, clock: str = "processin
     return read_hour_lake(spark, f"{work}/lake")
 
 
+def landed_batch_quality(spark: SparkSession, root: str) -> DataFrame:
+    """The rules for landed messages, graded per batch while ingestion writes it."""
+    work = scratch_path(spark, "graded-ingest")
+    ingest_topic(spark, _topic(root), f"{work}/lake", f"{work}/checkpoint")
+    return landing_quality(spark, f"{work}/lake").drop("entry")
+
+
 def snapshot_stamp(spark: SparkSession, root: str, clock: str = "processing") -> DataFrame:
     """Parsed messages stamped with their micro-batch's processing time (or their own time)."""
     work = scratch_path(spark, "stamp")
@@ -105,8 +113,6 @@ def hourly_lake_sink(spark: SparkSession, root: str) -> DataFrame:
     work = scratch_path(spark, "hourly-sink")
     stream = table_stream(spark, file_stream_path(root, t.RUNNING_COUNTS), S.RUNNING_LAKE)
     rows = stream.select(*S.LAKE_DATA_COLUMNS, *hour_folders("timestamp"))
-    # Rows of an hour meet in a few tasks, so that an hour folder gets a few files and no task gets all.
-    rows = rows.repartition(*S.HOUR_FOLDERS, F.xxhash64(*S.LAKE_DATA_COLUMNS) % 4)
     q = ingest.start_lake_sink(rows, f"{work}/lake", f"{work}/checkpoint", trigger=AVAILABLE_NOW)
     run_to_completion(q)
     return read_hour_lake(spark, f"{work}/lake")

@@ -15,6 +15,7 @@ from pyspark.sql.types import StructType
 
 from fleetlake import schemas as S
 from fleetlake.functions.time import hour_predicate
+from fleetlake.sinks.lake_log import LakeLog, read_logged_lake
 
 NULL_MARK = "\ufdd0"
 """Stands for null; this code point is reserved and never part of a text."""
@@ -106,8 +107,11 @@ def read_hour_lake(spark: SparkSession, root: str, fmt: str = "parquet",
     """Read the lake with its explicit schema; ``as_of`` prunes to one hour folder.
 
     Folder columns are declared as strings, so ``03`` keeps its zero.  A
-    missing hour is an empty result, not an error.
+    missing hour is an empty result, not an error.  A lake with a log, as
+    ingestion writes it, is read by its log, whatever ``fmt`` says.
     """
+    if LakeLog(spark, root).exists():
+        return read_logged_lake(spark, root, as_of)
     reader = spark.read.schema(S.RUNNING_LAKE)
     if fmt == "csv":
         df = reader.options(**CSV_OPTIONS, **CSV_READ).option("header", "false").csv(root)

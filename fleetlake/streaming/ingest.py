@@ -5,13 +5,15 @@ and an ``is_valid`` flag upstream), stamped with the snapshot time of its
 micro-batch: the batch's processing time by default, or the message's own
 timestamp.  Stamps are local wall-clock time and the ``year/month/day/hour``
 folders are derived from that same stamp, so a folder holds exactly the rows
-of its hour.  The native file sink records every committed batch in its
-``_spark_metadata`` log, so a batch replayed after a crash lands once, and a
-restart on the same checkpoint reads only uncommitted input.
+of its hour.  Each batch lands under its own name in the lake's log, so a batch
+replayed after a crash lands once, and a restart on the same checkpoint reads only
+uncommitted input.  Other jobs may rewrite hours of the lake meanwhile.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,7 +21,8 @@ from fleetlake import schemas as S
 from fleetlake.functions.messages import with_parsed_message
 from fleetlake.functions.time import local_wall_clock
 from fleetlake.operators.messages import messages_to_lake_rows
-from fleetlake.sinks.files import CSV_OPTIONS
+from fleetlake.operators.quality import LANDED_ROW_RULES
+from fleetlake.sinks.lake_log import append_rows
 from fleetlake.streaming.sinks import apply_trigger
 
 
@@ -43,27 +46,25 @@ def running_lake_rows(messages: DataFrame, zone: str, clock: str = "processing")
     return messages_to_lake_rows(messages, snapshot_clock(clock, zone))
 
 
-def start_lake_sink(rows: DataFrame, lake_root: str, checkpoint: str, *, fmt: str = "parquet",
-                    trigger: dict | None = None, query_name: str | None = None):
-    """Append each micro-batch to the lake under its rows' hour folders."""
-    w = (rows.select(*S.RUNNING_LAKE.fieldNames()).writeStream
-         .outputMode("append").format(fmt)
-         .partitionBy(*S.HOUR_FOLDERS)
-         .option("path", lake_root)
+def start_lake_sink(rows: DataFrame, lake_root: str, checkpoint: str, *, trigger: dict | None = None,
+                    query_name: str | None = None):
+    """Append each micro-batch to the lake under its rows' hour folders, and grade its rows on the way."""
+    def land(batch: DataFrame, batch_id: int) -> None:
+        # The id that the checkpoint gives its query: a new checkpoint starts a new series of batches.
+        query = json.loads(batch.sparkSession.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+        append_rows(batch, lake_root, f"batch-{query}-{batch_id:09d}", LANDED_ROW_RULES)
+
+    w = (rows.select(*S.RUNNING_LAKE.fieldNames()).writeStream.outputMode("append").foreachBatch(land)
          .option("checkpointLocation", checkpoint))
-    if fmt == "csv":
-        w = w.options(**CSV_OPTIONS).option("header", "false")
     if query_name:
         w = w.queryName(query_name)
     return apply_trigger(w, trigger).start()
 
 
 def start_running_ingest(messages: DataFrame, lake_root: str, checkpoint: str, *, zone: str,
-                         clock: str = "processing", fmt: str = "parquet",
-                         trigger: dict | None = None):
+                         clock: str = "processing", trigger: dict | None = None):
     """Start the ingestion query: decode, stamp and land every message of ``messages``."""
-    rows = running_lake_rows(messages, zone, clock)
-    return start_lake_sink(rows, lake_root, checkpoint, fmt=fmt, trigger=trigger)
+    return start_lake_sink(running_lake_rows(messages, zone, clock), lake_root, checkpoint, trigger=trigger)
 
 
 def stamped_messages(messages: DataFrame, clock: str = "processing") -> DataFrame:
