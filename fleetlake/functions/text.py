@@ -75,7 +75,8 @@ def input_value(html: Column | str, field_id: str, filled: bool = False) -> Colu
     """
     value = r'\svalue="[^"]*[^"\s][^"]*"' if filled else r'\svalue="[^"]*"'
     h = F.col(html) if isinstance(html, str) else html
-    tags = F.regexp_extract_all(h, F.lit(r'<input\s(?:[^>"]|"[^"]*")*>'), 0)
+    # Possessive repeats keep no way back, so a tag of any length takes no stack.
+    tags = F.regexp_extract_all(h, F.lit(r"""<input\s(?:[^>"']++|"[^"]*+"|'[^']*+')*+>"""), 0)
     wanted = F.filter(
         tags,
         lambda t: t.rlike(r'\sid="' + field_id + r'"') & t.rlike(value),

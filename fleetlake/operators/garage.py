@@ -11,7 +11,7 @@ to broadcast.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.functions.messages import first_character, is_json_object, json_string_literal
@@ -30,10 +30,13 @@ def company_directory_flatten(directory: DataFrame) -> DataFrame:
     Only top-level entries whose value is an array are read; scalar entries
     such as the feed time and version are skipped.
     """
-    entries = F.from_json(F.col("body"), "map<string,string>")
-    per_entry = directory.select("response_id", "fetched_at", F.explode(F.map_values(entries)).alias("_v"))
-    areas = per_entry.where(first_character(F.col("_v")) == "[").select("response_id", "fetched_at",
-                             F.explode(F.from_json(F.col("_v"), DIRECTORY_AREAS)).alias("_area"))
+    entries = F.map_entries(F.from_json(F.col("body"), "map<string,string>"))
+    # As text, an array and a string that holds one look alike; as VARIANT they don't.
+    kinds = F.from_json(F.col("body"), "map<string,variant>")
+    per_entry = directory.select("response_id", "fetched_at", kinds.alias("_kinds"), F.explode(entries).alias("_e")).select(
+        "response_id", "fetched_at", F.col("_e.value").alias("_v"), F.schema_of_variant(F.col("_kinds")[F.col("_e.key")]).alias("_kind"))
+    lists = per_entry.where((first_character(F.col("_v")) == "[") & F.coalesce(F.col("_kind").startswith("ARRAY"), F.lit(True)))
+    areas = lists.select("response_id", "fetched_at", F.explode(F.from_json(F.col("_v"), DIRECTORY_AREAS)).alias("_area"))
     ops = areas.select("response_id", "fetched_at", F.explode("_area.e").alias("_op"))
     return ops.select(
         "response_id",
@@ -98,6 +101,32 @@ def garage_company_attach(garage: DataFrame, companies: DataFrame) -> DataFrame:
         "response_id", "fetched_at", *COMPANY_COLUMNS)
 
 
+def directory_periods(directory: DataFrame) -> DataFrame:
+    """The distinct entries of every directory document, and the time for which the document is the current one.
+
+    Of documents fetched at one time the greatest ``response_id`` counts.
+    """
+    in_turn = Window.orderBy("fetched_at", "response_id")  # one short row per document
+    periods = directory.select("response_id", F.col("fetched_at").alias("_from"), F.lead("fetched_at").over(in_turn).alias("_until"))
+    return company_directory_flatten(directory).select("response_id", *COMPANY_COLUMNS).distinct().join(periods, "response_id").drop("response_id")
+
+
+def attach_current_directory(garage: DataFrame, directory: DataFrame) -> DataFrame:
+    """Each response's parked vehicles with the entries of its operator in the directory of its time.
+
+    Zero vehicles stay, and a body without a list of lines gives null.  A response that landed
+    more than once counts once; one without an entry gives no row.
+    """
+    parsed = parse_garage_body(garage)
+    per_line = F.transform(F.col("l"), lambda x: F.coalesce(vehicles_listed(x), F.lit(0)))
+    counted = parsed.select("response_id", "fetched_at", "company_reference_code",
+                            F.aggregate(per_line, F.lit(0).cast("long"), lambda acc, n: acc + n).alias("total_stopped_buses"))
+    entries = directory_periods(directory)
+    current = (F.col("fetched_at") >= F.col("_from")) & (F.col("_until").isNull() | (F.col("fetched_at") < F.col("_until")))
+    return (distinct_responses(counted).join(entries, "company_reference_code").where(current)
+            .select("response_id", "fetched_at", *COMPANY_COLUMNS, "total_stopped_buses"))
+
+
 def garage_vehicles_flatten(garage: DataFrame, companies: DataFrame) -> DataFrame:
     """One row per parked vehicle entry with its normalised line and operator entry (16 columns)."""
     parsed = parse_garage_body(distinct_responses(garage))

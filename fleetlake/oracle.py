@@ -41,6 +41,7 @@ def oracle_queries() -> dict[str, str]:
         "area_list_to_text": garage.OPERATOR_AREAS_TEXT_SQL,
         "garage_region_rollup": garage.GARAGE_MODEL_SQL,
         "garage_company_attach": garage.RESPONSE_ENTRIES_SQL,
+        "garage_attach_live": garage.ATTACHED_RESPONSES_SQL,
         "garage_region_totals": garage.PARKED_BY_REGION_SQL,
         "position_vehicles_flatten": positions.RUNNING_VEHICLES_SQL,
         "feed_count_consistency": positions.COUNT_MISMATCH_SQL,

@@ -184,6 +184,26 @@ SELECT response_id, {json_int('op', 'a')} AS code_area_operation, {json_int('op'
        {fold_sql(json_text('op', 'n'))} AS company_name
 FROM ops"""
 
+ATTACHED_RESPONSES_SQL = f"""
+WITH listed AS (SELECT DISTINCT * FROM ({DIRECTORY_ENTRIES_SQL})),
+periods AS (SELECT response_id, fetched_at, lead(fetched_at) OVER (ORDER BY fetched_at, response_id) AS until FROM operator_directory),
+responses AS (
+  SELECT response_id, any_value(company_reference_code) AS code, any_value(fetched_at) AS fetched_at, any_value(body) AS body
+  FROM garage_snapshots GROUP BY response_id),
+readable AS (
+  SELECT response_id, body FROM responses
+  WHERE body IS NOT NULL AND json_valid(body) AND json_type(body) = 'OBJECT' AND json_type(body, '$.l') = 'ARRAY'),
+lines AS (
+  SELECT response_id, json_extract(body, '$.l[' || i || ']') AS x
+  FROM readable, range(CAST(json_array_length(body, '$.l') AS BIGINT)) t(i)),
+totals AS (
+  SELECT r.response_id, CAST(coalesce(sum({json_size('x', 'vs')}), 0) AS BIGINT) AS total
+  FROM readable r LEFT JOIN lines l ON l.response_id = r.response_id GROUP BY 1)
+SELECT r.response_id, timezone('UTC', r.fetched_at) AS fetched_at, e.code_area_operation, e.company_reference_code, e.company_name, n.total
+FROM responses r JOIN listed e ON e.company_reference_code = r.code
+JOIN periods p ON p.response_id = e.response_id AND r.fetched_at >= p.fetched_at AND (p.until IS NULL OR r.fetched_at < p.until)
+LEFT JOIN totals n ON n.response_id = r.response_id"""
+
 PARKED_VEHICLES_SQL = _GARAGE_COUNTS + f""",
 g_lines AS (
   SELECT r.code, json_extract(r.body, '$.l[' || i || ']') AS x

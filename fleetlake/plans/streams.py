@@ -22,6 +22,7 @@ from fleetlake.sources import tables as t
 from fleetlake.sources.messages import file_stream_path, message_stream, table_stream
 from fleetlake.streaming import garage as gs
 from fleetlake.streaming import ingest
+from fleetlake.streaming.progress import BatchLog
 from fleetlake.streaming.sinks import (
     AVAILABLE_NOW, apply_trigger, batch_folder_writer, console_sink as start_console, latest_per_key,
     read_batch_folders, run_to_completion, start_topic_sink,
@@ -118,20 +119,24 @@ def hourly_lake_sink(spark: SparkSession, root: str) -> DataFrame:
     return read_hour_lake(spark, f"{work}/lake")
 
 
-SLICES = 6
-"""Batches in which landed history is played into a stateful stream."""
+SLICE_ROWS = 2_000_000
+"""Lake rows that a stateful stream gets at a time when it is fed with landed history."""
 
+SLICE_MESSAGES = 20_000
+"""As ``SLICE_ROWS``, for garage messages, each of which lists a whole garage."""
 
-def play_in_order(rows: DataFrame, time: str, path: str, advance, slices: int = SLICES) -> None:
-    """Feed ``rows`` to a stream over ``path`` in order of ``time``, slice by slice.
+
+def play_in_order(rows: DataFrame, time: str, path: str, advance, slice_rows: int) -> None:
+    """Feed ``rows`` to a stream over ``path`` in order of ``time``, about ``slice_rows`` at once.
 
     A stateful stream closes groups as time moves on, so history has to reach it
     as a live feed would: each slice is written in parallel, then ``advance`` runs
     the query over it and stops.  The checkpoint carries the state to the next
-    slice, and memory holds the open groups of one slice only.
+    slice.  Longer history makes more slices, not larger ones.
     """
     micros = rows.select(F.unix_micros(F.col(time).cast("timestamp")).alias("t"))
-    edges = sorted(set(micros.approxQuantile("t", [i / slices for i in range(1, slices)], 0.01)))
+    slices = -(-rows.count() // slice_rows)
+    edges = sorted(set(micros.approxQuantile("t", [i / slices for i in range(1, slices)], 0.1 / slices))) if slices > 1 else []
     at = F.coalesce(F.unix_micros(F.col(time).cast("timestamp")), F.lit(-(1 << 62)))
     for low, high in zip([None, *edges], [*edges, None]):
         part = rows if low is None else rows.where(at > F.lit(int(low)))
@@ -161,7 +166,7 @@ def _run_count_stream(spark: SparkSession, root: str, work: str, rollup=None, ho
                   .option("checkpointLocation", f"{work}/checkpoint"))
         run_to_completion(apply_trigger(writer, AVAILABLE_NOW).start())
 
-    play_in_order(_garage_topic(spark, root, work), "timestamp", feed, advance)
+    play_in_order(_garage_topic(spark, root, work), "timestamp", feed, advance, SLICE_MESSAGES)
     return sink
 
 
@@ -209,10 +214,40 @@ def stream_watermark(spark: SparkSession, root: str) -> DataFrame:
         run_to_completion(counts.writeStream.outputMode("append").format("parquet").option("path", f"{work}/out")
                           .option("checkpointLocation", f"{work}/checkpoint").trigger(**AVAILABLE_NOW).start())
 
-    play_in_order(_garage_topic(spark, root, work), "timestamp", feed, advance)
+    play_in_order(_garage_topic(spark, root, work), "timestamp", feed, advance, SLICE_MESSAGES)
     return spark.read.schema(S.GARAGE_COUNT).parquet(f"{work}/out")
 
 
+def stream_state_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per micro-batch of the garage count: rows read, groups open and closed, and rows that came too late."""
+    log = BatchLog()
+    spark.streams.addListener(log)
+    work = scratch_path(spark, "garage-state")
+    feed = f"{work}/feed"
+
+    def advance() -> None:
+        q = (gs.stopped_bus_count_stream(message_stream(spark, path=feed)).writeStream.outputMode("update")
+             .foreachBatch(batch_folder_writer(f"{work}/counts", []))
+             .option("checkpointLocation", f"{work}/checkpoint").trigger(**AVAILABLE_NOW).start())
+        run_to_completion(q)
+        log.wait_for(q)
+
+    try:
+        play_in_order(_garage_topic(spark, root, work), "timestamp", feed, advance, SLICE_MESSAGES)
+    finally:
+        spark.streams.removeListener(log)
+    return log.table(spark).drop("query")
+
+
+def garage_attach_live(spark: SparkSession, root: str) -> DataFrame:
+    """Parked vehicles per raw garage response and directory entry of its operator, counted as responses arrive."""
+    work = scratch_path(spark, "garage-attach")
+    responses = table_stream(spark, file_stream_path(root, t.GARAGE_SNAPSHOTS), t.garage_snapshots(spark, root).schema)
+    run_to_completion(gs.start_garage_attach(responses, t.table_path(root, t.OPERATOR_DIRECTORY), f"{work}/counts",
+                                             f"{work}/checkpoint", AVAILABLE_NOW))
+    return gs.read_attached(spark, f"{work}/counts")
+
+
 def _play_window_counts(spark: SparkSession, root: str, work: str, mode: str) -> None:
     """Count the lake's windows in a stream and write what it emits below ``work``."""
     def advance() -> None:
@@ -223,7 +258,7 @@ def _play_window_counts(spark: SparkSession, root: str, work: str, mode: str) ->
         run_to_completion(apply_trigger(writer, AVAILABLE_NOW).start())
 
     counts = t.running_counts(spark, root).where(F.col("timestamp").isNotNull())
-    play_in_order(counts, "timestamp", f"{work}/feed", advance)
+    play_in_order(counts, "timestamp", f"{work}/feed", advance, SLICE_ROWS)
 
 
 def stream_window_count(spark: SparkSession, root: str) -> DataFrame:
