@@ -11,6 +11,7 @@ from fleetlake.operators.running import MODEL_COLUMNS, catalog_join, region_join
 from fleetlake.schemas import HOUR_FOLDERS, LAKE_DATA_COLUMNS
 from fleetlake.sinks.files import read_hour_lake, write_hour_lake
 from fleetlake.sinks.lake_log import LakeLog, hour_versions
+from fleetlake.sources.tables import table_or_empty
 
 HISTORY_COLUMNS = [*HOUR_FOLDERS, *MODEL_COLUMNS]
 
@@ -50,19 +51,11 @@ def closing_rows(lake: DataFrame, catalog: DataFrame, regions: DataFrame) -> Dat
     return region_join(catalog_join(rows, catalog), regions).select(*HISTORY_COLUMNS)
 
 
-def _table(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A table that may not exist yet."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    if not folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
-
-
 def read_served_history(spark: SparkSession, history_root: str) -> DataFrame:
     """The history: of each hour, the rows of the latest run that processed it."""
-    log = _table(spark, f"{history_root}/log", HISTORY_LOG)
+    log = table_or_empty(spark, f"{history_root}/log", HISTORY_LOG)
     current = log.groupBy(*HOUR_FOLDERS).agg(F.max("run").alias("run"))
-    rows = _table(spark, f"{history_root}/rows", HISTORY_ROWS)
+    rows = table_or_empty(spark, f"{history_root}/rows", HISTORY_ROWS)
     return rows.join(current, [*HOUR_FOLDERS, "run"], "left_semi").select(*HISTORY_COLUMNS)
 
 
@@ -76,7 +69,7 @@ def update_served_history(spark: SparkSession, lake_root: str, history_root: str
     leaves the history as it was, and the next one replaces its rows.  One run at a
     time may write a history.
     """
-    log = _table(spark, f"{history_root}/log", HISTORY_LOG)
+    log = table_or_empty(spark, f"{history_root}/log", HISTORY_LOG)
     known = log.groupBy(*HOUR_FOLDERS).agg(F.max(F.struct("run", "files", "state")).alias("_k")).select(
         *HOUR_FOLDERS, "_k.files", "_k.state")
     changed = hour_states(spark, lake_root).join(known, [*HOUR_FOLDERS, "files", "state"], "left_anti").collect()

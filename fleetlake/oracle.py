@@ -59,6 +59,8 @@ def oracle_queries() -> dict[str, str]:
         "lake_maintenance": lake.KEPT_HOURS_SQL,
         "hour_partition_scan": lake.CURRENT_HOUR_ROWS_SQL,
         "serving_view_refresh": lake.CURRENT_HOUR_MODEL_SQL,
+        "line_catalog_refresh": catalog.FRESH_CATALOG_SQL,
+        "bucketed_catalog_join": running.CATALOG_PAIRS_SQL,
         "dimension_csv_scan": lake.CATALOG_ROWS_SQL,
         "catalog_csv_append": lake.CATALOG_ROWS_SQL,
         "alias_json_scan": lake.ALIAS_ROWS_SQL,

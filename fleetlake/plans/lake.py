@@ -119,6 +119,19 @@ def model_materialize(spark: SparkSession, root: str, view: str = "running_buses
     return tables.materialize_model(running_buses_current(spark, root), view, table, path)
 
 
+def bucketed_catalog_join(spark: SparkSession, root: str, buckets: int = 16) -> DataFrame:
+    """Publish lake and catalog as tables bucketed by line, and join them without a shuffle.
+
+    For a history that is joined to the catalog again and again: it is dealt out once, when it is published.
+    """
+    path = scratch_path(spark, "bucketed")
+    lake = tables.publish_bucketed(t.running_counts(spark, root), "running_by_line", f"{path}/running", ["line_name", "line_number"], buckets)
+    catalog = tables.publish_bucketed(t.line_catalog(spark, root).withColumnRenamed("line_sign_name", "line_name"), "catalog_by_line",
+                                      f"{path}/catalog", ["line_name", "line_number"], buckets)
+    return lake.join(catalog.hint("merge"), ["line_name", "line_number"]).select(
+        "line_name", "line_number", "qtd_running_buses", "timestamp", "company_name", "region_id")
+
+
 def catalog_csv_append(spark: SparkSession, root: str, header: bool = True, out: str | None = None) -> DataFrame:
     """Append the catalog to one CSV folder in two writes and read it back."""
     path = _out(spark, out, "catalog-csv")
@@ -143,14 +156,14 @@ def alias_json_scan(spark: SparkSession, root: str, out: str | None = None) -> D
     return files.read_json_array(spark, path, S.COMPANY_ALIASES)
 
 
-def publish_catalog(spark: SparkSession, root: str, lines: DataFrame, out: str) -> DataFrame:
+def publish_catalog(spark: SparkSession, root: str, lines: DataFrame, out: str, pages: DataFrame | None = None) -> DataFrame:
     """Build the catalog of ``lines`` and write it as CSV with a header, plus the lines left unresolved.
 
     The pages are read and parsed once: both results come from the short table
-    of resolved lines.
+    of resolved lines.  ``pages`` may be pages parsed before.
     """
     ensure_checkpoint_dir(spark)
-    resolved = cat.resolve_lines(lines, t.line_pages(spark, root)).checkpoint()
+    resolved = cat.resolve_lines(lines, t.line_pages(spark, root) if pages is None else pages).checkpoint()
     catalog = cat.catalog_from_resolved(resolved, t.company_aliases(spark, root))
     unresolved = resolved.where(F.col("status") == "unresolved").select("line_name", "line_number")
     files.write_catalog_csv(catalog, f"{out}/catalog", header=True, mode="overwrite")
@@ -164,6 +177,20 @@ def line_catalog_publish(spark: SparkSession, root: str, out: str | None = None)
     return publish_catalog(spark, root, lines, _out(spark, out, "line-catalog"))
 
 
+def line_catalog_refresh(spark: SparkSession, root: str, store: str | None = None, out: str | None = None) -> DataFrame:
+    """Build and publish the catalog as ``line_catalog_publish`` does, parsing only pages that ``store`` doesn't hold yet.
+
+    Without a lasting ``store`` the older half of the pages is taken as known from a run before.
+    """
+    pages = t.line_pages(spark, root)
+    if store is None:
+        store = scratch_path(spark, "page-fields")
+        middle = pages.select(F.percentile_approx("page_id", 0.5)).scalar()
+        cat.update_page_fields(pages.where(F.col("page_id") <= middle), store)
+    lines = cat.requested_lines(t.line_list(spark, root))
+    return publish_catalog(spark, root, lines, _out(spark, out, "line-catalog"), cat.update_page_fields(pages, store))
+
+
 def line_catalog_live_publish(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Build the catalog for the running lines and publish it with its unresolved lines."""
     keys = p.active_line_keys(t.position_snapshots(spark, root)).select(

@@ -49,3 +49,16 @@ def materialize_model(model: DataFrame, view: str, table: str, table_path: str)
     model.createOrReplaceTempView(view)
     model.write.mode("overwrite").option("path", table_path).saveAsTable(table)
     return model.sparkSession.table(view)
+
+
+def publish_bucketed(df: DataFrame, table: str, table_path: str, keys: list[str], buckets: int) -> DataFrame:
+    """Write ``df`` as a table whose rows are dealt into ``buckets`` by ``keys``, sorted within each.
+
+    Tables with the same number of buckets over the same keys join on them without a
+    shuffle.  Rows are dealt out before they are written, so a bucket is one file.  Each run needs
+    a new ``table_path``; the table then points there, and readers of the old files finish undisturbed.
+    """
+    spark = df.sparkSession
+    spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
+    (df.repartition(buckets, *keys).write.bucketBy(buckets, *keys).sortBy(*keys).option("path", table_path).saveAsTable(table))
+    return spark.table(table)

@@ -14,9 +14,9 @@ BATCH = "query string, batch_id long, input_rows long, watermark string, open_gr
 class BatchLog(StreamingQueryListener):
     """Keeps the figures of the latest ``keep`` micro-batches of all queries in a session.
 
-    Register it with ``spark.streams.addListener``.  Late rows are those that the watermark had
-    passed when they came; evicted groups are those it has closed.  A late row is counted after
-    the rows of a batch are added up per group, so several may count as one.
+    Register it with ``spark.streams.addListener``.  Late rows are those that the watermark of the
+    batch before had passed when they came; evicted groups are those it has closed.  Late rows of one
+    group are added up first in each task, and count as one.
     """
 
     def __init__(self, keep: int = 10_000):

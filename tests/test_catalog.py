@@ -2,7 +2,11 @@
 
 import pytest
 
+from pyspark.sql import functions as F
+
+from fleetlake.functions.text import input_value
 from fleetlake.operators import catalog as cat
+from fleetlake.plans import lake
 from fleetlake.sources import tables as t
 from tests import brute_force as ref
 from tests.conftest import assert_same_rows, data_root
@@ -99,3 +103,30 @@ def test_merge_and_union_are_idempotent(spark):
     for x in once.collect():
         if (x.line_sign_name, x.line_number) in keys_fresh:
             assert tuple(x) in {tuple(y) for y in fresh.collect()}
+
+
+def test_a_tag_of_any_length_gives_its_value(spark):
+    # Made-up tags: a very long one, and one with a double quote inside single quotes.
+    tags = ['<input ' + "x=1 " * 50_000 + 'id="empresa" value="sol">', """<input title='5" bus' id="empresa" value="lua">""",
+            '<input id="empresa" value="D\'OESTE"><input id="other" value="no">']
+    rows = spark.createDataFrame([(t,) for t in tags], "html string")
+    assert [r[0] for r in rows.select(input_value("html", "empresa")).collect()] == ["sol", "lua", "D'OESTE"]
+
+
+def test_a_second_run_parses_new_pages_only(spark, tmp_path):
+    pages, store = t.line_pages(spark, data_root("sf0.01")), str(tmp_path / "fields")
+    known = pages.where("page_id % 3 > 0")
+    cat.update_page_fields(known, store)
+    # A known page that has lost its text would lose its fields if it were parsed again.
+    blank = pages.withColumn("html", F.when(F.col("page_id") % 3 == 0, F.col("html")))
+    assert_same_rows(cat.update_page_fields(blank, store).collect(), cat.page_fields(pages).collect())
+    files = sorted(tmp_path.glob("fields/*.parquet"))
+    cat.update_page_fields(pages, store)
+    assert sorted(tmp_path.glob("fields/*.parquet")) == files
+
+
+def test_bucketed_tables_join_without_a_shuffle(spark, capsys):
+    joined = lake.bucketed_catalog_join(spark, data_root("sf0.01"))
+    joined.explain()
+    plan = capsys.readouterr().out
+    assert "SortMergeJoin" in plan and "Exchange" not in plan
