@@ -16,7 +16,7 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetlake.llm.common import WordMemo, batch_of, chunks, id_and_text, stored
@@ -141,10 +141,20 @@ def word_tags(places: list[tuple[int, int]], spans: list[tuple[int, int, int]])
 WINDOW = pa.schema([("words", pa.list_(pa.binary())), ("tags", pa.list_(pa.int32())), ("key_word", pa.bool_())])
 
 
+LIKELY_SECRET = r"AKIA[A-Z0-9]{16}|[0-9a-f]{32}|(?i:passw|secret|token|api_?key)[a-z]*+[\"']?\x20*+[:=]"
+"""Picks out nearly all texts in which the patterns find a secret."""
+
+
 def training_windows(docs: DataFrame, max_docs: int, id_col: str, text_col: str) -> DataFrame:
-    """Windows of words with tags from the patterns: around every secret and every word with a digit or key word."""
-    picked = (docs.select(F.col(id_col).alias("picked")).where("picked is not null")
-              .orderBy(F.xxhash64("picked"), "picked").limit(max_docs).distinct())
+    """Windows of words with tags from the patterns: around every secret and every word with a digit or key word.
+
+    Half of the documents are taken from those that are likely to hold a secret, however rare they are.
+    """
+    named = docs.select(F.col(id_col).alias("picked"), F.coalesce(F.col(text_col).rlike(LIKELY_SECRET), F.lit(False)).alias("likely"))
+    order = F.xxhash64("picked"), "picked"
+    likely, others = (named.where("picked is not null").where(F.col("likely") == side).orderBy(*order).limit(max_docs // 2)
+                      for side in (True, False))
+    picked = likely.unionByName(others).select("picked").distinct()
 
     def windows(batches):
         for _, texts in chunks(batches):
@@ -223,10 +233,14 @@ def fit(rows: list[tuple[list[bytes | None], list[int], bool]], *, turns: int =
 
 def train(docs: DataFrame, *, max_docs: int = 8_000, max_windows: int = 8_000, id_col: str = "doc_id",
           text_col: str = "text") -> Field:
-    """Fit the tagger to at most ``max_docs`` documents, picked by a hash of the id, marked by the patterns."""
-    found = training_windows(docs, max_docs, id_col, text_col)
-    order = F.xxhash64("words", F.col("tags"))
-    picked = found.orderBy((~F.exists("tags", lambda t: t > 0)).cast("int"), order).limit(max_windows).collect()
+    """Fit the tagger to documents marked by the patterns.
+
+    At most ``max_docs`` documents are read for it, picked by a hash of the id, and at most
+    ``max_windows`` runs of words are learned from.  If there are more, three in four hold a secret.
+    """
+    found = training_windows(docs, max_docs, id_col, text_col).withColumn("secret", F.exists("tags", lambda t: t > 0))
+    place = F.row_number().over(Window.partitionBy("secret").orderBy(F.xxhash64("words", "tags")))
+    picked = found.withColumn("place", place * F.when(F.col("secret"), 1).otherwise(3)).orderBy("place", "secret").limit(max_windows).collect()
     rows = [([None if w is None else bytes(w) for w in r.words], list(r.tags), r.key_word) for r in picked]
     return fit(rows + [disguised(r, i) for i, r in enumerate(rows) if any(r[1])])
 
@@ -291,7 +305,9 @@ def find_secrets(docs: DataFrame, field: Field, *, id_col: str = "doc_id", text_
                 spans = pattern_spans(text, raw)
                 if b"\1" in flags:
                     added = tagged_spans(text, words, flags, field, has_key_word(raw))
-                    spans = sorted(spans + [part for a in added for part in outside(text, a, spans)])
+                    parts = [part for a in added for part in outside(text, a, spans)]
+                    # Punctuation alone is no secret.
+                    spans = sorted(spans + [p for p in parts if any(map(str.isalnum, text[p[0]:p[2]]))])
                 rows.append(tuple(map(list, zip(*spans))) or ([], [], []))
             yield batch_of(SPAN_ROWS, [ids, *zip(*rows)])
 
