@@ -65,6 +65,7 @@ class WordBpe:
         self.merged = np.array([vocab[a + b] for a, b in merges], np.int32)
         names = {i: t for t, i in vocab.items()} | {i: t for t, i in self.special.items()}
         self.names = [names.get(i, "") for i in range(max(names) + 1)]
+        self.known_pieces = WordMemo(self.encode_pieces, 150_000)
 
     def rank(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Merge rank of each pair of parts, or ``NO_RANK``."""
@@ -151,10 +152,9 @@ class WordBpe:
         text = text.lower() if "Σ" not in text else "".join(map(str.lower, text))
         return [text] if text.isalpha() else self.pieces(text)
 
-    def encode_words(self, words: list[bytes]) -> list[bytes]:
-        """Ids of each word, as little-endian 32-bit integers, for words parted by ASCII white space."""
-        split = [self.split(w.decode("utf-8", "replace")) for w in words]
-        found: dict[str | int, bytes] = dict.fromkeys(p for pieces in split for p in pieces)
+    def encode_pieces(self, pieces: list[str | int]) -> list[bytes]:
+        """Ids of each piece, as little-endian 32-bit integers."""
+        found: dict[str | int, bytes] = dict.fromkeys(pieces, b"")
         by_length: dict[int, list[tuple[str, bytes]]] = {}
         for piece in found:
             if isinstance(piece, int):
@@ -167,7 +167,14 @@ class WordBpe:
             for start in range(0, len(same), 4096):
                 part = same[start:start + 4096]
                 found.update(zip((p for p, _ in part), self.short_words([raw for _, raw in part])))
-        return [b"".join(map(found.__getitem__, pieces)) for pieces in split]
+        return [found[p] for p in pieces]
+
+    def encode_words(self, words: list[bytes]) -> list[bytes]:
+        """Ids of each word, for words parted by ASCII white space.
+
+        Words that differ in punctuation alone share their pieces, so these are remembered too.
+        """
+        return self.known_pieces([self.split(w.decode("utf-8", "replace")) for w in words])
 
     def decode(self, ids: bytes) -> str:
         """The text of packed ids: their vocabulary entries, joined by blanks."""
@@ -178,7 +185,7 @@ class WordBpe:
 def word_bpe(file: str) -> tuple[WordBpe, WordMemo]:
     """The encoder for a file, with its memory of words; a Python worker keeps both from task to task."""
     bpe = WordBpe(file)
-    return bpe, WordMemo(bpe.encode_words)
+    return bpe, WordMemo(bpe.encode_words, 150_000)
 
 
 CODED = pa.schema([("id", pa.int64()), ("ids", pa.binary()), ("decoded", pa.string())])
