@@ -150,7 +150,8 @@ def training_windows(docs: DataFrame, max_docs: int, id_col: str, text_col: str)
 
     Half of the documents are taken from those that are likely to hold a secret, however rare they are.
     """
-    named = docs.select(F.col(id_col).alias("picked"), F.coalesce(F.col(text_col).rlike(LIKELY_SECRET), F.lit(False)).alias("likely"))
+    named = stored(docs.select(F.col(id_col).alias("picked"), F.coalesce(F.col(text_col).rlike(LIKELY_SECRET), F.lit(False)).alias("likely")),
+                   "likely-secrets")
     order = F.xxhash64("picked"), "picked"
     likely, others = (named.where("picked is not null").where(F.col("likely") == side).orderBy(*order).limit(max_docs // 2)
                       for side in (True, False))
