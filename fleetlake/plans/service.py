@@ -7,10 +7,11 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetlake.operators import operator_names, service, upkeep, vehicles
+from fleetlake.operators import duties, operator_names, service, upkeep, vehicles
 from fleetlake.operators.garage import latest_directory
 from fleetlake.plans.positions import RUNNING_VEHICLES_SQL
-from fleetlake.session import FLEET_ZONE, scratch_path
+from fleetlake.session import FLEET_ZONE, ensure_checkpoint_dir, scratch_path
+from fleetlake.sinks.files import write_catalog_csv
 from fleetlake.sinks.lake_log import append_rows
 from fleetlake.sinks.messages import publish_messages
 from fleetlake.sources import tables as t
@@ -69,6 +70,26 @@ def garage_vehicle_movements(spark: SparkSession, root: str, topic: str = "fleet
     return vehicles.garage_vehicle_movements(spark.read.parquet(path))
 
 
+def accessible_service_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """How long each line ran without any accessible bus."""
+    return duties.accessible_service_gaps(t.position_snapshots(spark, root))
+
+
+def vehicle_duty_log(spark: SparkSession, root: str, longest_pause: float = 600.0) -> DataFrame:
+    """Each vehicle's successive stays on lines and in garages."""
+    return duties.vehicle_duty_log(t.position_snapshots(spark, root), t.garage_snapshots(spark, root), longest_pause)
+
+
+def catalog_gap_fill(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """The likely operator of running lines that the catalog lacks; those found are also written as catalog rows."""
+    filled = duties.catalog_gap_fill(t.running_counts(spark, root), t.line_catalog(spark, root), t.position_snapshots(spark, root),
+                                     t.garage_snapshots(spark, root), t.operator_directory(spark, root))
+    ensure_checkpoint_dir(spark)
+    filled = filled.checkpoint()
+    write_catalog_csv(duties.as_catalog_rows(filled), out or scratch_path(spark, "catalog-additions"))
+    return filled
+
+
 def operator_name_link(spark: SparkSession, root: str) -> DataFrame:
     """The directory code of every operator name in the line catalog."""
     return operator_names.operator_name_link(
