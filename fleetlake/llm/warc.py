@@ -1,18 +1,18 @@
 """Web pages as WARC archives, and one ordered capture history over all of them.
 
 Pages whose payload was stored before become revisit records without a payload.
-Each archive file has an index run, sorted by URL key and time; the runs are
+Every record is compressed by itself, so a reader with its offset needs to unpack
+nothing else.  Each archive file has an index run, sorted by URL key and time; the runs are
 merged by a loser tree, range by range, into a history in global order.
 """
 
 from __future__ import annotations
 
-import gzip
 import re
+import zlib
 from base64 import b32encode
 from collections.abc import Iterator
 from hashlib import sha1
-from io import BytesIO
 from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
@@ -28,10 +28,16 @@ RUN = pa.schema([("run", pa.string()), ("url_key", pa.string()), ("captured", pa
 RUN_TYPES = ("run string, url_key string, captured string, id long, record_type string, payload_digest string, "
              "payload_bytes long, refers_to long, offset long")
 ORDER = ["url_key", "captured", "id"]
+MEMBER_BYTES = (1 << 24) - 1
+"""Most bytes in one gzip member.  The size that ends a member then has 0 as its last byte."""
+FILE_RECORDS = 10_000
+"""Most records in one archive file, since a task reads a file as a whole."""
+GZIP = 31
+"""Window bits by which zlib writes and reads the gzip format."""
 
 
 def record(doc_id: int, url: str | None, captured: str, digest: str, payload: bytes, first: int | None) -> bytes:
-    """A response or, where ``first`` holds the same payload, a revisit; without the closing blank lines."""
+    """A response or, where ``first`` holds the same payload, a revisit."""
     target = re.sub(r"[\x00-\x20\x7f]", lambda m: quote(m[0]), url or "") or f"{RECORD_ID}{doc_id}"
     head = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     block = head if first is not None else head + payload
@@ -41,7 +47,12 @@ def record(doc_id: int, url: str | None, captured: str, digest: str, payload: by
     if first is not None:
         lines += [f"WARC-Refers-To: <{RECORD_ID}{first}>",
                   "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
-    return "\r\n".join(lines).encode() + b"\r\n\r\n" + block
+    return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
+
+
+def packed(data: bytes) -> bytes:
+    """A record as a gzip member, or as several if it is longer than one may be."""
+    return b"".join(zlib.compress(data[i:i + MEMBER_BYTES], 6, GZIP) for i in range(0, len(data), MEMBER_BYTES))
 
 
 def repeated_payloads(pages: DataFrame, least_bytes: int) -> DataFrame:
@@ -70,14 +81,15 @@ def write_archives(pages: DataFrame, path: str, captured: Column, *, least_bytes
     def records(batches):
         for batch in batches:
             columns = [c.to_pylist() for c in batch.columns]
-            made = [record(i, url, at or "1970-01-01T00:00:00Z", b32encode(sha1(p).digest()).decode(), p, first)
+            # The writer adds the last byte, which is 0 in every member.
+            made = [packed(record(i, url, at or "1970-01-01T00:00:00Z", b32encode(sha1(p).digest()).decode(), p, first))[:-1]
                     for i, url, at, p, first in zip(*columns)]
             yield pa.RecordBatch.from_arrays([pa.array(made, pa.binary())], ["record"])
 
     joined = rows.join(again, rows.id == again.again, "left").select("id", "url", "captured", "payload", "first")
-    # The text writer copies the bytes as they are and ends each record with the blank lines that the format asks for.
+    # The text writer copies the bytes as they are.
     (joined.mapInArrow(records, "record binary").select(F.col("record").cast("string"))
-     .write.text(path, compression="gzip", lineSep="\r\n\r\n"))
+     .write.option("maxRecordsPerFile", FILE_RECORDS).text(path, compression="none", lineSep="\0"))
 
 
 def url_key(url: str) -> str:
@@ -88,24 +100,46 @@ def url_key(url: str) -> str:
     return f"{','.join(reversed(host.split('.')))}){parts.path or '/'}" + (f"?{parts.query}" if parts.query else "")
 
 
-def read_records(file: BytesIO) -> Iterator[tuple[int, dict[str, str], bytes]]:
-    """Offset in the unpacked file, header fields and block of each record."""
-    offset = 0
-    while line := file.readline():
-        if line != b"WARC/1.1\r\n":
-            raise ValueError(f"no record at byte {offset}")
-        fields, size = {}, len(line)
-        while (line := file.readline()) != b"\r\n":
-            name, colon, value = line.decode().partition(": ")
-            if not colon:
-                raise ValueError(f"damaged header in the record at byte {offset}")
-            fields[name], size = value.rstrip("\r\n"), size + len(line)
-        length = int(fields["Content-Length"])
-        block, end = file.read(length), file.read(4)
-        if len(block) != length or end != b"\r\n\r\n":
-            raise ValueError(f"the record at byte {offset} is cut short")
-        yield offset, fields, block
-        offset += size + 2 + length + 4
+def members(file: memoryview, start: int = 0) -> Iterator[tuple[int, bytes]]:
+    """Offset and unpacked bytes of each gzip member from ``start`` on."""
+    step = 1 << 14
+    while start < len(file):
+        unpack, parts, at = zlib.decompressobj(GZIP), [], start
+        while not unpack.eof:
+            if at >= len(file):
+                raise ValueError(f"the record at byte {start} is cut short")
+            try:
+                parts.append(unpack.decompress(file[at:at + step]))
+            except zlib.error as damage:
+                raise ValueError(f"the record at byte {start} is damaged") from damage
+            at = min(at + step, len(file))
+        yield start, b"".join(parts)
+        start = at - len(unpack.unused_data)
+
+
+def read_records(file: memoryview, start: int = 0) -> Iterator[tuple[int, dict[str, str], bytes]]:
+    """Offset, header fields and block of each record of an archive, from the one at ``start`` on."""
+    rest = members(file, start)
+    for offset, data in rest:
+        head, blank, _ = data.partition(b"\r\n\r\n")
+        version, *lines = head.decode().split("\r\n")
+        fields = dict(line.split(": ", 1) for line in lines if ": " in line)
+        if version != "WARC/1.1" or not blank or len(fields) != len(lines):
+            raise ValueError(f"damaged header in the record at byte {offset}")
+        begin = len(head) + 4
+        end = begin + int(fields["Content-Length"])
+        if len(data) < end + 4:
+            parts, size = [data], len(data)
+            while size < end + 4:
+                _, more = next(rest, (0, b""))
+                if not more:
+                    raise ValueError(f"the record at byte {offset} is cut short")
+                parts.append(more)
+                size += len(more)
+            data = b"".join(parts)
+        if data[end:] != b"\r\n\r\n":
+            raise ValueError(f"the record at byte {offset} does not end where its header says")
+        yield offset, fields, data[begin:end]
 
 
 def capture(run: str, offset: int, fields: dict[str, str], block: bytes) -> tuple:
@@ -161,13 +195,12 @@ def capture_history(spark: SparkSession, path: str) -> DataFrame:
 
     Returns ``url_key``, ``captured``, ``id``, ``record_type``, ``payload_digest``,
     ``payload_bytes``, ``refers_to`` and where the record lies: ``run`` (the file)
-    and ``offset`` (in the unpacked file).  A damaged record raises an error.
+    and ``offset`` (its first byte there, from which ``read_records`` can start).  A damaged record raises an error.
     """
     def index(batches):
         for batch in batches:
             for name, content in zip(batch.column(0).to_pylist(), batch.column(1)):
-                with gzip.open(BytesIO(content.as_buffer())) as file:
-                    rows = sorted((capture(name, *r) for r in read_records(file)), key=lambda r: r[1:4])
+                rows = sorted((capture(name, *r) for r in read_records(memoryview(content.as_buffer()))), key=lambda r: r[1:4])
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), RUN)], schema=RUN)
 
