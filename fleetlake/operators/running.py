@@ -128,26 +128,25 @@ def uncatalogued_running_lines(lake: DataFrame, catalog: DataFrame, regions: Dat
             .where(F.col("reason").isNotNull()))
 
 
-def operator_key(name: str) -> F.Column:
-    """An operator's name in lower case without legal form, so that its spellings meet."""
-    bare = F.regexp_replace(F.lower(name), r"(^|\s)(consorcio|s/a|s\.a\.?|ltda\.?|me)(?=\s|$)", " ")
-    return F.trim(F.regexp_replace(bare, r"\s+", " "))
-
-
-def operator_fleet_status(model: DataFrame, garage_rollup: DataFrame) -> DataFrame:
+def operator_fleet_status(model: DataFrame, parked: DataFrame, links: DataFrame, companies: DataFrame) -> DataFrame:
     """Per operator: buses running in the latest running snapshot and parked at the latest garage poll.
 
-    The catalog names operators by lower-case short name, the directory by
-    accent-folded name in capitals, with or without their legal form, so both
-    sides are matched on the lower-cased name without it.  A full outer join
-    keeps operators seen on one side only.
+    The catalog and the directory spell operators differently, so both sides meet
+    on the directory's code, which ``links`` gives for each catalog name.  A full
+    outer join keeps operators seen on one side only; a running operator without a
+    code keeps its catalog name.
     """
-    running_side = model.groupBy(operator_key("company_name").alias("company_name")).agg(
+    code = "company_reference_code"
+    linked = model.join(links.where(F.col(code).isNotNull()).select("company_name", code), "company_name", "left")
+    running_side = linked.groupBy(code, F.when(F.col(code).isNull(), F.col("company_name")).alias("_own")).agg(
         F.countDistinct("line_name", "line_number").alias("running_lines"),
         F.sum("qtd_running_buses").alias("running_buses"),
         F.max("timestamp").alias("running_at"))
-    parked = garage_rollup.groupBy(operator_key("company_name").alias("company_name")).agg(
-        F.sum("total_stopped_buses").alias("parked_buses"), F.max("timestamp").alias("parked_at"))
-    joined = running_side.join(parked, "company_name", "full_outer")
-    return joined.select("company_name", F.coalesce("running_lines", F.lit(0)).alias("running_lines"),
+    # Every area of an operator repeats its total.
+    latest = parked.where(F.col("timestamp") == parked.select(F.max("timestamp")).scalar())
+    parked_side = latest.groupBy(code).agg(F.max("total_stopped_buses").alias("parked_buses"), F.max("timestamp").alias("parked_at"))
+    names = companies.groupBy(code).agg(F.min("company_name").alias("_name"))
+    joined = running_side.join(parked_side, code, "full_outer").join(names, code, "left")
+    return joined.select(code, F.coalesce("_name", "_own").alias("company_name"),
+                         F.coalesce("running_lines", F.lit(0)).alias("running_lines"),
                          "running_buses", "running_at", "parked_buses", "parked_at")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetlake.operators import garage as g
-from fleetlake.operators import running
+from fleetlake.operators import operator_names, running
 from fleetlake.plans.json_sql import fold_sql, json_bool, json_double, json_int, json_size, json_text
 from fleetlake.plans import running as running_sql
 from fleetlake.plans.running import running_buses_current
@@ -68,7 +68,9 @@ def garage_feed_publish(spark: SparkSession, root: str) -> DataFrame:
 
 def operator_fleet_status(spark: SparkSession, root: str) -> DataFrame:
     """Per operator: buses running now (served model) and parked at the latest garage poll."""
-    return running.operator_fleet_status(running_buses_current(spark, root), garage_region_rollup(spark, root))
+    companies = _companies(spark, root)
+    links = operator_names.operator_name_link(t.line_catalog(spark, root), companies)
+    return running.operator_fleet_status(running_buses_current(spark, root), stopped_bus_count(spark, root), links, companies)
 
 
 def garage_region_totals(spark: SparkSession, root: str) -> DataFrame:
@@ -221,22 +223,36 @@ SELECT {json_text('x', 'c')} AS c, {json_int('x', 'cl')} AS cl, {json_int('x', '
        e.a AS code_area_operation, e.c AS company_reference_code, e.n AS company_name
 FROM g_vehicles JOIN entries e ON e.c = g_vehicles.code"""
 
-_OPERATOR_KEY = (r"trim(regexp_replace(regexp_replace(replace(lower(company_name), ' ', '  '), "
-                 r"'(^|\s)(consorcio|s/a|s\.a\.?|ltda\.?|me)(\s|$)', ' ', 'g'), '\s+', ' ', 'g'))")
-
-FLEET_STATUS_SQL = f"""
-WITH model AS ({running_sql.LATEST_MODEL_SQL}),
-garage_model AS ({GARAGE_MODEL_SQL}),
+def _name_words(column: str) -> str:
+    """A name's words in lower case without accents, each with a blank on either side."""
+    return f"' ' || trim(regexp_replace(lower({fold_sql(column)}), '[^\\p{{L}}\\p{{N}}]+', ' ', 'g')) || ' '"
+
+
+FLEET_STATUS_SQL = _GARAGE_COUNTS + f""",
+model AS ({running_sql.LATEST_MODEL_SQL}),
+ours AS (SELECT DISTINCT company_name, {_name_words("company_name")} AS words FROM line_catalog),
+theirs AS (SELECT DISTINCT c, {_name_words("n")} AS words FROM entries WHERE c IS NOT NULL),
+fits AS (
+  SELECT company_name, c, least(length(ours.words) - length(replace(ours.words, ' ', '')),
+                                length(theirs.words) - length(replace(theirs.words, ' ', ''))) AS size
+  FROM ours JOIN theirs ON trim(ours.words) <> '' AND trim(theirs.words) <> ''
+   AND (contains(ours.words, theirs.words) OR contains(theirs.words, ours.words))),
+links AS (
+  SELECT company_name, min(c) AS code FROM fits
+  WHERE size = (SELECT max(size) FROM fits f WHERE f.company_name = fits.company_name)
+  GROUP BY 1 HAVING min(c) = max(c)),
 r AS (
-  SELECT {_OPERATOR_KEY} AS company_name, count(DISTINCT line_name || chr(1) || CAST(line_number AS VARCHAR)) AS running_lines,
+  SELECT code, CASE WHEN code IS NULL THEN company_name END AS own,
+         count(DISTINCT line_name || chr(1) || CAST(line_number AS VARCHAR)) AS running_lines,
          sum(qtd_running_buses) AS running_buses, max(timestamp) AS running_at
-  FROM model GROUP BY 1),
+  FROM model LEFT JOIN links USING (company_name) GROUP BY 1, 2),
 p AS (
-  SELECT {_OPERATOR_KEY} AS company_name, sum(total_stopped_buses) AS parked_buses, max(timestamp) AS parked_at
-  FROM garage_model GROUP BY 1)
-SELECT coalesce(r.company_name, p.company_name) AS company_name, coalesce(r.running_lines, 0) AS running_lines,
-       r.running_buses, r.running_at, p.parked_buses, p.parked_at
-FROM r FULL OUTER JOIN p ON r.company_name = p.company_name"""
+  SELECT company_reference_code AS code, max(total_stopped_buses) AS parked_buses, max(timestamp) AS parked_at
+  FROM stopped WHERE timestamp = (SELECT max(timestamp) FROM stopped) GROUP BY 1),
+names AS (SELECT c, min(n) AS n FROM entries GROUP BY 1)
+SELECT coalesce(r.code, p.code) AS company_reference_code, coalesce(names.n, own) AS company_name,
+       coalesce(running_lines, 0) AS running_lines, running_buses, running_at, parked_buses, parked_at
+FROM r FULL OUTER JOIN p ON r.code = p.code LEFT JOIN names ON names.c = coalesce(r.code, p.code)"""
 
 # Append mode emits a snapshot's counts once the watermark (the latest snapshot
 # of any published message, minus two minutes) has reached it.

@@ -1,8 +1,11 @@
 """Garage counts checked against a brute-force Python count over the raw responses."""
 
+from datetime import datetime, timedelta
+
 import pytest
 
 from fleetlake.operators import garage as g
+from fleetlake.operators import operator_names, running
 from fleetlake.plans import garage as gp
 from fleetlake.plans import running as rp
 from fleetlake.sources import tables as t
@@ -55,21 +58,27 @@ def test_directory_names_are_folded_keeping_case(spark):
 
 def test_operator_fleet_status_joins_both_sides(spark):
     root = data_root("sf0.01")
-    forms = {"consorcio", "s/a", "ltda", "ltda.", "me"}
-
-    def totals(pairs):
-        found = {}
-        for name, buses in pairs:
-            key = " ".join(w for w in name.lower().split() if w not in forms)
-            found[key] = found.get(key, 0) + buses
-        return found
-
     status = gp.operator_fleet_status(spark, root).collect()
-    running = totals((r.company_name, r.buses) for r in rp.company_running_totals(spark, root).collect())
-    parked = totals((r.company_name, r.total_stopped_buses) for r in gp.garage_region_rollup(spark, root).collect())
-    assert {r.company_name: r.running_buses for r in status if r.running_lines} == running
-    assert {r.company_name: r.parked_buses for r in status if r.parked_buses} == parked
-    assert len(status) == len(set(running) | set(parked))
+    running = rp.company_running_totals(spark, root).collect()
+    assert sum(r.running_buses or 0 for r in status) == sum(r.buses for r in running)
+    stopped = gp.stopped_bus_count(spark, root).collect()
+    last = max(r.timestamp for r in stopped)
+    parked = {r.company_reference_code: r.total_stopped_buses for r in stopped if r.timestamp == last}
+    assert {r.company_reference_code: r.parked_buses for r in status if r.parked_buses} == parked
+    assert len({r.company_reference_code or r.company_name for r in status}) == len(status)
+
+
+def test_fleet_status_meets_on_codes_whatever_the_spelling(spark):
+    at = datetime(2026, 3, 5, 12)
+    model = spark.createDataFrame([("aguia", "A", 1, 3, at), ("viacao aguia", "B", 1, 4, at), ("sol", "C", 1, 5, at)],
+                                  "company_name string, line_name string, line_number int, qtd_running_buses int, timestamp timestamp")
+    companies = spark.createDataFrame([(1, 7, "VIACAO AGUIA TRANSPORTES"), (2, 7, "VIACAO AGUIA TRANSPORTES"), (1, 8, "LUA")],
+                                      "code_area_operation int, company_reference_code int, company_name string")
+    parked = companies.crossJoin(spark.createDataFrame([(9, at - timedelta(minutes=2)), (6, at)], "total_stopped_buses long, timestamp timestamp"))
+    links = operator_names.operator_name_link(model, companies)
+    got = running.operator_fleet_status(model, parked, links, companies).collect()
+    assert {tuple(r) for r in got} == {(7, "VIACAO AGUIA TRANSPORTES", 2, 7, at, 6, at), (None, "sol", 1, 5, at, None, None),
+                                       (8, "LUA", 0, None, None, 6, at)}
 
 
 def test_garage_feed_publish_keeps_bodies_but_normalises_lines(spark):
