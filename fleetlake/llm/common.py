@@ -88,8 +88,8 @@ class WordMemo:
         parts = list(map(self.known.get, words))
         if missing := [i for i, part in enumerate(parts) if part is None]:
             found = {w: self.before.get(w) for w in {words[i] for i in missing}}
-            new = [w for w, part in found.items() if part is None]
-            found.update(zip(new, self.encode(new)))
+            if new := [w for w, part in found.items() if part is None]:
+                found.update(zip(new, self.encode(new)))
             for i in missing:
                 parts[i] = found[words[i]]
             if len(self.known) > self.limit:

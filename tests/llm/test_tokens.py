@@ -6,6 +6,7 @@ import pytest
 from tokenizers import Tokenizer
 
 from fleetlake.llm import bpe, token_records
+from fleetlake.llm.common import WordMemo
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 # Made-up texts: scripts, signs and tokens that are easy to get wrong.
@@ -67,3 +68,17 @@ def test_empty_table(spark, documents, tmp_path):
     assert bpe.encode_and_decode(none, FILE).count() == 0
     token_records.write_records(none, FILE, f"{tmp_path}/records")
     assert token_records.index_records(spark, f"{tmp_path}/records", f"{tmp_path}/index").count() == 0
+
+
+def test_word_memo_asks_only_for_new_words():
+    asked = []
+
+    def encode(words):
+        assert words
+        asked.extend(words)
+        return [w.upper() for w in words]
+
+    memo = WordMemo(encode, limit=1)
+    texts = [[b"a", b"b"], [b"c"], [b"a", b"b", b"a"], []]
+    assert [memo([t]) for t in texts] == [[b"AB"], [b"C"], [b"ABA"], [b""]]
+    assert sorted(asked) == [b"a", b"b", b"c"]
