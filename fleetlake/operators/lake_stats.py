@@ -51,10 +51,15 @@ def line_last_seen(lake: DataFrame) -> DataFrame:
     )
 
 
-def lake_duplicate_rows(lake: DataFrame) -> DataFrame:
-    """Per snapshot with whole-row repeats: rows, distinct rows and the surplus."""
+def lake_duplicate_rows(lake: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
+    """Per snapshot with whole-row repeats: rows, distinct rows and the surplus.
+
+    Nearly every row is a group of its own, and a small compressed file holds millions of them.
+    So rows are dealt to tasks before any are grouped, in parts that don't grow with the lake.
+    """
     cols = RUNNING_LAKE.fieldNames()
-    per_row = lake.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
+    least = int(lake.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_row = lake.repartition(max(least, -(-lake.count() // rows_per_task)), *cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     out = per_row.groupBy("timestamp").agg(
         F.sum("_n").alias("rows"), F.count(F.lit(1)).alias("distinct_rows"))
     out = out.withColumn("duplicate_rows", F.col("rows") - F.col("distinct_rows"))

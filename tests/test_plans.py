@@ -4,7 +4,9 @@ import inspect
 
 import pytest
 
+from fleetlake.operators import lake_stats
 from fleetlake.plans import catalog, garage, messages, positions, quality, running
+from fleetlake.sources import tables as t
 from tests.conftest import data_root
 
 BATCH_MODULES = [running, catalog, positions, garage, messages, quality]
@@ -43,3 +45,12 @@ def test_dimensions_are_broadcast(spark):
 def test_projection_is_pruned_at_the_scan(spark):
     plan = _plan(running.latest_snapshot_time(spark, data_root("sf0.01")))
     assert "ReadSchema: struct<timestamp:timestamp_ntz>" in plan
+
+
+def test_lake_rows_are_dealt_to_more_tasks_before_they_are_grouped(spark):
+    rows = t.running_counts(spark, data_root("sf0.01"))
+    plan = _plan(lake_stats.lake_duplicate_rows(rows, rows_per_task=1000))
+    scan_side = plan[plan.rindex("hashpartitioning(line_name"):]
+    assert "HashAggregate" not in scan_side
+    tasks = int(scan_side.split("), REPARTITION")[0].rsplit(", ", 1)[1])
+    assert tasks == -(-rows.count() // 1000)
