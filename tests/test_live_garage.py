@@ -114,3 +114,28 @@ def test_longer_history_makes_more_slices(spark, tmp_path):
         streams.play_in_order(rows, "timestamp", path, lambda: sizes.append(spark.read.parquet(path).count()), 50)
         new = [b - a for a, b in zip([0, *sizes], sizes)]
         assert len(new) == 2 * days and max(new) < 75 and sizes[-1] == 100 * days
+
+
+def test_history_is_read_as_often_for_many_slices_as_for_few(spark, tmp_path):
+    read = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def seen(i):
+        read.add(1)
+        return i
+
+    rows = spark.range(1000).select((F.lit(NINE) + F.make_dt_interval(mins="id")).alias("timestamp"),
+                                    seen("id").alias("i"))
+    path, latest = str(tmp_path / "feed"), []
+    streams.play_in_order(rows, "timestamp", path, lambda: latest.append(spark.read.parquet(path).agg(F.max("i"), F.count("i")).first()), 50)
+    assert len(latest) == 20 and latest[-1][1] == 1000
+    assert all(top == n - 1 for top, n in latest)  # each slice goes on where the one before ended
+    assert read.value <= 3000
+
+
+def test_a_moment_with_most_rows_is_fed_in_slices_too(spark, tmp_path):
+    rows = spark.range(1000).select(F.when(F.col("id") % 10 > 0, F.lit(NINE)).alias("timestamp"), "id")
+    path, sizes = str(tmp_path / "feed"), []
+    streams.play_in_order(rows, "timestamp", path, lambda: sizes.append(spark.read.parquet(path).count()), 100)
+    assert max(b - a for a, b in zip([0, *sizes], sizes)) < 200
+    assert spark.read.parquet(path).distinct().count() == sizes[-1] == 1000
