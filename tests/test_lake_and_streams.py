@@ -140,3 +140,14 @@ def test_with_ordinal_numbers_rows_in_order_without_gaps(spark):
     by_index = sorted(numbered, key=lambda x: x.i)
     ts = [x.timestamp for x in by_index]
     assert ts == sorted(ts)
+
+
+def test_complete_mode_writes_the_history_twice_at_most(spark, monkeypatch):
+    root = data_root("sf0.001")
+    groups = len(streams.stream_window_count(spark, root).collect())
+    monkeypatch.setattr(streams, "SLICE_ROWS", t.running_counts(spark, root).count() // 5)
+    got = {r.mode: r for r in streams.stream_output_modes(spark, root).collect()}
+    assert groups < got["complete"].rows_emitted < 2 * groups
+    assert got["complete"].windows == got["update"].windows
+    assert got["append"].rows_emitted <= groups <= got["update"].rows_emitted
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
