@@ -139,3 +139,14 @@ def test_a_moment_with_most_rows_is_fed_in_slices_too(spark, tmp_path):
     streams.play_in_order(rows, "timestamp", path, lambda: sizes.append(spark.read.parquet(path).count()), 100)
     assert max(b - a for a, b in zip([0, *sizes], sizes)) < 200
     assert spark.read.parquet(path).distinct().count() == sizes[-1] == 1000
+
+
+def same_in_slices(spark, monkeypatch, job):
+    whole = job(spark, data_root("sf0.001")).collect()
+    monkeypatch.setattr(streams, "SLICE_MESSAGES", 15)
+    assert whole
+    assert_same_rows(job(spark, data_root("sf0.001")).collect(), whole)
+
+
+def test_tumbling_counts_are_the_same_in_slices(spark, monkeypatch):
+    same_in_slices(spark, monkeypatch, streams.stream_tumbling_count)
