@@ -150,3 +150,7 @@ def same_in_slices(spark, monkeypatch, job):
 
 def test_tumbling_counts_are_the_same_in_slices(spark, monkeypatch):
     same_in_slices(spark, monkeypatch, streams.stream_tumbling_count)
+
+
+def test_closed_groups_are_the_same_in_slices(spark, monkeypatch):
+    same_in_slices(spark, monkeypatch, streams.stream_watermark)
