@@ -154,3 +154,7 @@ def test_tumbling_counts_are_the_same_in_slices(spark, monkeypatch):
 
 def test_closed_groups_are_the_same_in_slices(spark, monkeypatch):
     same_in_slices(spark, monkeypatch, streams.stream_watermark)
+
+
+def test_hourly_counts_are_the_same_in_slices(spark, monkeypatch):
+    same_in_slices(spark, monkeypatch, streams.garage_parked_counts)
