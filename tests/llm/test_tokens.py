@@ -2,11 +2,12 @@ import os
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from fleetlake.llm import bpe, token_records
-from fleetlake.llm.common import WordMemo
+from fleetlake.llm.common import WordMemo, WordTable
 
 FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 # Made-up texts: scripts, signs and tokens that are easy to get wrong.
@@ -82,3 +83,25 @@ def test_word_memo_asks_only_for_new_words():
     texts = [[b"a", b"b"], [b"c"], [b"a", b"b", b"a"], []]
     assert [memo([t]) for t in texts] == [[b"AB"], [b"C"], [b"ABA"], [b""]]
     assert sorted(asked) == [b"a", b"b", b"c"]
+
+
+def test_word_table_remembers_words_and_forgets_beyond_its_limit():
+    asked = []
+
+    def encode(words):
+        asked.append(sorted(words.to_pylist()))
+        return [w.encode()[::-1] for w in words.to_pylist()]
+
+    table = WordTable(encode, limit=2)
+    assert table([b"ab cd\tab", b"", b" cd "]) == [b"badcba", b"", b"dc"]
+    assert table([b"cd ef"]) == [b"dcfe"]
+    assert table([b"ab cd"]) == [b"badc"]
+    assert asked == [["", "ab", "cd"], ["ef"], ["ab"]]
+
+
+def test_words_with_special_tokens_keep_the_ids_of_the_others():
+    coder = bpe.WordBpe(FILE)
+    plain = coder.encode_words(pa.array(["it's", "Ünter,", "a1"]))
+    mixed = coder.encode_words(pa.array(["it's", "x<|endoftext|>", "Ünter,", "a1"]))
+    assert [mixed[0], *mixed[2:]] == plain
+    assert np.frombuffer(mixed[1], np.int32)[-1] == coder.special["<|endoftext|>"]
