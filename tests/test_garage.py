@@ -3,6 +3,7 @@
 from datetime import datetime, timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetlake.operators import garage as g
 from fleetlake.operators import operator_names, running
@@ -105,3 +106,20 @@ def test_garage_feed_publish_keeps_bodies_but_normalises_lines(spark):
     recs = g.garage_feed_publish(garage, g.latest_directory(directory)).collect()
     got = [json.dumps(json.loads(json.loads(bytes(r.value).decode())), sort_keys=True) for r in recs]
     assert sorted(got) == sorted(want)
+
+
+def test_messages_of_one_file_are_made_in_many_tasks(spark):
+    root = data_root("sf0.1")
+    responses = t.garage_snapshots(spark, root).coalesce(1)
+    messages = g.garage_feed_publish(responses, g.latest_directory(t.operator_directory(spark, root)), rows_per_task=50)
+    per_task = messages.groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) >= 8
+    assert max(r["count"] for r in per_task) <= 150
+
+
+def test_lines_of_messages_are_not_parsed_from_text_again(spark):
+    root = data_root("sf0.001")
+    messages = g.garage_feed_publish(t.garage_snapshots(spark, root), g.latest_directory(t.operator_directory(spark, root)))
+    plan = messages._jdf.queryExecution().analyzed().toString()
+    changed = next(line for line in plan.splitlines() if "AS _lines" in line)
+    assert "to_json" not in changed
