@@ -158,3 +158,10 @@ def test_closed_groups_are_the_same_in_slices(spark, monkeypatch):
 
 def test_hourly_counts_are_the_same_in_slices(spark, monkeypatch):
     same_in_slices(spark, monkeypatch, streams.garage_parked_counts)
+
+
+def test_message_values_are_decoded_once(spark):
+    messages = spark.createDataFrame([], S.MESSAGE)
+    plan = gs.parse_garage_messages(messages)._jdf.queryExecution().analyzed().toString()
+    parsing = next(line for line in plan.splitlines() if "AS _m#" in line)
+    assert "get_json_object" not in parsing
