@@ -165,3 +165,12 @@ def test_message_values_are_decoded_once(spark):
     plan = gs.parse_garage_messages(messages)._jdf.queryExecution().analyzed().toString()
     parsing = next(line for line in plan.splitlines() if "AS _m#" in line)
     assert "get_json_object" not in parsing
+
+
+def test_each_hour_folder_of_a_batch_gets_one_file(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")  # as in a stateful stream
+    counts = session.range(0, 4000, 1, 8).select((F.col("id") % 5).cast("string").alias("hour"), "id")
+    batch_folder_writer(str(tmp_path), ["hour"])(counts, 3)
+    assert spark.read.parquet(str(tmp_path)).count() == 4000
+    assert len(list(tmp_path.glob("hour=*/batch_id=3/*.parquet"))) == 5
